@@ -55,12 +55,11 @@ def range_lookup(fact: DataFrame, num_col: str, ranges: DataFrame, start: str, e
     range is listed once per bucket it covers, each fact row probes only its own bucket,
     and the exact bounds are checked after the match. Facts without a match keep nulls.
     """
-    shift = F.lit(bucket_bits)
     exploded = (ranges
-                .withColumn("__b", F.explode(F.sequence(F.shiftright(F.col(start), shift),
-                                                         F.shiftright(F.col(end), shift))))
+                .withColumn("__b", F.explode(F.sequence(F.shiftright(F.col(start), bucket_bits),
+                                                         F.shiftright(F.col(end), bucket_bits))))
                 .select("__b", F.col(start).alias("__lo"), F.col(end).alias("__hi"), *values))
-    probe = fact.withColumn("__b", F.shiftright(F.col(num_col), shift))
+    probe = fact.withColumn("__b", F.shiftright(F.col(num_col), bucket_bits))
     cond = ((probe["__b"] == exploded["__b"])
             & (probe[num_col] >= exploded["__lo"]) & (probe[num_col] <= exploded["__hi"]))
     return probe.join(exploded, cond, "left").drop("__b", "__lo", "__hi")
