@@ -108,14 +108,20 @@ def with_index(df: DataFrame, order: Sequence, out: str = "idx", start: int = 1,
     Rows are range-partitioned on the order and sorted within each partition. A row's
     number is its offset inside its partition plus the row count of all earlier
     partitions; that count table has one row per partition, so it is broadcast safely.
+    The range partitioner samples its input, and an input fed by a shuffle has no fixed
+    row order, so the partitioned rows are checkpointed once (to the session's
+    checkpoint folder) and both the counts and the numbering read that same copy.
     ``order`` must be a total order (add tie-breakers), so the numbering is repeatable.
     """
+    from logweave.session import work_root
+    work_root(df.sparkSession)
     order_cols = [col_(c) for c in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     tagged = (ranged.withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
-    local = tagged.withColumn("__local", F.col("__mid") - (F.col("__pid").cast("bigint") * F.lit(1 << 33)))
+    local = (tagged.withColumn("__local", F.col("__mid") - (F.col("__pid").cast("bigint") * F.lit(1 << 33)))
+             .checkpoint(eager=True))
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
