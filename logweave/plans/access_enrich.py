@@ -95,10 +95,6 @@ SELECT agg.day, agg.domain, pv, uv, traffic, coalesce(o.owner_id, '-') AS owner_
 FROM agg LEFT JOIN ({CURRENT_OWNERS_SQL}) o USING (domain) LEFT JOIN b USING (domain)
 """
 
-BLOCKLIST_STREAM_FILTER_SQL = """
-SELECT log_id, event_ms, lower(trim(domain)) AS domain, user_id FROM access_log
-WHERE lower(trim(domain)) NOT IN (SELECT lower(trim(domain)) FROM blocked_domains)
-"""
 
 OWNER_BLOCK_COGROUP_SQL = """
 WITH o AS (

@@ -84,16 +84,7 @@ WITH t AS (SELECT lower(trim(unnest(string_split(payload, ',')))) AS word FROM t
 SELECT word, count(*) AS cnt FROM t WHERE word <> '' GROUP BY word
 """
 
-RUNNING_WORD_COUNTS_SQL = """
-WITH t AS (SELECT trim(unnest(string_split(payload, ','))) AS word FROM topic_records WHERE topic = 'words')
-SELECT word, count(*) AS cnt FROM t WHERE word <> '' GROUP BY word
-"""
 
-EXACTLY_ONCE_WORD_COUNTS_SQL = """
-WITH t AS (SELECT trim(unnest(string_split(payload, ','))) AS word
-           FROM (SELECT DISTINCT topic, partition_id, "offset", payload FROM topic_records WHERE topic = 'words'))
-SELECT word, count(*) AS cnt FROM t WHERE word <> '' GROUP BY word
-"""
 
 CONSUMER_RESUME_OFFSETS_SQL = """
 SELECT topic, group_id, partition_id, max("offset") AS resume_offset, count(*) AS commits
@@ -107,13 +98,7 @@ SELECT topic, partition_id, min("offset") AS from_offset, max("offset") + 1 AS u
 FROM topic_records GROUP BY 1, 2
 """
 
-TOPIC_RELAY_SQL = "SELECT record_key, payload FROM topic_records WHERE topic = 'words'"
 
-UNION_TOPIC_STREAMS_SQL = """
-SELECT topic, partition_id, "offset", record_ts, record_key, payload FROM topic_records WHERE topic = 'sales'
-UNION ALL
-SELECT topic, partition_id, "offset", record_ts, record_key, payload FROM topic_records WHERE topic = 'words'
-"""
 
 SALES_DOCUMENTS_SQL = f"""
 SELECT id AS doc_id, json_object('id', id, 'name', name, 'money', money)::VARCHAR AS doc
