@@ -274,3 +274,29 @@ def daily_access_partition(spark: SparkSession, base_dir: str, run_date: str = "
     return (spark.read.parquet(out).where(F.col("dt").cast("string") == run_date)
             .select("log_id", "event_ms", "user_id", "province", "domain", "url", "traffic",
                     F.col("dt").cast("string").alias("dt")))
+
+
+LITERAL_ROWS_SQL = f"""
+WITH b AS (SELECT min(event_ms) // 3600000 AS lo, max(event_ms) // 3600000 AS hi FROM access_log),
+h AS (SELECT unnest(range(lo, hi + 1)) * 3600000 AS hour_start_ms FROM b),
+c AS (SELECT (event_ms // 3600000) * 3600000 AS hour_start_ms, count(*) AS records FROM {R} GROUP BY 1)
+SELECT h.hour_start_ms, coalesce(c.records, 0) AS records FROM h LEFT JOIN c USING (hour_start_ms)
+"""
+
+
+def hour_series(spark: SparkSession, lo_ms: int, hi_ms: int, size_ms: int = 3_600_000) -> DataFrame:
+    """A parallel number sequence as a table: every window start from ``lo_ms`` to ``hi_ms``."""
+    first, last = lo_ms // size_ms, hi_ms // size_ms
+    return spark.range(first, last + 1).select((F.col("id") * F.lit(size_ms)).alias("hour_start_ms"))
+
+
+def literal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A dense hourly series built with ``spark.range`` over the span of the access log, with
+    the record count of each hour (0 for hours without records)."""
+    r = access_records(spark, base_dir)
+    bounds = load_table(spark, base_dir, "access_log").agg(F.min("event_ms"), F.max("event_ms")).first()
+    series = hour_series(spark, bounds[0], bounds[1])
+    counts = (r.groupBy(window_start("event_ms", 3_600_000).alias("hour_start_ms"))
+              .agg(F.count(F.lit(1)).alias("records")))
+    return (series.join(counts, "hour_start_ms", "left")
+            .select("hour_start_ms", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
