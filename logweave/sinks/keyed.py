@@ -32,15 +32,17 @@ def upsert_writer(out_dir: str, transform: Callable[[DataFrame, int], DataFrame]
 
 
 def read_upserted(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str | None = None,
-                  order: Sequence[str] = ()) -> DataFrame:
+                  order: Sequence[str] = (), by_batch: bool = True) -> DataFrame:
     """Current state of an upsert table: per key, the row of the newest batch (ties inside a
-    batch broken by ``order``)."""
+    batch broken by ``order``), or with ``by_batch=False`` the row largest along ``order``
+    whichever batch wrote it (for sources that may redeliver older records later)."""
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     if schema:
         reader = reader.schema(f"{schema}, {BATCH_COL} BIGINT")
     raw = reader.parquet(out_dir)
     values = [c for c in raw.columns if c not in keys and c != BATCH_COL]
-    rank = F.struct(F.col(BATCH_COL), *[F.col(c) for c in order])
+    rank = (F.struct(F.col(BATCH_COL), *[F.col(c) for c in order]) if by_batch
+            else F.struct(*[F.col(c) for c in order]))
     cur = raw.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(v) for v in values]), rank).alias("__v"))
     return cur.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
