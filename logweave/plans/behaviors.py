@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.columns import norm_key, ts_to_ms
 from logweave.operators.ranking import top_n_per_group
-from logweave.operators.windows import with_sliding
+from logweave.operators.windows import window_start, with_sliding
 from logweave.session import new_run_dir
 from logweave.sources.tables import load_table, stream_table
 from logweave.streaming.runner import before_end_marker, data_filter, marked_source, run_bounded
@@ -69,13 +69,19 @@ FROM c QUALIFY rnk <= 3
 
 def hot_item_counts(behaviors: DataFrame, size_ms: int = HOT_WINDOW_MS,
                     slide_ms: int = HOT_SLIDE_MS) -> DataFrame:
-    """Actions per (window end, behaviour, product) over sliding event-time windows."""
+    """Actions per (window end, behaviour, product) over sliding event-time windows.
+
+    Rows are first counted per (slide bucket, behaviour, product), with map-side partial
+    aggregation, so a hot product collapses to one row per minute before anything moves;
+    only those counts are fanned out to the ``size / slide`` windows that contain the
+    bucket and summed per window."""
     b = (behaviors.where(F.col("behavior").isNotNull())
          .select(norm_key("behavior").alias("behavior"), "product_id",
-                 ts_to_ms("event_ts").alias("t")))
-    return (with_sliding(b, "t", size_ms, slide_ms)
+                 window_start(ts_to_ms("event_ts"), slide_ms).alias("t")))
+    per_slide = b.groupBy("t", "behavior", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return (with_sliding(per_slide, "t", size_ms, slide_ms)
             .groupBy("window_end_ms", "behavior", "product_id")
-            .agg(F.count(F.lit(1)).alias("cnt")))
+            .agg(F.sum("n").alias("cnt")))
 
 
 def rank_hot_items(counts: DataFrame, n: int = HOT_TOP_N) -> DataFrame:

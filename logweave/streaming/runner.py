@@ -47,8 +47,9 @@ def marked_source(spark: SparkSession, data: DataFrame, run_dir: str) -> DataFra
     return data.unionByName(marker)
 
 
-def write_end_marker(spark: SparkSession, schema, run_dir: str, time_col: str) -> None:
-    """Publish the end-of-input marker: all columns null except the event time."""
+def write_end_marker(spark: SparkSession, schema, run_dir: str, time_col: str, unit: str = "ms") -> None:
+    """Publish the end-of-input marker: all columns null except the event time (a
+    timestamp, or a number of ``unit`` 'ms' or 's' since the epoch)."""
     from pyspark.sql.types import LongType, TimestampType
     value = None
     for f in schema.fields:
@@ -56,7 +57,7 @@ def write_end_marker(spark: SparkSession, schema, run_dir: str, time_col: str) -
             if isinstance(f.dataType, TimestampType):
                 value = F.timestamp_millis(F.lit(END_MARKER_MS))
             elif isinstance(f.dataType, LongType):
-                value = F.lit(END_MARKER_MS)
+                value = F.lit(END_MARKER_MS if unit == "ms" else END_MARKER_MS // 1000)
     if value is None:
         raise ValueError(f"no epoch-ms or timestamp column {time_col!r} for the end marker")
     row = spark.range(1).select(*[
@@ -78,9 +79,9 @@ def run_available(start: Callable[[], StreamingQuery], timeout_s: int = 1800) ->
 
 
 def run_bounded(spark: SparkSession, start: Callable[[], StreamingQuery], schema, run_dir: str,
-                time_col: str, drain: bool = True) -> None:
+                time_col: str, drain: bool = True, unit: str = "ms") -> None:
     """Run a job over all available input, then (``drain``) close its remaining windows."""
     run_available(start)
     if drain:
-        write_end_marker(spark, schema, run_dir, time_col)
+        write_end_marker(spark, schema, run_dir, time_col, unit)
         run_available(start)
