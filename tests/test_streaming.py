@@ -109,3 +109,39 @@ def test_recoverable_run_restarts_after_a_failure():
 
     S.run_recoverable(start, retries=2, delay_s=0)
     assert len(calls) == 2
+
+
+def test_late_split_over_batches_equals_batch(spark, sf, scratch):
+    from logweave.plans import access_windows as AW
+    from logweave.plans import stream_windows as W
+    from logweave.schemas import ACCESS_LOG
+    src_dir = os.path.join(scratch, "access")
+    _split_table(os.path.join(sf, "access_log.parquet"), src_dir, 4)
+    stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(src_dir)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_available(lambda: W.start_late_split(stream, out, ck))
+    late = read_batches(spark, os.path.join(out, "late"),
+                        "log_id BIGINT, event_ms BIGINT, domain STRING, window_end_ms BIGINT")
+    assert late.select(F.input_file_name()).distinct().count() >= 2
+    con = oracle.duck_connection(sf)
+    ok, msg = oracle.compare(late, con, AW.LATE_ACCESS_ROWS_SQL)
+    assert ok, msg
+
+
+def test_incremental_window_sums_count_late_rows_across_batches(spark, sf, scratch):
+    from logweave.plans import sensors as SN
+    from logweave.schemas import SENSOR_READINGS
+    from logweave.streaming.windows import start_incremental
+    src_dir = os.path.join(scratch, "sensors")
+    _split_table(os.path.join(sf, "sensor_readings.parquet"), src_dir, 3)
+    stream = spark.readStream.schema(SENSOR_READINGS).option("maxFilesPerTrigger", 1).parquet(src_dir)
+
+    def partial(b):
+        r = b.where(F.col("temperature").isNotNull()).withColumn("w", F.floor(F.col("time_s") / 5) * 5000)
+        return r.groupBy("w").agg(F.max("temperature").alias("m"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_available(lambda: start_incremental(stream, partial, out, ck))
+    got = (read_batches(spark, out, "w BIGINT, m DOUBLE").groupBy("w").agg(F.max("m").alias("max_temp"))
+           .select(F.col("w").alias("window_start_ms"), (F.col("w") + 5000).alias("window_end_ms"), "max_temp"))
+    ok, msg = oracle.compare(got, oracle.duck_connection(sf), SN.WINDOW_MAX_TEMPERATURE_SQL)
+    assert ok, msg
