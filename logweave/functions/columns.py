@@ -95,3 +95,16 @@ def snake_case(name: str) -> str:
     import re as _re
     s = name.replace("NMs", "Nms").replace("MB", "Mb")
     return _re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", s).lower()
+
+
+def normalize_event_time(c, fmt: str | None = "yyyy-MM-dd HH:mm:ss", empty_as_zero: bool = False) -> Column:
+    """Epoch milliseconds from event-time text in ``fmt`` (``fmt=None``: a number of epoch
+    seconds). Unparsable text gives null, or 0 for empty text when ``empty_as_zero``."""
+    x = col_(c)
+    if fmt is None:
+        ms = (x.cast("bigint") * F.lit(1000))
+    else:
+        ms = F.unix_millis(F.try_to_timestamp(x.cast("string"), F.lit(fmt)))
+    if empty_as_zero:
+        ms = F.when(F.trim(x.cast("string")) == "", F.lit(0).cast("bigint")).otherwise(ms)
+    return ms

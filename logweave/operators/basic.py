@@ -83,3 +83,46 @@ def path_engagement(df: DataFrame, id_col: str, path_col: str, measures: Sequenc
     seg = F.explode(F.split(F.col(path_col), re.escape(sep))).alias("segment")
     exploded = df.select(id_col, seg, *measures)
     return exploded.groupBy(id_col, "segment").agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def secondary_sort(df: DataFrame, group: Sequence[str], order: Sequence) -> DataFrame:
+    """Rows laid out group by group (group keys ascending), each group in ``order``.
+
+    A range partitioning on (group, order) keeps every group contiguous in the global
+    order while a very large group may span several partitions, so no group has to fit
+    in one task."""
+    cols = [F.col(g).asc() for g in group] + [col_(c) for c in order]
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+
+
+def parse_records(lines: DataFrame, col: str, layout: Sequence[tuple[str, int, str]], sep: str = "\t",
+                  strip_trailing_sep: bool = False) -> DataFrame:
+    """Split delimited text and pick typed fields by position.
+
+    ``layout`` lists (name, position, type); positions count from 1, negative ones from the
+    end (-1 is the last field). Fields are trimmed of blanks, tabs, CR and LF; a value that
+    does not cast gives null. ``strip_trailing_sep`` removes trailing separators first, as
+    a JVM string split drops trailing empty fields."""
+    import re
+    text = F.regexp_replace(F.col(col), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    if strip_trailing_sep:
+        text = F.regexp_replace(text, f"(?:{re.escape(sep)})+$", "")
+    fields = F.split(text, re.escape(sep), -1)
+    out = lines
+    for name, pos, typ in layout:
+        raw = F.regexp_replace(F.try_element_at(fields, F.lit(pos)), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+        out = out.withColumn(name, raw.try_cast(typ))
+    return out
+
+
+def drop_malformed(lines: DataFrame, col: str, arity: int, sep: str = ",",
+                   strip_trailing_sep: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(rows with exactly ``arity`` fields, the rest as rejects with their field count)."""
+    import re
+    text = F.col(col)
+    if strip_trailing_sep:
+        text = F.regexp_replace(text, f"(?:{re.escape(sep)})+$", "")
+    n = F.size(F.split(text, re.escape(sep), -1))
+    tagged = lines.withColumn("__fields", n)
+    return (tagged.where(F.col("__fields") == arity).drop("__fields"),
+            tagged.where(F.col("__fields") != arity).withColumnRenamed("__fields", "fields"))

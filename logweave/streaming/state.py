@@ -50,3 +50,35 @@ def expiring_counts_stream(stream: DataFrame, ttl_ms: int = 100_000) -> DataFram
     return (stream.groupBy("user_id")
             .applyInPandasWithState(expiring_counter(ttl_ms), EXPIRING_OUTPUT, EXPIRING_STATE, "update",
                                     GroupStateTimeout.EventTimeTimeout))
+
+
+COUNT_WINDOW_OUTPUT = "sensor_id STRING, group_no LONG, last_time_s LONG, temp_sum DOUBLE"
+COUNT_WINDOW_STATE = "group_no LONG, n LONG, s DOUBLE, has_value BOOLEAN"
+
+
+def count_window_summer(n: int, order_cols: list[str]):
+    """State function for count windows on a stream: sums every ``n`` consecutive readings
+    of a key and emits only full groups; the unfinished group waits in state. Readings of
+    one micro-batch are taken in ``order_cols`` order, batches in arrival order."""
+    def _fn(key, pdfs, state: GroupState):
+        rows = pd.concat(list(pdfs)).sort_values(order_cols, na_position="first", kind="mergesort")
+        group_no, cnt, total, has = state.get if state.exists else (1, 0, 0.0, False)
+        out = []
+        for t, v in zip(rows["time_s"].tolist(), rows["temperature"].tolist()):
+            cnt += 1
+            if v is not None and v == v:
+                total += float(v)
+                has = True
+            if cnt == n:
+                out.append((key[0], group_no, t, total if has else None))
+                group_no, cnt, total, has = group_no + 1, 0, 0.0, False
+        state.update((group_no, cnt, total, has))
+        yield pd.DataFrame(out, columns=["sensor_id", "group_no", "last_time_s", "temp_sum"])
+    return _fn
+
+
+def count_windows_stream(stream: DataFrame, n: int = 5) -> DataFrame:
+    order = ["time_s", "temperature", "name", "location"]
+    return (stream.groupBy("sensor_id")
+            .applyInPandasWithState(count_window_summer(n, order), COUNT_WINDOW_OUTPUT, COUNT_WINDOW_STATE,
+                                    "append", GroupStateTimeout.NoTimeout))

@@ -81,3 +81,54 @@ def test_cell_mutations(spark):
                                  "row_key STRING, family STRING, qualifier STRING, value STRING, version LONG, op STRING")
     got = {(r["row_key"], r["qualifier"]): r["value"] for r in apply_cell_mutations(cells, muts).collect()}
     assert got == {("r1", "name"): "y", ("r1", "money"): "5"}
+
+
+def test_parse_records_and_drop_malformed(spark):
+    from logweave.operators.basic import drop_malformed, parse_records
+    # Made-up traffic lines: a trailing tab, a CR, a short line and a '-' number.
+    rows = [(1, " 1700000000000\t138\tdev\t1.2.3.4\t10\t20\t200\t\r"), (2, "x\t139"), (3, "1\t150\tdev\t-\t5\t200")]
+    df = spark.createDataFrame(rows, "id LONG, line STRING")
+    p = parse_records(df, "line", [("phone", 2, "string"), ("up", -3, "bigint"), ("down", -2, "bigint")],
+                      strip_trailing_sep=True).collect()
+    got = {r["id"]: (r["phone"], r["up"], r["down"]) for r in p}
+    assert got[1] == ("138", 10, 20)
+    assert got[3] == ("150", None, 5)
+    ok, bad = drop_malformed(spark.createDataFrame([("1,a,2",), ("1,a,2,,",), ("1,a",), ("",)], "p STRING"), "p", 3)
+    assert ok.count() == 2 and bad.count() == 2
+
+
+def test_normalize_event_time(spark):
+    from logweave.functions.columns import normalize_event_time
+    df = spark.createDataFrame([("2026-03-01 00:00:01",), ("",), ("bad",)], "t STRING")
+    got = [r[0] for r in df.select(normalize_event_time("t", empty_as_zero=True)).collect()]
+    assert got == [1772323201000, 0, None]
+
+
+def test_secondary_sort_keeps_groups_together(spark):
+    from logweave.operators.basic import secondary_sort
+    rows = [(i % 3, float(i)) for i in range(30)]
+    df = spark.createDataFrame(rows, "g INT, price DOUBLE")
+    out = secondary_sort(df, ["g"], [F.col("price").desc()]).collect()
+    assert [(r["g"], r["price"]) for r in out] == sorted(((g, p) for g, p in rows), key=lambda x: (x[0], -x[1]))
+
+
+def test_count_windows_stream_equals_batch(spark, scratch):
+    import os
+    from logweave.plans.sensors import count_windows
+    from logweave.schemas import SENSOR_READINGS
+    from logweave.streaming.state import count_windows_stream
+    rows = [("s1", float(i) if i != 3 else None, "n", 100 + i, None) for i in range(12)] + \
+           [("s2", 1.0, "n", 5, "x")] * 5
+    src = spark.createDataFrame(rows, SENSOR_READINGS)
+    path = os.path.join(scratch, "in")
+    src.coalesce(1).write.parquet(path)
+    stream = spark.readStream.schema(SENSOR_READINGS).parquet(path)
+    q = (count_windows_stream(stream).writeStream.format("memory").queryName("cw")
+         .outputMode("append").trigger(availableNow=True)
+         .option("checkpointLocation", os.path.join(scratch, "ck")).start())
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.sql("SELECT * FROM cw").collect())
+    order = ["time_s", F.col("temperature").asc_nulls_first(), "name", F.col("location").asc_nulls_first()]
+    want = sorted(tuple(r) for r in count_windows(src, ["sensor_id"], order, "temperature", "time_s").select(
+        "sensor_id", "group_no", "last_time_s", "temp_sum").collect())
+    assert got == want
