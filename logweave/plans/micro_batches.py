@@ -61,39 +61,18 @@ def sql_per_batch(spark: SparkSession, base_dir: str, sql_template: str = DOMAIN
     return read_batches(spark, out, "batch_id BIGINT, domain STRING, records BIGINT, traffic BIGINT")
 
 
-def changelog_writer(out_dir: str, keys, value: str):
-    """``foreachBatch`` over an update-mode aggregate: each changed key yields a retract row
-    of its previous value (when it had one) and an add row of its new value. Previous
-    values come from the published changelog itself (latest add per key), so the state
-    stays in the sink and a replayed batch id rewrites the same rows."""
-    def _write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new_rows = batch.select(*keys, F.col(value).alias("value"))
-        if batch_id > 0:
-            # Every earlier batch id has published its folder (possibly empty) before this one.
-            schema = batch.select(*keys, F.col(value).alias("value")).schema
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            hist = (spark.read.schema(f"op STRING, {cols}, batch_id BIGINT")
-                    .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-                    .parquet(out_dir).where((F.col("op") == "add") & (F.col("batch_id") < batch_id)))
-            prev = (hist.groupBy(*keys).agg(F.max_by("value", "batch_id").alias("prev")))
-            joined = new_rows.join(prev, list(keys), "left")
-        else:
-            joined = new_rows.withColumn("prev", F.lit(None).cast(new_rows.schema["value"].dataType))
-        retract = (joined.where(F.col("prev").isNotNull())
-                   .select(F.lit("retract").alias("op"), *keys, F.col("prev").alias("value")))
-        add = joined.select(F.lit("add").alias("op"), *keys, "value")
-        (retract.unionByName(add).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id:012d}")))
-    return _write
-
-
 def aggregate_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Traffic sums per normalised domain as add and retract rows, batch by batch."""
+    """Traffic sums per normalised domain as add and retract rows, micro-batch by
+    micro-batch. The last published total per domain lives in keyed state, so each batch
+    touches only the domains it changes."""
+    from logweave.streaming.state import changelog_stream
     run = new_run_dir(spark, "changelog")
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    stream = stream_table(spark, base_dir, "access_log", max_files_per_trigger=1)
-    sums = (stream.groupBy(norm_key("domain").alias("domain"))
-            .agg(F.coalesce(F.sum("traffic"), F.lit(0)).alias("traffic")))
-    run_available(lambda: _start(sums, changelog_writer(out, ["domain"], "traffic"), ck, mode="update"))
+    stream = (stream_table(spark, base_dir, "access_log", max_files_per_trigger=1)
+              .select(norm_key("domain").alias("domain"), "traffic"))
+    changes = changelog_stream(stream, "domain", "traffic")
+
+    def tag(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    run_available(lambda: _start(changes, idempotent_append(out, tag), ck))
     return read_batches(spark, out, "op STRING, domain STRING, value BIGINT, batch_id BIGINT")

@@ -145,3 +145,19 @@ def test_incremental_window_sums_count_late_rows_across_batches(spark, sf, scrat
            .select(F.col("w").alias("window_start_ms"), (F.col("w") + 5000).alias("window_end_ms"), "max_temp"))
     ok, msg = oracle.compare(got, oracle.duck_connection(sf), SN.WINDOW_MAX_TEMPERATURE_SQL)
     assert ok, msg
+
+
+def test_changelog_adds_and_retracts(spark, scratch):
+    from logweave.streaming.state import changelog_stream
+    d = os.path.join(scratch, "in")
+    os.makedirs(d)
+    for i, rows in enumerate([[("a", 5), ("b", 1)], [("a", 2), ("a", None)]]):
+        spark.createDataFrame(rows, "domain STRING, traffic BIGINT").coalesce(1).write.parquet(os.path.join(d, f"f{i}"))
+    stream = (spark.readStream.schema("domain STRING, traffic BIGINT").option("maxFilesPerTrigger", 1)
+              .parquet(os.path.join(d, "f*")))
+    q = (changelog_stream(stream, "domain", "traffic").writeStream.format("memory").queryName("chg")
+         .outputMode("append").trigger(availableNow=True)
+         .option("checkpointLocation", os.path.join(scratch, "ck")).start())
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.sql("SELECT op, domain, value FROM chg").collect())
+    assert got == sorted([("add", "a", 5), ("add", "b", 1), ("retract", "a", 5), ("add", "a", 7)])
