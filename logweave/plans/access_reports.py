@@ -298,3 +298,46 @@ def biz_routes(records: DataFrame) -> DataFrame:
 def biz_route_split(spark: SparkSession, base_dir: str) -> DataFrame:
     r = biz_routes(access_records(spark, base_dir))
     return r.select("log_id", "route", "bucket")
+
+
+STATUS_MIX_DAILY_SQL = f"""
+SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, lower(trim(domain)) AS domain, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       (count(*) FILTER (WHERE status BETWEEN 400 AND 599)) / count(*) AS error_rate
+FROM {R} GROUP BY 1, 2
+"""
+
+NEW_VISITORS_DAILY_SQL = """
+WITH v AS (SELECT DISTINCT CAST(epoch_ms(event_ms) AS DATE) AS day, user_id FROM access_log WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(day) AS first_day FROM v GROUP BY 1)
+SELECT v.day, count(*) AS visitors, count(*) FILTER (WHERE v.day = f.first_day) AS new_visitors,
+       count(*) FILTER (WHERE v.day > f.first_day) AS returning_visitors
+FROM v JOIN f USING (user_id) GROUP BY v.day
+"""
+
+
+def status_mix_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and normalised domain: requests, client (4xx) and server (5xx) errors and
+    the error rate, for spotting failing sites day by day."""
+    r = access_records(spark, base_dir)
+    s = F.col("status")
+    return (r.groupBy(ms_to_date("event_ms").alias("day"), norm_key("domain").alias("domain"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(s.between(400, 499), 1)).alias("client_errors"),
+                 F.count(F.when(s.between(500, 599), 1)).alias("server_errors"))
+            .withColumn("error_rate", (F.col("client_errors") + F.col("server_errors")) / F.col("requests")))
+
+
+def new_visitors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: distinct visitors, those seen for the first time that day, and returning
+    ones. (day, visitor) pairs are found by grouping, first days by a per-visitor minimum;
+    no visitor list is ever collected."""
+    logs = load_table(spark, base_dir, "access_log").where(F.col("user_id").isNotNull())
+    pairs = logs.groupBy(ms_to_date("event_ms").alias("day"), "user_id").agg(F.lit(1).alias("_"))
+    first = pairs.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    j = pairs.join(first, "user_id")
+    return j.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_visitors"),
+        F.count(F.when(F.col("day") > F.col("first_day"), 1)).alias("returning_visitors"))

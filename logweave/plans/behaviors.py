@@ -172,3 +172,36 @@ def hot_categories_daily(spark: SparkSession, base_dir: str, n: int = 3) -> Data
             .agg(F.count(F.lit(1)).alias("buys")))
     ranked = top_n_per_group(buys, ["day"], [F.col("buys").desc(), F.col("category_id").asc()], n)
     return ranked.select("day", F.col("rnk").cast("int").alias("rnk"), "category_id", "buys")
+
+
+BEHAVIOR_FUNNEL_DAILY_SQL = """
+WITH b AS (
+  SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, user_id, lower(trim(behavior)) AS b FROM behaviors
+  WHERE lower(trim(behavior)) IN ('pv', 'cart', 'fav', 'buy')
+), u AS (
+  SELECT day, user_id, bool_or(b = 'pv') AS viewed, bool_or(b = 'cart') AS carted, bool_or(b = 'buy') AS bought
+  FROM b GROUP BY 1, 2
+)
+SELECT day, count(*) FILTER (WHERE viewed) AS viewers, count(*) FILTER (WHERE carted) AS carters,
+       count(*) FILTER (WHERE bought) AS buyers, count(*) FILTER (WHERE viewed AND bought) AS viewed_and_bought,
+       CASE WHEN count(*) FILTER (WHERE viewed) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE viewed AND bought)) / count(*) FILTER (WHERE viewed) END AS view_to_buy
+FROM u GROUP BY day
+"""
+
+
+def behavior_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: users who viewed, carted and bought, and the share of viewers who also
+    bought that day. One grouped pass per (day, user) sets the flags; a second sums them."""
+    b = (load_table(spark, base_dir, "behaviors")
+         .select(F.to_date("event_ts").alias("day"), "user_id", norm_key("behavior").alias("b"))
+         .where(F.col("b").isin("pv", "cart", "fav", "buy")))
+    u = b.groupBy("day", "user_id").agg(
+        F.max((F.col("b") == "pv").cast("int")).alias("viewed"),
+        F.max((F.col("b") == "cart").cast("int")).alias("carted"),
+        F.max((F.col("b") == "buy").cast("int")).alias("bought"))
+    d = u.groupBy("day").agg(
+        F.sum("viewed").cast("bigint").alias("viewers"), F.sum("carted").cast("bigint").alias("carters"),
+        F.sum("bought").cast("bigint").alias("buyers"),
+        F.sum(F.col("viewed") * F.col("bought")).cast("bigint").alias("viewed_and_bought"))
+    return d.withColumn("view_to_buy", F.when(F.col("viewers") > 0, F.col("viewed_and_bought") / F.col("viewers")))
