@@ -48,3 +48,15 @@ def window_sum(df: DataFrame, t: str, keys: Sequence[str], value: str | None, si
     if value is not None:
         aggs.append(F.sum(value).alias(sum_col))
     return win.groupBy(*keys, "window_start_ms", "window_end_ms").agg(*aggs)
+
+
+def salted_window_count(df: DataFrame, t: str, keys: Sequence[str], size_ms: int, salt_of: str,
+                        buckets: int = 16, out: str = "pv") -> DataFrame:
+    """Rows per key and window counted in two steps: first per (window, key, salt), where
+    the salt is a hash bucket of ``salt_of``, then summed per (window, key). A hot window
+    or key is spread over ``buckets`` groups in the first step. (Spark's partial
+    aggregation already combines counts map-side; the salted form also splits the final
+    step and keeps per-group state small in custom aggregates.)"""
+    w = with_tumbling(df, t, size_ms).withColumn("__salt", F.pmod(F.xxhash64(F.col(salt_of)), F.lit(buckets)))
+    first = w.groupBy("window_start_ms", "window_end_ms", *keys, "__salt").agg(F.count(F.lit(1)).alias("__n"))
+    return first.groupBy("window_start_ms", "window_end_ms", *keys).agg(F.sum("__n").alias(out))
