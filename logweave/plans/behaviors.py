@@ -131,7 +131,8 @@ def hot_items_top3(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "hot_items")
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
     src = marked_source(spark, stream_table(spark, base_dir, "behaviors"), run)
-    run_bounded(spark, lambda: start_hot_items_stream(src, out, ck), src.schema, run, "event_ts")
+    run_bounded(spark, lambda: start_hot_items_stream(src, out, ck), src.schema, run, "event_ts",
+                marker_first=True)
     return read_batches(spark, out, HOT_ITEMS_SCHEMA)
 
 

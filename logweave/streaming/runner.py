@@ -79,8 +79,17 @@ def run_available(start: Callable[[], StreamingQuery], timeout_s: int = 1800) ->
 
 
 def run_bounded(spark: SparkSession, start: Callable[[], StreamingQuery], schema, run_dir: str,
-                time_col: str, drain: bool = True, unit: str = "ms") -> None:
-    """Run a job over all available input, then (``drain``) close its remaining windows."""
+                time_col: str, drain: bool = True, unit: str = "ms", marker_first: bool = False) -> None:
+    """Run a job over all available input, then (``drain``) close its remaining windows.
+
+    With ``marker_first`` the end marker is published before the run. That is only right
+    when the data source has no rate limit, so all data and the marker are read in the
+    first micro-batch (the watermark moves only after it); the job then runs once. A
+    rate-limited source needs the default: data first, then the marker in a second run."""
+    if drain and marker_first:
+        write_end_marker(spark, schema, run_dir, time_col, unit)
+        run_available(start)
+        return
     run_available(start)
     if drain:
         write_end_marker(spark, schema, run_dir, time_col, unit)

@@ -53,7 +53,7 @@ def run_windowed(spark: SparkSession, base_dir: str, table: str, label: str, out
     src = marked_source(spark, stream_table(spark, base_dir, table), run)
     stream = with_ts(src)
     run_bounded(spark, lambda: start_windowed(stream, ts_col, out_dir=out, checkpoint=ck, **job),
-                src.schema, run, marker_col, unit=unit)
+                src.schema, run, marker_col, unit=unit, marker_first=True)
     return read_batches(spark, out, out_schema)
 
 
