@@ -9,7 +9,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def map_rows(df: DataFrame, fn: Callable[[pd.Series], pd.Series], return_type: str, col: str, out: str) -> DataFrame:
@@ -142,8 +141,3 @@ def process_window(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: in
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per physical partition (which partition holds how much of the data)."""
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
-
-
-def struct_schema(ddl: str) -> StructType:
-    from pyspark.sql.types import _parse_datatype_string
-    return _parse_datatype_string(ddl)

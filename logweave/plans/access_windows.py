@@ -86,10 +86,6 @@ SELECT (epoch_us(arrival_ts) // 5000000) * 5000 + 5000 AS window_end_ms, count(*
 FROM {R} GROUP BY 1
 """
 
-PAGE_VIEW_COUNTS_SQL = f"""
-SELECT (event_ms // 1000) * 1000 + 1000 AS window_end_ms, count(*) AS pv FROM {R} GROUP BY 1
-"""
-
 UNIQUE_VISITORS_HOURLY_SQL = """
 SELECT (event_ms // 3600000) * 3600000 + 3600000 AS window_end_ms, count(DISTINCT user_id) AS uv
 FROM access_log GROUP BY 1

@@ -158,5 +158,7 @@ def export_readings(df: DataFrame, path: str) -> None:
 
 
 def read_delimited_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export back with the table's schema: an empty unquoted field is null (the
+    parser reports it as a character that never occurs in text) and a quoted "" is ''."""
     return (spark.read.schema(SENSOR_READINGS).option("sep", ",").option("header", "false")
-            .option("nullValue", "").option("emptyValue", "").csv(path))
+            .option("nullValue", "\u0000").option("emptyValue", "").csv(path))

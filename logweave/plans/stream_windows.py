@@ -16,7 +16,7 @@ from logweave.session import new_run_dir
 from logweave.sources.tables import stream_table
 from logweave.streaming.runner import run_available
 from logweave.streaming.sinks import read_batches
-from logweave.streaming.windows import (ms_ts, run_windowed, s_ts, start_incremental, window_bounds_ms)
+from logweave.streaming.windows import ms_ts, run_windowed, s_ts, start_incremental
 
 
 def _incremental(spark: SparkSession, base_dir: str, table: str, label: str, partial, partial_schema: str,

@@ -11,7 +11,6 @@ plain batch job over the same folders.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +60,3 @@ def hash_rows(df: DataFrame, key: str, field_cols: Sequence[str], value_col: str
     and the value is text, as a Redis ``HSET`` would store them."""
     return df.select(F.lit(key).alias("key"), F.concat_ws(sep, *[F.col(c) for c in field_cols]).alias("field"),
                      F.col(value_col).cast("string").alias("value"))
-
-
-def commit_dir(out_dir: str, batch_id: int) -> str:
-    return os.path.join(out_dir, f"commit={batch_id:012d}")

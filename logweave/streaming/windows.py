@@ -67,11 +67,6 @@ def s_ts(col: str, out: str = "event_ts") -> Callable[[DataFrame], DataFrame]:
     return lambda df: df.withColumn(out, F.timestamp_seconds(col))
 
 
-def window_bounds_ms(w: str = "w") -> list[Column]:
-    return [F.unix_millis(F.col(f"{w}.start")).alias("window_start_ms"),
-            F.unix_millis(F.col(f"{w}.end")).alias("window_end_ms")]
-
-
 def start_incremental(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], out_dir: str,
                       checkpoint: str, available_now: bool = True):
     """Stateless windowed aggregation for mergeable measures (counts, sums, maxima): each

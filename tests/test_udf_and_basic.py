@@ -132,3 +132,28 @@ def test_count_windows_stream_equals_batch(spark, scratch):
     want = sorted(tuple(r) for r in count_windows(src, ["sensor_id"], order, "temperature", "time_s").select(
         "sensor_id", "group_no", "last_time_s", "temp_sum").collect())
     assert got == want
+
+
+def test_delimited_export_round_trip(spark, scratch):
+    import os
+    from logweave.plans.sensors import export_readings, read_delimited_export
+    from logweave.schemas import SENSOR_READINGS
+    # Made-up readings with nulls, an empty text and a repeated row.
+    rows = [("1", 38.5, "a", 10, None), ("1", 38.5, "a", 10, None), ("2", None, "", 11, "x")]
+    df = spark.createDataFrame(rows, SENSOR_READINGS)
+    path = os.path.join(scratch, "export")
+    export_readings(df, path)
+    export_readings(df, path)  # a second export replaces the first
+    back = read_delimited_export(spark, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_upsert_batch_and_hash_rows(spark):
+    from logweave.sinks.keyed import hash_rows, upsert_batch
+    old = spark.createDataFrame([("k1", 1, 10), ("k2", 5, 20)], "k STRING, v LONG, t LONG")
+    new = spark.createDataFrame([("k1", 2, 11), ("k2", 9, 19), ("k3", 3, 1)], "k STRING, v LONG, t LONG")
+    got = {r["k"]: r["v"] for r in upsert_batch(old, new, ["k"], ["t"]).collect()}
+    assert got == {"k1": 2, "k2": 5, "k3": 3}
+    h = hash_rows(spark.createDataFrame([("2026030101", "AN", 4)], "hour_key STRING, province STRING, cnt LONG"),
+                  "province-stat", ["hour_key", "province"], "cnt").collect()
+    assert [tuple(r) for r in h] == [("province-stat", "2026030101_AN", "4")]
