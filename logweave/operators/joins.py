@@ -100,9 +100,9 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_val: str, ri
             .withColumn(right_out, F.coalesce(F.col(right_out), empty)))
 
 
-def point_in_boxes(points: DataFrame, boxes: DataFrame, lon: str, lat: str, label: str,
+def point_in_boxes(points: DataFrame, boxes: DataFrame, lon: str, lat: str, label: str, key: str,
                    cell_deg: float = 1.0, default: str = "") -> DataFrame:
-    """Label each point with the box holding it (``default`` when none).
+    """Label each point (unique on ``key``) with the box holding it (``default`` when none).
 
     Boxes (min_lon, max_lon, min_lat, max_lat, label) are listed once per grid cell they
     cover; a point probes only its own cell, and the exact bounds are tested after the
@@ -115,12 +115,12 @@ def point_in_boxes(points: DataFrame, boxes: DataFrame, lon: str, lat: str, labe
          .withColumn("__area", (F.col("max_lon") - F.col("min_lon")) * (F.col("max_lat") - F.col("min_lat")))
          .select("__cx", "__cy", "min_lon", "max_lon", "min_lat", "max_lat", "__area",
                  F.col(label).alias("__label")))
-    p = points.withColumn("__cx", cell(lon)).withColumn("__cy", cell(lat)).withColumn("__pid", F.monotonically_increasing_id())
+    p = points.withColumn("__cx", cell(lon)).withColumn("__cy", cell(lat))
     cond = ((p["__cx"] == b["__cx"]) & (p["__cy"] == b["__cy"])
             & (p[lon] >= b["min_lon"]) & (p[lon] <= b["max_lon"])
             & (p[lat] >= b["min_lat"]) & (p[lat] <= b["max_lat"]))
-    hits = (p.select("__pid", "__cx", "__cy", lon, lat).join(b, cond)
-            .groupBy("__pid").agg(F.min(F.struct("__area", "__label")).alias("__best")))
-    return (p.join(hits, "__pid", "left")
+    hits = (p.select(key, "__cx", "__cy", lon, lat).join(b, cond)
+            .groupBy(key).agg(F.min(F.struct("__area", "__label")).alias("__best")))
+    return (p.join(hits, key, "left")
             .withColumn(label, F.coalesce(F.col("__best.__label"), F.lit(default)))
-            .drop("__pid", "__cx", "__cy", "__best"))
+            .drop("__cx", "__cy", "__best"))

@@ -81,18 +81,19 @@ def synonym_replacement(spark: SparkSession, base_dir: str) -> DataFrame:
     return replaced.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def segment(texts: DataFrame, text_col: str, dictionary: DataFrame, term_col: str = "term") -> DataFrame:
+def segment(texts: DataFrame, text_col: str, dictionary: DataFrame, id_cols, term_col: str = "term") -> DataFrame:
     """Forward longest-match segmentation with single characters as the fallback.
 
     Every position of every text is paired with its candidate substrings up to the longest
     dictionary term; an equi-join with the dictionary finds the longest match per
     position. The walk over a text (jump by the match length) is an ``aggregate`` over the
-    text's own positions, so each text is processed whole, inside the JVM. Output: one row
-    per (text row, term occurrence) with ``term`` and its ``pos`` (1-based).
+    text's own positions, so each text is processed whole, inside the JVM. ``id_cols``
+    identify a text (a stable key, so a recomputed task pairs the same rows). Output: one
+    row per (text, term occurrence) with ``term`` and its ``pos`` (1-based).
     """
     d = dictionary.select(F.col(term_col).alias("__term")).where(F.length("__term") > 0).distinct()
     max_len = d.agg(F.max(F.length("__term"))).scalar()
-    t = texts.withColumn("__tid", F.monotonically_increasing_id()).where(F.length(text_col) > 0)
+    t = texts.withColumn("__tid", F.struct(*[F.col(c) for c in id_cols])).where(F.length(text_col) > 0)
     pos = t.select("__tid", F.posexplode(F.sequence(F.lit(1), F.length(text_col))).alias("__i", "__p"),
                    F.col(text_col).alias("__text")).drop("__i")
     cand = pos.select("__tid", "__p", F.explode(F.sequence(F.lit(1), F.least(max_len, F.length("__text") - F.col("__p") + 1))).alias("__l"),
@@ -120,6 +121,6 @@ def dictionary_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     topic carries, longest match first, and count the terms."""
     recs = distinct_records(topic_stream(spark, base_dir, "words"))
     dictionary = recs.select(F.explode(tokens("payload", ",", lower=True)).alias("term"))
-    texts = recs.select(F.lower(F.regexp_replace("payload", "[, ]", "")).alias("text"))
-    terms = segment(texts, "text", dictionary)
+    texts = recs.select("partition_id", "offset", F.lower(F.regexp_replace("payload", "[, ]", "")).alias("text"))
+    terms = segment(texts, "text", dictionary, ["partition_id", "offset"])
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("cnt"))
