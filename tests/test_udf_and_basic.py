@@ -157,3 +157,22 @@ def test_upsert_batch_and_hash_rows(spark):
     h = hash_rows(spark.createDataFrame([("2026030101", "AN", 4)], "hour_key STRING, province STRING, cnt LONG"),
                   "province-stat", ["hour_key", "province"], "cnt").collect()
     assert [tuple(r) for r in h] == [("province-stat", "2026030101_AN", "4")]
+
+
+def test_partition_filter_is_pruned(spark, scratch):
+    import os
+    from logweave.sinks.files import write_partitions
+    from logweave.sources.connectors import read_table
+    rows = [(i, f"2026-03-0{1 + i % 3}") for i in range(30)]
+    df = spark.createDataFrame(rows, "id LONG, dt STRING")
+    path = os.path.join(scratch, "events")
+    write_partitions(df, path, ["dt"])
+    write_partitions(df.where("dt = '2026-03-02'").withColumn("id", F.col("id") + 100), path, ["dt"])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS pruning_check (id BIGINT, dt STRING) USING parquet "
+              f"PARTITIONED BY (dt) LOCATION '{path}'")
+    spark.sql("ALTER TABLE pruning_check RECOVER PARTITIONS")
+    one = read_table(spark, "pruning_check", {"dt": "2026-03-02"})
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "2026-03-02" in plan
+    assert sorted(r["id"] for r in one.collect()) == sorted(i + 100 for i, d in rows if d == "2026-03-02")
+    assert spark.table("pruning_check").where("dt <> '2026-03-02'").count() == 20
