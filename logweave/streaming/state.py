@@ -17,9 +17,12 @@ def expiring_counter(ttl_ms: int):
     ``ttl_ms`` and is removed once the event-time watermark passes ``last + ttl_ms``.
 
     Rows of a key can arrive in several chunks and out of order within a batch; they are
-    gathered and sorted by (event_ms, log_id) before the walk. Each call emits the key's
+    gathered and sorted by (event_ms, log_id) before the count is advanced (vectorised:
+    the count restarts at the last gap larger than ``ttl_ms``). Each call emits the key's
     current count (``live`` true) or, on timeout, its removal (``live`` false).
     """
+    import numpy as np
+
     def _fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
         if state.hasTimedOut:
@@ -27,21 +30,27 @@ def expiring_counter(ttl_ms: int):
             state.remove()
             yield pd.DataFrame({"user_id": [user], "cnt": [cnt], "last_ms": [last_ms], "live": [False]})
             return
-        rows = pd.concat(list(pdfs)).sort_values(["event_ms", "log_id"])
+        frames = list(pdfs)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames)
+        t = rows["event_ms"].to_numpy(dtype="int64")
+        lid = rows["log_id"].to_numpy(dtype="int64")
+        order = np.lexsort((lid, t))
+        t, lid = t[order], lid[order]
         if state.exists:
             cnt, last_ms, last_id = state.get
+            keep = ~((t == last_ms) & (lid == last_id))
+            t = t[keep]
+            prev = np.concatenate(([last_ms], t[:-1]))
         else:
-            cnt, last_ms, last_id = 0, None, None
-        for t, lid in zip(rows["event_ms"].tolist(), rows["log_id"].tolist()):
-            if last_ms is not None and t == last_ms and lid == last_id:
-                continue
-            if last_ms is None or t - last_ms > ttl_ms:
-                cnt = 0
-            cnt += 1
-            last_ms, last_id = t, lid
-        state.update((cnt, last_ms, last_id))
+            cnt, last_ms = 0, None
+            prev = np.concatenate(([t[0] - ttl_ms - 1], t[:-1])) if len(t) else t
+        if len(t):
+            resets = np.nonzero(t - prev > ttl_ms)[0]
+            cnt = len(t) - resets[-1] if len(resets) else cnt + len(t)
+            last_ms, last_id = int(t[-1]), int(lid[keep][-1] if state.exists else lid[-1])
+            state.update((int(cnt), last_ms, last_id))
         state.setTimeoutTimestamp(last_ms + ttl_ms)
-        yield pd.DataFrame({"user_id": [user], "cnt": [cnt], "last_ms": [last_ms], "live": [True]})
+        yield pd.DataFrame({"user_id": [user], "cnt": [int(cnt)], "last_ms": [last_ms], "live": [True]})
     return _fn
 
 
