@@ -22,13 +22,28 @@ DEFAULT_CONF = {
 }
 
 
+# State-store settings for streaming jobs whose state outgrows executor heaps: RocksDB keeps
+# state in native memory and on local disk, and changelog checkpointing uploads only the
+# changes of each micro-batch.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "logweave",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  large_state: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults. ``large_state`` selects
+    the RocksDB state store for streaming jobs (the in-heap default is faster for small
+    state, RocksDB holds state far larger than executor memory)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if large_state:
+        conf.update(LARGE_STATE_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
