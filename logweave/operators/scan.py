@@ -39,15 +39,14 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     order = list(order)
     agg = F.sum if how == "sum" else F.max
     with_chunk = df.withColumn(_CHUNK, _chunk_col(order[0], chunk_size))
-
-    chunk_totals = with_chunk.groupBy(*keys, _CHUNK).agg(agg(value).alias("__chunk_val"))
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_totals.select(*keys, _CHUNK, agg("__chunk_val").over(before).alias(_CARRY))
-
     upper = Window.currentRow if inclusive else -1
     inner_w = (Window.partitionBy(*keys, _CHUNK).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, upper))
     scanned = with_chunk.withColumn("__inner", agg(value).over(inner_w))
+    # Chunk totals come from the rows already partitioned by (key, chunk): no new shuffle.
+    chunk_totals = scanned.groupBy(*keys, _CHUNK).agg(agg(value).alias("__chunk_val"))
+    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunk_totals.select(*keys, _CHUNK, agg("__chunk_val").over(before).alias(_CARRY))
     joined = scanned.join(carry, on=[*keys, _CHUNK], how="left")
     if how == "sum":
         total = F.coalesce(F.col(_CARRY), F.lit(0)) + F.coalesce(F.col("__inner"), F.lit(0))
@@ -90,15 +89,38 @@ def session_starts(df: DataFrame, keys: Sequence[str], order: Sequence[str], tim
     """Gaps and islands: ``out`` is the start time of the session holding each row.
 
     A row opens a new session when it comes ``gap`` or more after the previous row of its
-    key (more than ``gap`` when ``strict``). The start of the current session is the
-    running maximum of the opening times, so both passes are chunked scans.
+    key (more than ``gap`` when ``strict``); ``order`` starts with ``time_col``. One
+    shuffle partitions the rows by (key, time chunk); inside a chunk, ``lag`` finds the
+    openings and a running maximum carries the latest one. A per-chunk summary (first and
+    last time, latest inner opening; one row per key and chunk) decides whether each
+    chunk's first row opens a session and carries the latest opening of earlier chunks.
     """
-    prev = previous_value(df, keys, order, time_col, "__prev", chunk_size)
-    delta = F.col(time_col) - F.col("__prev")
-    opens = F.col("__prev").isNull() | ((delta > F.lit(gap)) if strict else (delta >= F.lit(gap)))
-    marked = prev.withColumn("__open_at", F.when(opens, F.col(time_col)))
-    return (running_aggregate(marked, keys, order, "__open_at", out, "max", chunk_size)
-            .drop("__prev", "__open_at"))
+    keys = list(keys)
+    order = list(order)
+    c = df.withColumn(_CHUNK, _chunk_col(order[0], chunk_size))
+    w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def opens(later, earlier):
+        d = later - earlier
+        return (d > F.lit(gap)) if strict else (d >= F.lit(gap))
+    lagged = c.withColumn("__lag", F.lag(time_col).over(w))
+    rows = (lagged.withColumn("__open_in", F.when(F.col("__lag").isNotNull() & opens(F.col(time_col), F.col("__lag")),
+                                                  F.col(time_col)))
+            .withColumn("__run_in", F.max("__open_in").over(upto)))
+    summary = rows.groupBy(*keys, _CHUNK).agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"),
+                                              F.max("__open_in").alias("__max_in"))
+    cw = Window.partitionBy(*keys).orderBy(_CHUNK)
+    prev_last = F.lag("__last").over(cw)
+    chunk_tbl = (summary
+                 .withColumn("__first_open", F.when(prev_last.isNull() | opens(F.col("__first"), prev_last),
+                                                    F.col("__first")))
+                 .withColumn("__chunk_open", F.greatest("__first_open", "__max_in"))
+                 .withColumn(_CARRY, F.max("__chunk_open").over(cw.rowsBetween(Window.unboundedPreceding, -1)))
+                 .select(*keys, _CHUNK, "__first_open", _CARRY))
+    res = rows.join(chunk_tbl, [*keys, _CHUNK], "left")
+    return (res.withColumn(out, F.greatest(_CARRY, "__first_open", "__run_in"))
+            .drop(_CHUNK, _CARRY, "__lag", "__open_in", "__run_in", "__first_open"))
 
 
 def with_index(df: DataFrame, order: Sequence, out: str = "idx", start: int = 1,
