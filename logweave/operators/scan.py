@@ -25,6 +25,32 @@ def _chunk_col(order_first: str, chunk_size) -> Column:
     return F.floor(F.col(order_first) / F.lit(chunk_size)).cast("bigint")
 
 
+def _carry(chunk_totals: DataFrame, keys: list, agg, fanout: int = 3600) -> DataFrame:
+    """Aggregate of all earlier chunks of the same key, for each chunk.
+
+    With keys, a window per key over its chunks. Without keys (one global order) a single
+    window over every chunk would run in one task, so the carry is built in two levels:
+    chunks are grouped into super-chunks of ``fanout``; a window per super-chunk gives the
+    carry inside it, and a window over the (few) super-chunk totals the carry between them.
+    """
+    if keys:
+        before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        return chunk_totals.select(*keys, _CHUNK, agg("__chunk_val").over(before).alias(_CARRY))
+    sup = chunk_totals.withColumn("__super", F.floor(F.col(_CHUNK) / F.lit(fanout)).cast("bigint"))
+    inside = Window.partitionBy("__super").orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    local = sup.withColumn("__in_super", agg("__chunk_val").over(inside))
+    supers = sup.groupBy("__super").agg(agg("__chunk_val").alias("__super_val"))
+    across = Window.orderBy("__super").rowsBetween(Window.unboundedPreceding, -1)
+    super_carry = supers.select("__super", agg("__super_val").over(across).alias("__super_carry"))
+    if agg is F.sum:
+        total = F.coalesce("__super_carry", F.lit(0)) + F.coalesce("__in_super", F.lit(0))
+        total = F.when(F.col("__super_carry").isNull() & F.col("__in_super").isNull(), F.lit(None)).otherwise(total)
+    else:
+        total = F.greatest("__super_carry", "__in_super")
+    return (local.join(super_carry, "__super", "left")
+            .select(_CHUNK, total.alias(_CARRY)))
+
+
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                       out: str, how: str = "sum", chunk_size: int = 60_000,
                       inclusive: bool = True) -> DataFrame:
@@ -45,8 +71,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     scanned = with_chunk.withColumn("__inner", agg(value).over(inner_w))
     # Chunk totals come from the rows already partitioned by (key, chunk): no new shuffle.
     chunk_totals = scanned.groupBy(*keys, _CHUNK).agg(agg(value).alias("__chunk_val"))
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_totals.select(*keys, _CHUNK, agg("__chunk_val").over(before).alias(_CARRY))
+    carry = _carry(chunk_totals, keys, agg)
     joined = scanned.join(carry, on=[*keys, _CHUNK], how="left")
     if how == "sum":
         total = F.coalesce(F.col(_CARRY), F.lit(0)) + F.coalesce(F.col("__inner"), F.lit(0))
