@@ -41,7 +41,9 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: StructType, header:
     # Materialise the corrupt column's decision once per row before splitting the outputs.
     tagged = df.withColumn("__bad", F.col(CORRUPT_COL).isNotNull())
     rows = tagged.where(~F.col("__bad")).drop("__bad", CORRUPT_COL)
-    rejects = tagged.where(F.col("__bad")).select(F.col(CORRUPT_COL).alias("raw"))
+    # Rejects keep the parsed columns next to the raw text: Spark refuses scans of raw
+    # CSV that read only the corrupt-record column, so write or collect the whole rows.
+    rejects = tagged.where(F.col("__bad")).select(F.col(CORRUPT_COL).alias("raw"), *[f.name for f in schema.fields])
     return rows, rejects
 
 
