@@ -272,3 +272,16 @@ def batch_offset_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 def union_topics(a: DataFrame, b: DataFrame) -> DataFrame:
     """Merge two streams of the same record type; repeats stay."""
     return a.unionByName(b)
+
+
+def starting_offsets_json(resume: DataFrame, group_id: str) -> str:
+    """Kafka ``startingOffsets`` for one consumer group from stored resume points
+    (``consumer_resume_offsets``): ``{"topic": {"partition": offset}}``. The result has one
+    entry per topic partition, a size bounded by the topics' partition counts."""
+    import json
+    rows = (resume.where(F.col("group_id") == group_id)
+            .select("topic", "partition_id", "resume_offset").collect())
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r["topic"], {})[str(r["partition_id"])] = int(r["resume_offset"])
+    return json.dumps(out, sort_keys=True)

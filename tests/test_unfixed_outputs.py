@@ -76,3 +76,15 @@ def test_synonyms_fold_case_variants(spark, base):
     want = dict(con.sql("WITH t AS (SELECT lower(trim(unnest(string_split(payload, ',')))) AS w FROM topic_records "
                         "WHERE topic = 'words') SELECT w, count(*) FROM t WHERE w <> '' GROUP BY w").fetchall())
     assert got == want
+
+
+def test_starting_offsets_from_commits(spark, base):
+    resume = T.consumer_resume_offsets(spark, base)
+    groups = [r[0] for r in resume.select("group_id").distinct().collect()]
+    if not groups:
+        pytest.skip("no commits")
+    got = json.loads(T.starting_offsets_json(resume, groups[0]))
+    con = oracle.duck_connection(base)
+    want = con.sql(f"SELECT topic, partition_id, max(\"offset\") FROM offset_commits WHERE group_id = '{groups[0]}' "
+                   "GROUP BY 1, 2").fetchall()
+    assert got == {t: {str(p): o for tt, p, o in want if tt == t} for t in {w[0] for w in want}}
