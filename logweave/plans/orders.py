@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.sources.tables import table_path
+from logweave.sources.tables import table_path, use_utc
 
 COPARTITIONED_JOIN_SQL = """
 SELECT o.o_orderkey, o.o_custkey, l.l_linenumber, l.l_extendedprice,
@@ -26,6 +26,7 @@ def copartitioned_join(spark: SparkSession, base_dir: str, partitions: int | Non
     Both sides are partitioned by the order key once; the join, and the per-order revenue
     aggregate on the line side, then run inside those partitions (the plan has exactly one
     exchange per input)."""
+    use_utc(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = (spark.read.parquet(table_path(base_dir, "orders"))
               .select("o_orderkey", "o_custkey"))

@@ -14,12 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.schemas import TABLES
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Days, hours and report keys of every job are UTC; rendering a timestamp as a date or
+    text follows the session time zone, so the readers pin it to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch scan of a stored table with its declared schema."""
+    """Batch scan of a stored table with its declared schema (session time zone UTC)."""
+    use_utc(spark)
     schema = TABLES.get(name)
     reader = spark.read
     if schema is not None:
@@ -34,6 +42,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     A table stored as a folder streams its files in arrival order; a table stored as a
     single file is picked out of its base folder by name, so the stream carries only it.
     """
+    use_utc(spark)
     schema = TABLES[name]
     path = table_path(base_dir, name)
     reader = spark.readStream.schema(schema)
