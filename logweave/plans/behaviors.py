@@ -100,13 +100,19 @@ def hot_items_batch(behaviors: DataFrame, n: int = HOT_TOP_N) -> DataFrame:
 
 def hot_items_stream_counts(stream: DataFrame, delay: str = "30 minutes",
                             size: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
-    """Windowed counts of a behaviour stream; a window is emitted once, when it closes."""
+    """Windowed counts of a behaviour stream; a window is emitted once, when it closes.
+
+    Two chained event-time aggregations: counts per slide-sized window first (each row
+    updates one state entry, and a hot product collapses to one row per minute), then
+    sliding sums over those counts, placed by ``window_time`` of the minute window."""
     live = (stream.withWatermark("event_ts", delay)
             .where(data_filter(F.col("behavior").isNotNull(), "event_ts"))
             .where(before_end_marker("event_ts")))
-    return (live.groupBy(F.window("event_ts", size, slide).alias("w"),
-                         norm_key("behavior").alias("behavior"), "product_id")
-            .agg(F.count(F.lit(1)).alias("cnt"))
+    per_slide = (live.groupBy(F.window("event_ts", slide).alias("m"), norm_key("behavior").alias("behavior"),
+                              "product_id")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return (per_slide.groupBy(F.window(F.window_time("m"), size, slide).alias("w"), "behavior", "product_id")
+            .agg(F.sum("n").alias("cnt"))
             .select(ts_to_ms("w.end").alias("window_end_ms"), "behavior", "product_id", "cnt"))
 
 
