@@ -296,3 +296,25 @@ def literal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("records")))
     return (series.join(counts, "hour_start_ms", "left")
             .select("hour_start_ms", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
+
+
+SESSION_BOUNCE_DAILY_SQL = f"""
+WITH s AS ({USER_SESSIONS_SQL})
+SELECT CAST(epoch_ms(session_start_ms) AS DATE) AS day, count(*) AS sessions,
+       count(*) FILTER (WHERE records = 1) AS bounces,
+       (count(*) FILTER (WHERE records = 1)) / count(*) AS bounce_rate,
+       avg(records) AS avg_records
+FROM s GROUP BY 1
+"""
+
+
+def session_bounce_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day of session start: visits, single-request visits (bounces), the bounce
+    rate and the mean requests per visit, from the 30-minute sessions."""
+    s = user_sessions(spark, base_dir)
+    return (s.groupBy(F.to_date(F.timestamp_millis("session_start_ms")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count(F.when(F.col("records") == 1, 1)).alias("bounces"),
+                 F.avg("records").alias("avg_records"))
+            .withColumn("bounce_rate", F.col("bounces") / F.col("sessions"))
+            .select("day", "sessions", "bounces", "bounce_rate", "avg_records"))
