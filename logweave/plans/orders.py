@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.sources.tables import table_path, use_utc
@@ -23,9 +23,10 @@ def copartition(df: DataFrame, key: str, n: int) -> DataFrame:
 def copartitioned_join(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Order lines joined to their orders, with each order's revenue.
 
-    Both sides are partitioned by the order key once; the join, and the per-order revenue
-    aggregate on the line side, then run inside those partitions (the plan has exactly one
-    exchange per input)."""
+    Both sides are partitioned by the order key once; the per-order revenue window on the
+    line side and a sort-merge join then run inside those partitions (the plan has exactly
+    one exchange per input). A small side may still be broadcast when the planner finds it
+    under the size threshold."""
     use_utc(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = (spark.read.parquet(table_path(base_dir, "orders"))
@@ -34,6 +35,8 @@ def copartitioned_join(spark: SparkSession, base_dir: str, partitions: int | Non
              .select(F.col("l_orderkey").alias("o_orderkey"), "l_linenumber", "l_extendedprice"))
     o = copartition(orders, "o_orderkey", n)
     li = copartition(lines, "o_orderkey", n)
-    revenue = li.groupBy("o_orderkey").agg(F.sum("l_extendedprice").alias("order_revenue"))
-    return (o.join(li, "o_orderkey").join(revenue, "o_orderkey")
+    # A window over the line side, already partitioned by the order key, adds each order's
+    # revenue without a second shuffle of the lines.
+    li = li.withColumn("order_revenue", F.sum("l_extendedprice").over(Window.partitionBy("o_orderkey")))
+    return (o.join(li, "o_orderkey")
             .select("o_orderkey", "o_custkey", "l_linenumber", "l_extendedprice", "order_revenue"))

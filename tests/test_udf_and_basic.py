@@ -176,3 +176,24 @@ def test_partition_filter_is_pruned(spark, scratch):
     assert "PartitionFilters: [isnotnull(dt" in plan and "2026-03-02" in plan
     assert sorted(r["id"] for r in one.collect()) == sorted(i + 100 for i, d in rows if d == "2026-03-02")
     assert spark.table("pruning_check").where("dt <> '2026-03-02'").count() == 20
+
+
+def test_join_plans(spark, data_root):
+    import os
+    from logweave.plans.catalog import customer_nation_lookup
+    from logweave.plans.orders import copartitioned_join
+    base = os.path.join(data_root, "sf0.01")
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    old_bc = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = copartitioned_join(spark, base)._jdf.queryExecution().executedPlan().toString()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_bc)
+        shuffles = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln and "ReusedExchange" not in ln]
+        assert len(shuffles) == 2, plan  # one per input, none added for the join
+        lookup = customer_nation_lookup(spark, base)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in lookup  # the reduced nation table is under the size threshold
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_bc)
