@@ -78,3 +78,20 @@ def start_incremental(stream: DataFrame, partial: Callable[[DataFrame], DataFram
     w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(idempotent_append(out_dir, lambda b, _i: partial(b))))
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
+
+
+def with_event_time(stream: DataFrame, ms_col: str, delay: str, out: str = "event_ts") -> DataFrame:
+    """Event time from an epoch-millisecond column with a watermark ``delay`` behind the
+    largest time seen ("0 seconds" for in-order input)."""
+    return stream.withColumn(out, F.timestamp_millis(ms_col)).withWatermark(out, delay)
+
+
+def processing_time_sums(stream: DataFrame, value: str, size: str, slide: str | None = None,
+                         keys: Sequence[str] = (), arrival: str | None = None) -> DataFrame:
+    """Sums over windows of processing time: of the ``arrival`` column when given (repeatable,
+    for replays and tests), else of the time each row is processed. With no ``keys`` the
+    sums are over all rows together."""
+    t = F.col(arrival) if arrival else F.current_timestamp()
+    w = F.window(t, size, slide) if slide else F.window(t, size)
+    return (stream.groupBy(w.alias("w"), *keys)
+            .agg(F.count(F.lit(1)).alias("records"), F.sum(value).alias(value)))

@@ -197,3 +197,21 @@ def test_join_plans(spark, data_root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", old)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_bc)
+
+
+def test_command_line_runner(spark, data_root, scratch):
+    import os
+    from logweave.__main__ import main
+    out = os.path.join(scratch, "cli")
+    assert main(["logweave.plans.access_reports:traffic_by_domain", os.path.join(data_root, "sf0.01"),
+                 "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+
+
+def test_processing_time_sums_on_arrival_column(spark):
+    from logweave.streaming.windows import processing_time_sums
+    rows = [("2026-03-01 00:00:01", 5), ("2026-03-01 00:00:04", 7), ("2026-03-01 00:00:06", 1)]
+    df = spark.createDataFrame(rows, "t STRING, traffic LONG").withColumn("arrival", F.to_timestamp("t"))
+    got = sorted((r["records"], r["traffic"]) for r in processing_time_sums(df, "traffic", "5 seconds",
+                                                                          arrival="arrival").collect())
+    assert got == [(1, 1), (2, 12)]
