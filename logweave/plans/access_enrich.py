@@ -264,3 +264,16 @@ def owner_block_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
     return (all_keys.join(res, "domain", "left")
             .select("domain", F.coalesce("owners", empty).alias("owners"),
                     F.coalesce("reasons", empty).alias("reasons")))
+
+
+def enrich_owner_stream(stream: DataFrame, owners: DataFrame, as_of: bool = False) -> DataFrame:
+    """Owner enrichment on a live access stream: a stream-static join against the owner
+    table reduced to one row per domain (current owner, '-' when none) or, with ``as_of``,
+    to validity intervals (owner in force at the event time, null before the first).
+    The owner table is read once per micro-batch, never once per record."""
+    r = stream.select("log_id", "event_ms", norm_key("domain").alias("domain"))
+    if as_of:
+        j = interval_lookup(r, clean_owners(owners), "domain", "event_ms", "updated_ms", "owner_id")
+    else:
+        j = lookup(r, current_owners(owners), ["domain"], {"owner_id": "-"})
+    return j.select("log_id", "event_ms", "domain", "owner_id")

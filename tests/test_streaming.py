@@ -161,3 +161,23 @@ def test_changelog_adds_and_retracts(spark, scratch):
     q.awaitTermination()
     got = sorted(tuple(r) for r in spark.sql("SELECT op, domain, value FROM chg").collect())
     assert got == sorted([("add", "a", 5), ("add", "b", 1), ("retract", "a", 5), ("add", "a", 7)])
+
+
+@pytest.mark.parametrize("as_of", [False, True])
+def test_owner_enrichment_on_a_stream(spark, sf, scratch, as_of):
+    from logweave.plans import access_enrich as AE
+    from logweave.schemas import ACCESS_LOG
+    from logweave.sources.tables import load_table
+    src_dir = os.path.join(scratch, "access")
+    _split_table(os.path.join(sf, "access_log.parquet"), src_dir, 2)
+    stream = (spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(src_dir)
+              .withColumn("__ts", F.timestamp_millis("event_ms")).withWatermark("__ts", "2 hours")
+              .dropDuplicates(["log_id", "__ts"]).drop("__ts"))
+    enriched = AE.enrich_owner_stream(stream, load_table(spark, sf, "domain_owners"), as_of=as_of)
+    name = f"owners_{int(as_of)}"
+    q = (enriched.writeStream.format("memory").queryName(name).outputMode("append").trigger(availableNow=True)
+         .option("checkpointLocation", os.path.join(scratch, "ck")).start())
+    q.awaitTermination()
+    sql = AE.OWNER_ASOF_ENRICHMENT_SQL if as_of else AE.DOMAIN_OWNER_LOOKUP_SQL
+    ok, msg = oracle.compare(spark.sql(f"SELECT * FROM {name}"), oracle.duck_connection(sf), sql)
+    assert ok, msg
