@@ -66,9 +66,26 @@ def write_end_marker(spark: SparkSession, schema, run_dir: str, time_col: str, u
     row.coalesce(1).write.mode("append").parquet(os.path.join(run_dir, "end_marker"))
 
 
+def _start_with_state_partitions(start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query with the session's default parallelism as its shuffle (and state)
+    partition count. A streaming query fixes that count at its first start, and the
+    session default (often 200) is far off for most clusters and inputs; the session's
+    own setting is restored right after the start."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, old)
+
+
 def run_available(start: Callable[[], StreamingQuery], timeout_s: int = 1800) -> StreamingQuery:
     """Start a query built with an ``availableNow`` trigger and wait until it stops."""
-    q = start()
+    q = _start_with_state_partitions(start)
     finished = q.awaitTermination(timeout_s)
     if not finished:
         q.stop()
