@@ -215,3 +215,20 @@ def test_processing_time_sums_on_arrival_column(spark):
     got = sorted((r["records"], r["traffic"]) for r in processing_time_sums(df, "traffic", "5 seconds",
                                                                           arrival="arrival").collect())
     assert got == [(1, 1), (2, 12)]
+
+
+def test_lookup_with_client_times_out_to_null(spark):
+    import time as _time
+    df = spark.createDataFrame([("fast",), ("slow",), ("boom",)], "k STRING")
+
+    def resolve(_client, k):
+        # An in-process stand-in for a remote service: one slow key, one failing key.
+        if k == "slow":
+            _time.sleep(0.5)
+        if k == "boom":
+            raise RuntimeError("service error")
+        return k.upper()
+
+    got = {r["k"]: r["v"] for r in lookup_with_client(df, "k", lambda: None, resolve, "v string",
+                                                      timeout_s=0.1).collect()}
+    assert got == {"fast": "FAST", "slow": None, "boom": None}
