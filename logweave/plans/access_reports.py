@@ -341,3 +341,27 @@ def new_visitors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("visitors"),
         F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_visitors"),
         F.count(F.when(F.col("day") > F.col("first_day"), 1)).alias("returning_visitors"))
+
+
+PEAK_MINUTE_DAILY_SQL = f"""
+WITH m AS (
+  SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, lower(trim(domain)) AS domain,
+         (event_ms // 60000) * 60000 AS minute_ms, count(*) AS records
+  FROM {R} GROUP BY 1, 2, 3
+)
+SELECT day, domain, minute_ms, records FROM m
+QUALIFY row_number() OVER (PARTITION BY day, domain ORDER BY records DESC, minute_ms) = 1
+"""
+
+
+def peak_minute_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and normalised domain: the busiest minute (most records; ties to the
+    earlier minute) and its record count, for capacity planning. Counts per minute are
+    partially aggregated; the top-1 per group keeps a partial group limit before its
+    shuffle."""
+    r = access_records(spark, base_dir)
+    per_min = (r.groupBy(ms_to_date("event_ms").alias("day"), norm_key("domain").alias("domain"),
+                         (F.floor(F.col("event_ms") / 60000) * 60000).cast("bigint").alias("minute_ms"))
+               .agg(F.count(F.lit(1)).alias("records")))
+    top = top_n_per_group(per_min, ["day", "domain"], [F.col("records").desc(), F.col("minute_ms").asc()], 1)
+    return top.select("day", "domain", "minute_ms", "records")
