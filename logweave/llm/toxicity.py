@@ -1,6 +1,7 @@
 """Toxicity grades by cumulative-link ordinal regression on sparse word features.
 
-The model has one weight per word and one threshold per severity step; all steps share the
+The features are counts of marker words, which the labelled texts single out. The model has
+one weight per word and one threshold per severity step; all steps share the
 weights, so ``P(grade > k) = sigmoid(w . x - threshold_k)`` falls with ``k``. The expected
 severity of a text is the sum of these probabilities.
 """
@@ -18,7 +19,7 @@ from logweave.llm.common import labelled_sample, map_columns, read_columns
 
 WORD = re.compile(r"\w+")
 #: Most labelled documents that the model is fitted on.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 20_000
 #: Number of marker words from which a toxic text counts as severe, and as very severe.
 SEVERE_FROM = (3, 6)
 SCHEMA = "doc_id long, severity double, grade int, p_toxic double, toxic boolean"
@@ -31,20 +32,21 @@ class SeverityModel:
 
     def exceedance(self, text: str | None) -> np.ndarray:
         """``P(grade > k)`` for each severity step ``k``; an empty or null text has no words."""
-        words = set(WORD.findall((text or "").lower())) & self.weights.keys()
-        return _sigmoid(sum(self.weights[w] for w in sorted(words)) - self.thresholds)
+        score = sum(self.weights.get(word, 0.0) for word in WORD.findall((text or "").lower()))
+        return _sigmoid(score - self.thresholds)
 
 
 def _sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_severity(features: list[set[str]], grades: np.ndarray, penalty: float = 1.0,
+def fit_severity(features: list[Counter], grades: np.ndarray, penalty: float = 1.0,
                  steps: int = 400) -> SeverityModel:
     """Fit shared weights and ordered thresholds by maximum likelihood with an L2 penalty.
 
-    ``grades`` are whole numbers from 0. Without at least two different grades the model has
-    no words and gives every text the only grade seen.
+    ``features`` counts the features of each text; ``grades`` are whole numbers from 0.
+    Without at least two different grades the model has no features and gives every text the
+    only grade seen.
     """
     names = sorted(set().union(*features)) if features else []
     top = int(grades.max(initial=0))
@@ -52,7 +54,8 @@ def fit_severity(features: list[set[str]], grades: np.ndarray, penalty: float =
         return SeverityModel({}, np.full(max(top, 1), -40.0 if top else 40.0))
     at = {name: i for i, name in enumerate(names)}
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    cols = np.array([at[w] for f in features for w in sorted(f)], dtype=np.int64)
+    cols = np.array([at[w] for f in features for w in f], dtype=np.int64)
+    size = np.array([n for f in features for n in f.values()], dtype=float)
     above = [(grades > k).mean() for k in range(top)]
     cuts = np.array([np.log((1 - p + 1e-3) / (p + 1e-3)) for p in above])
     params = np.concatenate([np.zeros(len(names)), cuts])
@@ -60,7 +63,7 @@ def fit_severity(features: list[set[str]], grades: np.ndarray, penalty: float =
     step_of = np.arange(top)
     for t in range(1, steps + 1):
         weights, cuts = params[:len(names)], np.sort(params[len(names):])
-        score = np.bincount(rows, weights[cols], minlength=len(features))
+        score = np.bincount(rows, weights[cols] * size, minlength=len(features))
         exceed = np.hstack([np.ones((len(score), 1)), _sigmoid(score[:, None] - cuts), np.zeros((len(score), 1))])
         slope = exceed * (1 - exceed)
         index = np.arange(len(score))
@@ -68,43 +71,42 @@ def fit_severity(features: list[set[str]], grades: np.ndarray, penalty: float =
         by_score = (slope[index, grades] - slope[index, grades + 1]) / mass
         by_cut = np.array([(slope[:, k + 1] * ((grades == k) * 1.0 - (grades == k + 1)) / mass).sum() for k in step_of])
         gradient = np.concatenate([
-            penalty * weights - np.bincount(cols, by_score[rows], minlength=len(names)), -by_cut])
+            penalty * weights - np.bincount(cols, by_score[rows] * size, minlength=len(names)), -by_cut])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         params = np.concatenate([weights, cuts])
         params -= 0.1 * (1 - t / (steps + 1)) * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
     return SeverityModel(dict(zip(names, params[:len(names)].tolist())), np.sort(params[len(names):]))
 
 
-def marker_words(words: list[set[str]], toxic: np.ndarray, least: int = 4, ratio: float = 8.0) -> set[str]:
-    """Words that at least ``least`` toxic texts hold, ``ratio`` times as often as the others do."""
+def marker_words(words: list[Counter], toxic: np.ndarray, least: int = 4, ratio: float = 15.0) -> set[str]:
+    """Words that at least ``least`` toxic texts hold, and toxic texts ``ratio`` times as often
+    as others."""
     seen = [Counter(), Counter()]
     for found, flag in zip(words, toxic):
-        seen[int(flag)].update(found)
+        seen[int(flag)].update(found.keys())
     n = np.maximum(np.bincount(toxic, minlength=2), 1)
-    return {w for w, k in seen[1].items()
-            if k >= least and k / n[1] >= ratio * (seen[0][w] + 0.5) / n[0]}
+    return {w for w, k in seen[1].items() if k >= least and k / n[1] >= ratio * (seen[0][w] + 0.5) / n[0]}
 
 
 def fit_from_labels(sample: DataFrame) -> SeverityModel:
     """Fit on ``(text, label)`` rows whose label marks toxic texts (1) and others (0).
 
-    Severity grades: 0 for texts not marked; marked ones get 1 to 3 by how many different
-    marker words they hold. The features are the marker words.
+    Severity grades: 0 for texts not marked; marked ones get 1 to 3 by how many marker words
+    they hold.
     """
-    rows = map_columns(sample, lambda texts, labels: (
-        [sorted(set(WORD.findall((t or "").lower()))) for t in texts], [int(v > 0) for v in labels],
-    ), "words array<string>, label int").toLocalIterator(prefetchPartitions=True)
+    def count(texts, labels):
+        return [Counter(WORD.findall((t or "").lower())) for t in texts], [int(v > 0) for v in labels]
+
     words, labels = [], []
     pool: dict[str, str] = {}  # equal words share one string
-    for row in rows:
-        words.append({pool.setdefault(w, w) for w in row.words})
+    for row in map_columns(sample, count, "words map<string,int>, label int").toLocalIterator():
+        words.append(Counter({pool.setdefault(w, w): k for w, k in row.words.items()}))
         labels.append(row.label)
     toxic = np.array(labels, dtype=np.int64)
     markers = marker_words(words, toxic)
-    held = [w & markers for w in words]
-    count = np.array([len(h) for h in held], dtype=np.int64)
-    grades = toxic * (1 + sum((count >= k).astype(np.int64) for k in SEVERE_FROM))
-    return fit_severity(held, grades)
+    held = [Counter({w: k for w, k in found.items() if w in markers}) for found in words]
+    total = np.array([h.total() for h in held], dtype=np.int64)
+    return fit_severity(held, toxic * (1 + sum((total >= k).astype(np.int64) for k in SEVERE_FROM)))
 
 
 def grade_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
