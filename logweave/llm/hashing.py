@@ -69,7 +69,7 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_hashes(owner: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Number of its text and hash for every ``size`` words in a row within one text.
+    """Place of the first word and hash for every ``size`` words in a row within one text.
 
     A text with fewer words is one window; a text without words has none."""
     n = len(words)
@@ -79,13 +79,14 @@ def window_hashes(owner: np.ndarray, words: np.ndarray, size: int) -> tuple[np.n
     for i in range(size):
         total = np.where(texts[i:n + i] == owner, total * BASE + padded[i:n + i], total)
     first = np.concatenate([[True], owner[1:] != owner[:-1]])[:n]
-    whole = (texts[size - 1:n + size - 1] == owner) | first
-    return owner[whole], mix(total[whole])
+    whole = np.flatnonzero((texts[size - 1:n + size - 1] == owner) | first)
+    return whole, mix(total[whole])
 
 
 def shingles(texts: Sequence[str | None], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Different windows of ``size`` words of each of up to 1,000 texts: the text's number, a 54-bit
     hash and the number of times it occurs, sorted by text and hash."""
-    owner, hashes = window_hashes(*word_hashes(texts), size)
-    keys, counts = np.unique((owner.astype(np.uint64) << np.uint64(54)) | (hashes >> np.uint64(10)), return_counts=True)
+    owner, words = word_hashes(texts)
+    places, hashes = window_hashes(owner, words, size)
+    keys, counts = np.unique((owner[places].astype(np.uint64) << np.uint64(54)) | (hashes >> np.uint64(10)), return_counts=True)
     return (keys >> np.uint64(54)).astype(np.int64), keys & np.uint64(2**54 - 1), counts
