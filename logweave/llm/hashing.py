@@ -36,9 +36,9 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix_hash(raw: np.ndarray) -> np.ndarray:
-    """Prefix sums over the bytes of a text, one more than it has bytes."""
-    out = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[raw] * powers(len(raw) + 1)[0][:len(raw)], out=out[1:])
+    """Prefix sums over the bytes of a text, or of each row of several, one more than it has bytes."""
+    out = np.zeros((*raw.shape[:-1], raw.shape[-1] + 1), dtype=np.uint64)
+    np.cumsum(_CODES[raw] * powers(raw.shape[-1] + 1)[0][:raw.shape[-1]], axis=-1, out=out[..., 1:])
     return out
 
 
