@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.common import read_columns
+from logweave.llm.common import read_columns, saved
 
 #: Passes over a leaf's documents at most.
 MAX_EPOCHS = 3
@@ -30,7 +30,7 @@ SLICES = 4096
 
 def token_count(text: Column) -> Column:
     """Words split at blanks; null and blank texts have none."""
-    return F.coalesce(F.size(F.array_remove(F.split(text, r"\s+"), "")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
 def text_form(text: Column) -> Column:
@@ -81,14 +81,15 @@ def leaf_budgets(supply: Mapping[tuple, int], weights: Mapping[tuple, float], bu
 
 def mix_sources(documents: DataFrame, levels: Sequence[str], tokens: str, weights: Mapping[tuple, float],
                 budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS, seed: int = 7) -> DataFrame:
-    """The mixture: rows of ``documents`` with ``epoch``, once for each epoch that takes them.
+    """The mixture: ``doc_id``, categories, token count and ``epoch``, once for each epoch that takes a document.
 
     ``documents`` has a ``doc_id``, the category columns ``levels`` from the root down and the
     token count in the column ``tokens``. ``budget_share`` is the size of the mixture as a
     share of all tokens. A document enters an epoch if the tokens before it, in that epoch's
     order and after the full epochs before, are fewer than the leaf's budget; so a leaf goes
     over its budget by less than one document. Null categories form categories of their own;
-    rows without tokens are never taken; repeated rows count as often as they come.
+    rows without tokens are never taken; repeated rows count as often as they come. Other columns are
+    ignored; an empty table gives an empty result.
 
     Only one row per leaf reaches the driver: the tree of categories must fit there, the
     documents need not. Running totals are made from sums over slices of the hash range, so no task
@@ -96,7 +97,7 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], tokens: str, weight
     """
     leaf = [F.coalesce(F.col(c).cast("string"), F.lit("\0null")).alias(f"_{i}") for i, c in enumerate(levels)]
     names = [f"_{i}" for i in range(len(levels))]
-    rows = documents.where(F.coalesce(F.col(tokens), F.lit(0)) > 0).select("*", *leaf)
+    rows = saved(documents.select("doc_id", *levels, tokens, *leaf).where(F.coalesce(F.col(tokens), F.lit(0)) > 0))
     supply = {tuple(r[n] for n in names): r["_n"]
               for r in rows.groupBy(*names).agg(F.sum(tokens).alias("_n")).collect()}
     budgets = leaf_budgets(supply, weights, budget_share * sum(supply.values()), max_epochs)
@@ -115,7 +116,7 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], tokens: str, weight
     within = Window.partitionBy(*key, "_slice").orderBy("_hash", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = (drawn.join(whole, [*key, "_slice"])
               .withColumn("_before", F.col("_before") + F.coalesce(F.sum(tokens).over(within), F.lit(0))))
-    return placed.where(F.col("_before") < F.col("_budget")).select(*documents.columns, "epoch")
+    return placed.where(F.col("_before") < F.col("_budget")).select("doc_id", *levels, tokens, "epoch")
 
 
 def _measured(documents: DataFrame) -> DataFrame:
@@ -127,3 +128,9 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents of the mixture, each with its category and the epoch that takes it."""
     documents = read_columns(spark, base_dir, "documents", "doc_id", "text", "lang", "source")
     return mix_sources(_measured(documents), LEVELS, "n_tokens", TARGET_WEIGHTS)
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The mixture with all columns of ``documents`` and the ``epoch`` that takes each row."""
+    chosen = mix_sources(_measured(documents), LEVELS, "n_tokens", TARGET_WEIGHTS).select("doc_id", "epoch").distinct()
+    return documents.drop("epoch").join(chosen, "doc_id").select(*documents.drop("epoch").columns, "epoch")
