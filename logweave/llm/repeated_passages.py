@@ -4,24 +4,31 @@ Every byte covered by a string of 100 bytes that also starts earlier in the corp
 
 Sorting all suffixes of a corpus would multiply it, so only some are indexed, chosen by
 content: of the 24-byte strings inside any 100 bytes, the one of the smallest hash is the anchor.
-Equal strings have their anchors at the same place, so they meet wherever they stand. Suffixes
-from anchors, with the text around them, are dealt over shards by their first bytes. In a shard,
-new batches get sorted suffix arrays and are scanned against the sorted levels before them;
-levels of equal size are merged, so there are never more than the logarithm of their number.
+Equal strings have their anchors at the same place, so they meet wherever they stand. A first pass
+finds the anchors that occur more than once; most don't. Suffixes from the others, with the text
+around them, are dealt over shards by their first bytes. In a shard, new batches get sorted suffix
+arrays and are scanned against the sorted levels before them; levels of equal size are merged, so
+there are never more than the logarithm of their number.
+
+Documents are shuffled once, into slices by a hash of their id; all passes read that shuffle.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from logweave.llm.common import map_columns, read_columns
+from logweave.llm.common import read_columns
 from logweave.llm.hashing import mix, powers, prefix_hash, span_hash, text_runs
 
 MATCH_BYTES = 100
@@ -31,8 +38,11 @@ REACH = MATCH_BYTES - HEAD_BYTES + 1
 RECORD_BYTES = REACH - 1 + MATCH_BYTES
 #: Text whose suffixes one shard holds, and the least number of shards.
 SHARD_TEXT_BYTES, LEAST_SHARDS = 8_000_000, 64
+#: Text of one slice of documents.
+SLICE_TEXT_BYTES, LEAST_SLICES = 4_000_000, 64
 BATCH_SUFFIXES = 16_384
-PARTS = "shard int, suffixes int, ids binary, places binary, records binary"
+#: Column with the number of a document's slice.
+SLICE = "_slice"
 
 
 def anchored_runs(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,44 +76,105 @@ def anchored_runs(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts[first], starts[last], anchor[first], prefix
 
 
-def _indexed(ids: Sequence[int], texts: Sequence[bytes], shards: int) -> Iterator[tuple]:
-    """Rows of ``PARTS`` for some texts: their different suffixes by shard, and repeats found on the spot.
+@dataclass
+class SliceRuns:
+    """Runs of 100-byte strings with one anchor in a slice of documents, without those that occur
+    before within the slice; ``repeats`` has the ranges of these."""
 
-    Rows of repeats have a shard below 0 and the removed ranges instead of suffixes.
-    """
+    raw: np.ndarray
+    ids: np.ndarray  # of the document, as all that follow, for each run
+    first: np.ndarray  # start of its first string
+    last: np.ndarray
+    anchor: np.ndarray
+    begin: np.ndarray  # start of its document
+    head: np.ndarray  # hash of the bytes at the anchor
+    repeats: tuple[np.ndarray, np.ndarray]  # documents, and start and end in them
+
+
+def slice_runs(documents: pa.Table) -> Iterator[SliceRuns]:
+    """Runs of the documents, some million bytes at a time."""
+    ids, texts = documents["doc_id"].to_pylist(), documents["text"].to_pylist()
     # one document of each (id, text), in the order of ids: a repeated row isn't an earlier text
-    pairs = sorted(set(zip(ids, texts)))
+    pairs = sorted({(i, (t or "").encode("utf-8", "surrogatepass")) for i, t in zip(ids, texts) if i is not None})
     ids, texts = np.array([i for i, _ in pairs], dtype=np.int64), [t for _, t in pairs]
-    raw = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    ends = np.cumsum([len(t) for t in texts])
-    first, last, anchor, prefix = anchored_runs(raw, ends)
-    if not len(first):
-        return
-    owner = np.searchsorted(ends, first, "right")
-    begin = np.concatenate([[0], ends])[owner]
-    whole = mix(span_hash(prefix, first, last + MATCH_BYTES) + (anchor - first).astype(np.uint64))
-    fresh = np.zeros(len(first), dtype=bool)
-    fresh[np.unique(whole, return_index=True)[1]] = True
-    old = ~fresh
-    if old.any():
-        places = np.stack([first[old] - begin[old], last[old] + MATCH_BYTES - begin[old]], 1)
-        yield (-1 - int(ids[0] % shards), 0, ids[owner[old]].tobytes(), places.astype(np.int64).tobytes(), b"")
-    first, last, anchor, owner, begin = (x[fresh] for x in (first, last, anchor, owner, begin))
-    home = span_hash(prefix, anchor, anchor + HEAD_BYTES)
-    home = (mix(home) % np.uint64(shards)).astype(np.int64)
-    padded = np.concatenate([np.zeros(REACH - 1, np.uint8), raw, np.zeros(MATCH_BYTES, np.uint8)])
-    views = np.lib.stride_tricks.sliding_window_view(padded, RECORD_BYTES)
-    column = np.arange(RECORD_BYTES, dtype=np.int16)
+    for part in text_runs(texts):
+        raw = np.frombuffer(b"".join(texts[part]), dtype=np.uint8)
+        ends = np.cumsum([len(t) for t in texts[part]])
+        first, last, anchor, prefix = anchored_runs(raw, ends)
+        owner = np.searchsorted(ends, first, "right")
+        begin = np.concatenate([[0], ends])[owner]
+        whole = mix(span_hash(prefix, first, last + MATCH_BYTES) + (anchor - first).astype(np.uint64))
+        fresh = np.zeros(len(first), dtype=bool)
+        fresh[np.unique(whole, return_index=True)[1]] = True
+        old = ~fresh
+        repeats = ids[part][owner[old]], np.stack([first[old] - begin[old], last[old] + MATCH_BYTES - begin[old]], 1)
+        first, last, anchor, owner, begin = (x[fresh] for x in (first, last, anchor, owner, begin))
+        yield SliceRuns(raw, ids[part][owner], first, last, anchor, begin,
+                        mix(span_hash(prefix, anchor, anchor + HEAD_BYTES)), repeats)
+
+
+def _by_shard(head: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places of its heads."""
+    home = (head % np.uint64(shards)).astype(np.int64)
     order = np.argsort(home, kind="stable")
-    cuts = np.flatnonzero(np.diff(home[order])) + 1
-    for part in np.split(order, cuts):
-        left = (REACH - 1 - (anchor[part] - first[part])).astype(np.int16)  # column of the first start
-        size = (last[part] - first[part]).astype(np.int16)
-        needed = (column >= left[:, None]) & (column < (left + size + MATCH_BYTES)[:, None])
-        records = views[anchor[part]] * needed  # zeros around what is needed pack well
-        places = np.stack([first[part] - begin[part], left, size], 1).astype(np.int64)
-        yield (int(home[part[0]]), len(part), ids[owner[part]].tobytes(), places.tobytes(),
-               pa.compress(records.tobytes(), "zstd", asbytes=True))
+    for part in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
+        if len(part):
+            yield int(home[part[0]]), part
+
+
+def _table(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
+
+
+HEADS = pa.schema([("shard", pa.int32()), ("slice", pa.int32()), ("once", pa.binary()), ("often", pa.binary())])
+SHARED = pa.schema([("slice", pa.int32()), ("heads", pa.binary())])
+PARTS = pa.schema([("shard", pa.int32()), ("suffixes", pa.int32()), ("ids", pa.binary()), ("places", pa.binary()),
+                   ("records", pa.binary())])
+
+
+def _slice_heads(documents: pa.Table, shards: int) -> pa.Table:
+    """Different heads of a slice by shard, those that it holds once apart from the others."""
+    if not documents.num_rows:
+        return HEADS.empty_table()
+    heads, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(r.head for r in slice_runs(documents))]), return_counts=True)
+    number = documents[SLICE][0].as_py()
+    return _table([(shard, number, heads[part][counts[part] == 1].tobytes(), heads[part][counts[part] > 1].tobytes())
+                   for shard, part in _by_shard(heads, shards)], HEADS)
+
+
+def _shared_heads(parts: pa.Table) -> pa.Table:
+    """For each slice, its heads that occur more than once in the corpus."""
+    once = [np.frombuffer(b, dtype=np.uint64) for b in parts["once"].to_pylist()]
+    often = [np.frombuffer(b, dtype=np.uint64) for b in parts["often"].to_pylist()]
+    heads, counts = np.unique(np.concatenate([*once, *often, *often]), return_counts=True)
+    shared = heads[counts > 1]
+    return _table([(number, np.concatenate([b, a[np.isin(a, shared)]]).tobytes())
+                   for number, a, b in zip(parts["slice"].to_pylist(), once, often)], SHARED)
+
+
+def _slice_suffixes(documents: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
+    """Suffixes of a slice with shared heads, by shard. Repeats found on the spot have a shard below 0
+    and the removed ranges instead of suffixes."""
+    known = np.unique(np.frombuffer(b"".join(shared["heads"].to_pylist()), dtype=np.uint64))
+    rows: list[tuple] = []
+    column = np.arange(RECORD_BYTES, dtype=np.int16)
+    for runs in slice_runs(documents) if documents.num_rows else ():
+        ids, ranges = runs.repeats
+        if len(ids):
+            rows.append((-1 - documents[SLICE][0].as_py() % shards, 0, ids.tobytes(), ranges.tobytes(), b""))
+        wanted = np.flatnonzero(np.isin(runs.head, known))
+        padded = np.concatenate([np.zeros(REACH - 1, np.uint8), runs.raw, np.zeros(MATCH_BYTES, np.uint8)])
+        views = np.lib.stride_tricks.sliding_window_view(padded, RECORD_BYTES)
+        for shard, part in _by_shard(runs.head[wanted], shards):
+            part = wanted[part]
+            first, last, anchor = runs.first[part], runs.last[part], runs.anchor[part]
+            left = (REACH - 1 - (anchor - first)).astype(np.int16)  # column of the first start
+            size = (last - first).astype(np.int16)
+            needed = (column >= left[:, None]) & (column < (left + size + MATCH_BYTES)[:, None])
+            places = np.stack([first - runs.begin[part], left, size], 1).astype(np.int64)
+            rows.append((shard, len(part), runs.ids[part].tobytes(), places.tobytes(),
+                         pa.compress((views[anchor] * needed).tobytes(), "zstd", asbytes=True)))  # zeros pack well
+    return _table(rows, PARTS)
 
 
 class SuffixFamily:
@@ -182,36 +253,35 @@ def _shard_repeats(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids[row[begin]], "start": start[begin], "end": start[last] + MATCH_BYTES})
 
 
-def repeated_ranges(documents: DataFrame) -> DataFrame:
-    """``(doc_id, start, end)``: ranges of UTF-8 bytes, which may overlap, that together are all bytes
-    covered by a string of 100 bytes that starts earlier too, in a document of a smaller id or before in the same one."""
-    size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    shards = max(LEAST_SHARDS, -(-size // SHARD_TEXT_BYTES))
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in PARTS.split(", ")]
-        types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        for batch in batches:
-            ids, texts = (column.to_pylist() for column in batch.columns)
-            texts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-            for run in text_runs(texts):
-                rows = list(_indexed(ids[run], texts[run], shards))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    parts = documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(index, PARTS)
-    return parts.groupBy("shard").applyInPandas(_shard_repeats, "doc_id long, start long, end long")
-
+def rewrite_documents(documents: DataFrame, rewrite: Callable[[pa.Table, list], pa.Table], schema: StructType) -> DataFrame:
+    """Apply ``rewrite`` to slices of ``documents`` with the list of removed runs of each row.
 
-def _with_ranges(documents: DataFrame) -> DataFrame:
-    ranges = repeated_ranges(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_ranges"))
-    return documents.join(ranges, "doc_id", "left")
-
-
-def removed_runs(ranges: Sequence[dict] | None) -> list[tuple[int, int]]:
+    Removed are all UTF-8 bytes covered by a string of 100 bytes that starts earlier too, in a document of
+    a smaller id or before in the same one. Rows without an id are handed on untouched.
+    """
+    total = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shards = max(LEAST_SHARDS, -(-total // SHARD_TEXT_BYTES))
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(max(LEAST_SLICES, -(-total // SLICE_TEXT_BYTES)))).cast("int")
+    sliced = documents.withColumn(SLICE, number)
+    heads = sliced.groupBy(SLICE).applyInArrow(lambda t: _slice_heads(t, shards), from_arrow_schema(HEADS))
+    shared = heads.groupBy("shard").applyInArrow(_shared_heads, from_arrow_schema(SHARED))
+    parts = (sliced.groupBy(SLICE).cogroup(shared.groupBy("slice"))
+             .applyInArrow(lambda t, known: _slice_suffixes(t, known, shards), from_arrow_schema(PARTS)))
+    ranges = parts.groupBy("shard").applyInPandas(_shard_repeats, "doc_id long, start long, end long").withColumn(SLICE, number)
+
+    def cut(table: pa.Table, found: pa.Table) -> pa.Table:
+        by_id: dict[int, list] = {}
+        for i, start, end in zip(*(found[c].to_pylist() for c in ("doc_id", "start", "end"))):
+            by_id.setdefault(i, []).append((start, end))
+        return rewrite(table.drop_columns([SLICE]), [removed_runs(by_id.get(i, ())) for i in table["doc_id"].to_pylist()])
+
+    return sliced.groupBy(SLICE).cogroup(ranges.groupBy(SLICE)).applyInArrow(cut, schema)
+
+
+def removed_runs(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     """Overlapping and touching ranges joined, in order."""
     runs: list[tuple[int, int]] = []
-    for start, end in sorted((r["start"], r["end"]) for r in ranges or ()):
+    for start, end in sorted(ranges):
         if runs and start <= runs[-1][1]:
             runs[-1] = runs[-1][0], max(end, runs[-1][1])
         else:
@@ -234,14 +304,14 @@ def passage_removal(documents: DataFrame) -> DataFrame:
     Null texts count as empty. Rows repeated with their id are one document; each gets a row. Other
     columns are ignored; an empty table gives an empty result.
     """
-    def measure(ids, texts, ranges):
-        raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-        runs = [removed_runs(r) for r in ranges]
-        return (ids, [len(t) for t in raw], [sum(b - a for a, b in r) for r in runs], [len(r) for r in runs],
-                [hashlib.sha256(without_runs(t, r)).hexdigest() for t, r in zip(raw, runs)])
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
-    return map_columns(_with_ranges(documents.select("doc_id", "text")).select("doc_id", "text", "_ranges"), measure,
-                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def measure(table: pa.Table, runs: list) -> pa.Table:
+        raw = [(t or "").encode("utf-8", "surrogatepass") for t in table["text"].to_pylist()]
+        return _table([(i, len(t), sum(b - a for a, b in r), len(r), hashlib.sha256(without_runs(t, r)).hexdigest())
+                       for i, t, r in zip(table["doc_id"].to_pylist(), raw, runs)], to_arrow_schema(schema))
+
+    return rewrite_documents(documents.select("doc_id", "text"), measure, schema)
 
 
 def document_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,14 +323,17 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut out of their texts, and all columns; ``n_chars``, if there is
     one, follows the text. Documents of which nothing is left are dropped. Where a cut goes through a character,
     what remains of the character goes too."""
-    cut = F.pandas_udf(_cut_texts, "string")
-    whole = _with_ranges(documents)
-    whole = whole.withColumn("text", F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(cut("text", "_ranges")))
-    if "n_chars" in documents.columns:
-        whole = whole.withColumn("n_chars", F.when(F.col("_ranges").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return whole.where(F.col("_ranges").isNull() | (F.length("text") > 0)).select(*documents.columns)
-
-
-def _cut_texts(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-    return pd.Series([without_runs(t.encode("utf-8", "surrogatepass"), removed_runs(r)).decode("utf-8", "ignore")
-                      if t and r is not None and len(r) else t for t, r in zip(texts, ranges)], dtype=object)
+    schema = documents.schema
+
+    def cut(table: pa.Table, runs: list) -> pa.Table:
+        kept = [without_runs(t.encode("utf-8", "surrogatepass"), r).decode("utf-8", "ignore") if r else t
+                for t, r in zip(table["text"].to_pylist(), runs)]
+        changed = pa.array([bool(r) for r in runs], pa.bool_())
+        for name, values in (("text", kept), ("n_chars", [len(t or "") for t in kept])):
+            if name in table.column_names:
+                field = table.schema.field(name)
+                values = pc.if_else(changed, pa.array(values, field.type), table[name])
+                table = table.set_column(table.column_names.index(name), field, values)
+        return table.filter(pa.array([bool(t) or not r for t, r in zip(kept, runs)], pa.bool_()))
+
+    return rewrite_documents(documents, cut, schema)
