@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logweave.llm.common import labelled_sample, map_columns, read_columns
+from logweave.llm.common import labelled_sample, map_columns, read_columns, saved
 
 WORD = re.compile(r"\w+")
 #: Most labelled documents that the model is fitted on.
@@ -78,33 +79,35 @@ def fit_severity(features: list[Counter], grades: np.ndarray, penalty: float = 1
     return SeverityModel(dict(zip(names, params[:len(names)].tolist())), np.sort(params[len(names):]))
 
 
-def marker_words(words: list[Counter], toxic: np.ndarray, least: int = 4, ratio: float = 15.0) -> set[str]:
-    """Words that at least ``least`` toxic texts hold, and toxic texts ``ratio`` times as often
-    as others."""
-    seen = [Counter(), Counter()]
-    for found, flag in zip(words, toxic):
-        seen[int(flag)].update(found.keys())
-    n = np.maximum(np.bincount(toxic, minlength=2), 1)
-    return {w for w, k in seen[1].items() if k >= least and k / n[1] >= ratio * (seen[0][w] + 0.5) / n[0]}
+def marker_words(counted: DataFrame, least: int = 4, ratio: float = 15.0) -> set[str]:
+    """Words that at least ``least`` toxic texts hold, and toxic texts ``ratio`` times as often as
+    others. ``counted`` has the ``words`` of each text with their counts, and its ``label`` (0 or 1)."""
+    size = counted.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
+    toxic, others = max(size["toxic"], 1), max(size["all"] - size["toxic"], 1)
+    held = (counted.select(F.explode(F.map_keys("words")).alias("word"), "label").groupBy("word")
+            .agg(F.sum("label").alias("toxic"), F.count("*").alias("all")))
+    strong = held.where((F.col("toxic") >= least) & (
+        F.col("toxic") / toxic >= ratio * (F.col("all") - F.col("toxic") + 0.5) / others))
+    return {row.word for row in strong.select("word").collect()}
 
 
 def fit_from_labels(sample: DataFrame) -> SeverityModel:
     """Fit on ``(text, label)`` rows whose label marks toxic texts (1) and others (0).
 
     Severity grades: 0 for texts not marked; marked ones get 1 to 3 by how many marker words
-    they hold.
+    they hold. Only the marker words and their counts leave the executors.
     """
     def count(texts, labels):
         return [Counter(WORD.findall((t or "").lower())) for t in texts], [int(v > 0) for v in labels]
 
-    words, labels = [], []
-    pool: dict[str, str] = {}  # equal words share one string
-    for row in map_columns(sample, count, "words map<string,int>, label int").toLocalIterator():
-        words.append(Counter({pool.setdefault(w, w): k for w, k in row.words.items()}))
-        labels.append(row.label)
-    toxic = np.array(labels, dtype=np.int64)
-    markers = marker_words(words, toxic)
-    held = [Counter({w: k for w, k in found.items() if w in markers}) for found in words]
+    counted = saved(map_columns(sample, count, "words map<string,int>, label int"))
+    markers = marker_words(counted)
+
+    def mark(words, labels):
+        return [{w: k for w, k in found if w in markers} for found in words], labels
+
+    rows = map_columns(counted, mark, "words map<string,int>, label int").collect()
+    held, toxic = [Counter(r.words) for r in rows], np.array([r.label for r in rows], dtype=np.int64)
     total = np.array([h.total() for h in held], dtype=np.int64)
     return fit_severity(held, toxic * (1 + sum((total >= k).astype(np.int64) for k in SEVERE_FROM)))
 
