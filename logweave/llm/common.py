@@ -43,12 +43,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     """``(text, label)`` of at most ``most`` labelled documents, chosen by a hash of the id.
 
     The bound keeps what a model is fitted on small on a table of any size; the choice is
-    the same on every run. The ids are cut down before any text is read for them.
+    the same on every run. Only the chosen ids, ``most`` at the most, are sent to all tasks; texts stay
+    where they are read.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def saved(frame: DataFrame) -> DataFrame:
