@@ -33,11 +33,10 @@ def top_k(df: DataFrame, order: Sequence, k: int, out: str = "rnk") -> DataFrame
 def sample_n(df: DataFrame, n: int, seed: int, key_cols: Sequence[str]) -> DataFrame:
     """Exactly ``n`` rows (all if fewer), without replacement, repeatable for a seed.
 
-    Each row gets a seeded hash of its columns and its scan position, so repeated input
-    rows are separate draws; the ``n`` smallest hashes win. The scan position is fixed for
-    the same input files, so the same seed draws the same rows. This is a bounded top-k
-    (a per-task heap of ``n`` rows), not a full sort, and needs no shuffle of the data.
+    Equal rows are counted and numbered, and each gets a seeded hash of its columns and its number;
+    the ``n`` smallest hashes win. So the draw depends on the rows alone, not on files or splits.
     """
-    cols = [F.col(c) for c in key_cols]
-    h = F.xxhash64(F.lit(seed), *cols, F.monotonically_increasing_id())
-    return df.withColumn("__h", h).orderBy("__h").limit(n).drop("__h")
+    keys = [F.col(c) for c in key_cols]
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    each = counted.withColumn("__i", F.explode(F.sequence(F.lit(1), F.least("__n", F.lit(n)))))
+    return each.orderBy(F.xxhash64(F.lit(seed), *keys, "__i"), *keys, "__i").limit(n).drop("__n", "__i")

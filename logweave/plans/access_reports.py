@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.columns import is_valid_ipv4, ms_to_date, norm_key, norm_upper
@@ -261,7 +261,7 @@ def access_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.first("event_ms").alias("event_ms"),
         F.first("arrival_ts").alias("arrival_ts"), F.first("user_id").alias("user_id"),
         F.first("ip").alias("ip"), F.first("traffic").alias("traffic"))
-    late = (F.unix_millis("arrival_ts") - F.col("event_ms")) > 60_000
+    late = (F.unix_micros("arrival_ts") - F.col("event_ms") * 1000) > 60_000_000
     bad_traffic = F.col("traffic").isNull() | (F.col("traffic") < 0)
     daily = per_record.groupBy(ms_to_date("event_ms").alias("day")).agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"),
@@ -365,3 +365,26 @@ def peak_minute_daily(spark: SparkSession, base_dir: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("records")))
     top = top_n_per_group(per_min, ["day", "domain"], [F.col("records").desc(), F.col("minute_ms").asc()], 1)
     return top.select("day", "domain", "minute_ms", "records")
+
+
+VISITOR_COHORT_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(to_timestamp(event_ms / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM access_log WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+n AS (SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_after, count(*) AS visitors FROM d JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT *, visitors / max(visitors) OVER (PARTITION BY cohort_day) AS share FROM n
+"""
+
+
+def visitor_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the visitors first seen on a day, how many came back one, two or more days later.
+
+    A visitor is one row with the set of their days, so the log is shuffled once; all visitors of a
+    cohort are there on its first day, which gives the size for the shares."""
+    logs = load_table(spark, base_dir, "access_log").where(F.col("user_id").isNotNull())
+    visitors = (logs.select("user_id", ms_to_date("event_ms").alias("day")).groupBy("user_id")
+                .agg(F.min("day").alias("cohort_day"), F.collect_set("day").alias("days")))
+    back = (visitors.select("cohort_day", F.explode("days").alias("day"))
+            .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_after")).agg(F.count(F.lit(1)).alias("visitors")))
+    size = F.max("visitors").over(Window.partitionBy("cohort_day"))
+    return back.withColumn("share", F.col("visitors") / size)

@@ -172,10 +172,10 @@ def late_flags(records: DataFrame, size_ms: int = 5000, chunk_ms: int = 1000) ->
     """Flag records whose event-time window had closed when they arrived: their window end
     is at most the largest event time among all records that arrived earlier (zero delay).
     The arrival-ordered running maximum is a global chunked scan on arrival time."""
-    r = (records.withColumn("arrival_ms", F.unix_millis("arrival_ts"))
+    r = (records.withColumn("arrival_us", F.unix_micros("arrival_ts"))
          .withColumn("window_end_ms", window_start("event_ms", size_ms) + F.lit(size_ms)))
-    seen = running_aggregate(r, [], ["arrival_ms", "log_id"], "event_ms", "seen", "max",
-                             chunk_ms, inclusive=False)
+    seen = running_aggregate(r, [], ["arrival_us", "log_id"], "event_ms", "seen", "max",
+                             chunk_ms * 1000, inclusive=False)
     return seen.withColumn("late", F.coalesce(F.col("window_end_ms") <= F.col("seen"), F.lit(False)))
 
 
@@ -235,8 +235,9 @@ def province_sliding_views(spark: SparkSession, base_dir: str, size_ms: int = 3_
 
 def expiring_counts(records: DataFrame, ttl_ms: int = 100_000) -> DataFrame:
     """Live per-user counts at the end of the input: a gap of more than ``ttl_ms`` resets a
-    user's count; users idle for more than ``ttl_ms`` at the end are dropped."""
-    s = session_starts(records, ["user_id"], ["event_ms", "log_id"], "event_ms", ttl_ms,
+    user's count; users idle for more than ``ttl_ms`` at the end are dropped. Records without a
+    user aren't counted, but move the clock."""
+    s = session_starts(records.where(F.col("user_id").isNotNull()), ["user_id"], ["event_ms", "log_id"], "event_ms", ttl_ms,
                        "session_start", strict=True)
     per_session = s.groupBy("user_id", "session_start").agg(
         F.count(F.lit(1)).alias("cnt"), F.max("event_ms").alias("last_ms"))
@@ -248,9 +249,7 @@ def expiring_counts(records: DataFrame, ttl_ms: int = 100_000) -> DataFrame:
 
 
 def expiring_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = (access_records(spark, base_dir).where(F.col("user_id").isNotNull())
-         .select("user_id", "log_id", "event_ms"))
-    return expiring_counts(r)
+    return expiring_counts(access_records(spark, base_dir).select("user_id", "log_id", "event_ms"))
 
 
 def daily_access_partition(spark: SparkSession, base_dir: str, run_date: str = "2026-03-03",

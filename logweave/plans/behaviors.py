@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import norm_key, ts_to_ms
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.windows import window_start, with_sliding
+from logweave.operators.cells import apply_cell_mutations
 from logweave.session import new_run_dir
 from logweave.sources.tables import load_table, stream_table
 from logweave.streaming.runner import before_end_marker, data_filter, marked_source, run_bounded
@@ -212,3 +213,49 @@ def behavior_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("bought").cast("bigint").alias("buyers"),
         F.sum(F.col("viewed") * F.col("bought")).cast("bigint").alias("viewed_and_bought"))
     return d.withColumn("view_to_buy", F.when(F.col("viewers") > 0, F.col("viewed_and_bought") / F.col("viewers")))
+
+
+PRODUCTS_VIEWED_TOGETHER_SQL = """
+WITH v AS (SELECT DISTINCT user_id, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, product_id FROM behaviors WHERE lower(trim(behavior)) = 'pv'),
+p AS (SELECT a.product_id, b.product_id AS other_id, count(*) AS together
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.day = b.day AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY together DESC, other_id) AS rnk, other_id, together
+FROM p QUALIFY rnk <= 3
+"""
+
+VISITOR_INTEREST_CELLS_SQL = """
+WITH m AS (SELECT user_id, product_id, lower(trim(behavior)) AS op, event_ts FROM behaviors),
+d AS (SELECT user_id, product_id, max(event_ts) AS gone FROM m WHERE op = 'buy' GROUP BY 1, 2)
+SELECT m.user_id, m.product_id, op AS cell, max(event_ts) AS put_ts
+FROM m LEFT JOIN d ON m.user_id = d.user_id AND m.product_id = d.product_id
+WHERE op IN ('cart', 'fav') AND (gone IS NULL OR event_ts > gone) GROUP BY 1, 2, 3
+"""
+
+
+def products_viewed_together(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """For each product, the ``n`` others most often viewed by the same visitor on the same day. Products
+    meet within one visitor's day only, and their counts are summed before the shuffle."""
+    kind = F.lower(F.trim("behavior"))
+    views = (load_table(spark, base_dir, "behaviors").where(kind == "pv")
+             .select("user_id", F.to_date("event_ts").alias("day"), "product_id").distinct())
+    pairs = (views.join(views.withColumnRenamed("product_id", "other_id"), ["user_id", "day"])
+             .where(F.col("product_id") != F.col("other_id")))
+    counts = pairs.groupBy("product_id", "other_id").agg(F.count(F.lit(1)).alias("together"))
+    return top_n_per_group(counts, ["product_id"], [F.desc("together"), "other_id"], n).select("product_id", "rnk", "other_id", "together")
+
+
+def visitor_interest_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carted and favourited products per visitor, as cells of a store that a purchase empties.
+
+    Every action is a mutation: a put of a cell, or a delete of the row (visitor, product). The standing
+    cells are written as a table with one row per cell, which a second run over the same actions
+    replaces by the same rows, and read back from there."""
+    kind = F.lower(F.trim("behavior"))
+    actions = load_table(spark, base_dir, "behaviors").where(kind.isin("cart", "fav", "buy"))
+    row = F.struct("user_id", "product_id")
+    mutations = actions.select(row.alias("row_key"), F.lit("interest").alias("family"), kind.alias("qualifier"), F.lit("1").alias("value"),
+                               F.col("event_ts").alias("version"), F.when(kind == "buy", "delete").otherwise("put").alias("op"))
+    cells = apply_cell_mutations(mutations.limit(0), mutations)
+    out = os.path.join(new_run_dir(spark, "interest_cells"), "cells")
+    cells.select("row_key.*", F.col("qualifier").alias("cell"), F.col("version").alias("put_ts")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -68,10 +68,14 @@ def partition_date(part_name: str = "part_name") -> Column:
     return F.when(v.rlike(r"^[0-9]{8}$"), F.to_date(v, "yyyyMMdd")).otherwise(F.to_date(v, "yyyy-M-d"))
 
 
-def partition_sort_key(part_name: str = "part_name", depth: int = 3) -> Column:
-    """Typed, level-by-level order of a partition: its date, then integer sub-levels."""
-    parts = [partition_date(part_name)] + [level_value(i, part_name).cast("bigint") for i in range(2, depth + 1)]
-    return F.struct(*parts)
+def partition_sort_key(part_name: str = "part_name") -> Column:
+    """Typed, level-by-level order of a partition: its date, then all further levels, by number
+    where they are numbers and else by text."""
+    levels = partition_levels(part_name)
+    value = lambda level: F.substring_index(level, "=", -1)
+    rest = F.transform(F.slice(levels, F.lit(2), F.size(levels)),
+                       lambda x: F.struct(value(x).try_cast("bigint").alias("number"), value(x).alias("text")))
+    return F.struct(partition_date(part_name).alias("date"), rest.alias("rest"))
 
 
 def retention_actions(parts: DataFrame, keep: int = 3) -> DataFrame:
@@ -140,23 +144,3 @@ def zip_rows_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
     l = load_table(spark, base_dir, "ip_ranges").select("range_id")
     r = load_table(spark, base_dir, "table_partitions").select("part_id")
     return zip_rows(l, ["range_id"], r, ["part_id"]).select("idx", "range_id", "part_id")
-
-
-def data_dictionary(spark: SparkSession, database: str) -> DataFrame:
-    """Columns of every table of a catalog database with their comments, types, position,
-    partition-key flag and the table's storage (provider, location).
-
-    Catalog metadata is read through Spark's catalog API on the driver; it is one row per
-    column, never table data."""
-    rows = []
-    for t in spark.catalog.listTables(database):
-        if t.tableType == "VIEW" or t.isTemporary:
-            continue
-        detail = {r["col_name"]: r["data_type"] for r in
-                  spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{t.name}`").collect()}
-        for pos, c in enumerate(spark.catalog.listColumns(f"{database}.{t.name}"), start=1):
-            rows.append((database, t.name, pos, c.name, c.dataType, c.description, bool(c.isPartition),
-                         detail.get("Provider"), detail.get("Location")))
-    schema = ("db_name STRING, tbl_name STRING, col_position INT, col_name STRING, data_type STRING, "
-              "comment STRING, is_partition BOOLEAN, provider STRING, location STRING")
-    return spark.createDataFrame(rows, schema)

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.sources.tables import load_table
+
 # The event-log fields the summary needs (Spark's JSON listener format).
 TASK_END_SCHEMA = """
 `Event` STRING, `Stage ID` INT, `Stage Attempt ID` INT,
@@ -19,14 +21,19 @@ TASK_END_SCHEMA = """
 """
 
 
-def task_metrics_summary(spark: SparkSession, event_log_dir: str, file_glob: str = "events_*") -> DataFrame:
-    """Per (application file, stage, attempt): tasks, failed tasks, wall span, run and CPU
-    time, GC time, spill, peak memory, input and shuffle volumes. Reads uncompressed
-    event logs, single-file or rolling (one folder per application)."""
-    ev = (spark.read.schema(TASK_END_SCHEMA).option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", file_glob).json(event_log_dir)
-          .where(F.col("Event") == "SparkListenerTaskEnd")
-          .withColumn("app", F.col("_metadata.file_name")))
+def read_event_logs(spark: SparkSession, event_log_dir: str, file_glob: str = "*") -> DataFrame:
+    """``(app, line)`` of uncompressed event logs, single-file or rolling (one folder per application)."""
+    return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob).text(event_log_dir)
+            .select(F.col("_metadata.file_name").alias("app"), F.col("value").alias("line")))
+
+
+def summarize_tasks(lines: DataFrame) -> DataFrame:
+    """Per (application, stage, attempt): tasks, failed tasks, wall span, run and CPU time, GC time, spill,
+    peak memory, input and shuffle volumes. ``lines`` has the ``app`` and one JSON event per ``line``;
+    lines cut off or of other events are left out, missing figures count as unknown."""
+    ev = (lines.where(F.col("line").contains("SparkListenerTaskEnd"))
+          .select("app", F.from_json("line", TASK_END_SCHEMA).alias("e")).select("app", "e.*")
+          .where((F.col("Event") == "SparkListenerTaskEnd") & F.col("`Stage ID`").isNotNull()))
     m, i = F.col("`Task Metrics`"), F.col("`Task Info`")
     return (ev.groupBy("app", F.col("`Stage ID`").alias("stage_id"), F.col("`Stage Attempt ID`").alias("attempt"))
             .agg(F.count(F.lit(1)).alias("tasks"),
@@ -42,3 +49,9 @@ def task_metrics_summary(spark: SparkSession, event_log_dir: str, file_glob: str
                  F.sum(m["Input Metrics"]["Records Read"]).alias("input_records"),
                  F.sum(m["Shuffle Read Metrics"]["Remote Bytes Read"] + m["Shuffle Read Metrics"]["Local Bytes Read"]).alias("shuffle_read_bytes"),
                  F.sum(m["Shuffle Write Metrics"]["Shuffle Bytes Written"]).alias("shuffle_write_bytes")))
+
+
+def task_metrics_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Figures per stage of all stored job runs."""
+    logs = load_table(spark, base_dir, "file_lines").where(F.col("folder") == "event_logs")
+    return summarize_tasks(logs.select(F.col("file_name").alias("app"), "line"))

@@ -154,9 +154,9 @@ def late_split_writer(out_dir: str, size_ms: int = 5000, chunk_ms: int = 1000):
                    .where(F.col("batch_id") < batch_id).agg(F.max("hwm")))
             prior = hwm.scalar()
         r = (batch.select("log_id", "event_ms", "arrival_ts", "traffic", norm_key("domain").alias("domain"))
-             .withColumn("arrival_ms", F.unix_millis("arrival_ts"))
+             .withColumn("arrival_us", F.unix_micros("arrival_ts"))
              .withColumn("window_end_ms", window_start("event_ms", size_ms) + F.lit(size_ms)))
-        seen = running_aggregate(r, [], ["arrival_ms", "log_id"], "event_ms", "seen", "max", chunk_ms,
+        seen = running_aggregate(r, [], ["arrival_us", "log_id"], "event_ms", "seen", "max", chunk_ms * 1000,
                                  inclusive=False)
         flagged = (seen.withColumn("seen", F.greatest("seen", prior))
                    .withColumn("late", F.coalesce(F.col("window_end_ms") <= F.col("seen"), F.lit(False)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import is_decimal_text, strip_trailing, tokens
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.scan import with_index
+from logweave.operators.scan import running_aggregate
 from logweave.sources.tables import load_table
 
 # SQL forms shared by the statements below.
@@ -285,3 +286,29 @@ def starting_offsets_json(resume: DataFrame, group_id: str) -> str:
     for r in rows:
         out.setdefault(r["topic"], {})[str(r["partition_id"])] = int(r["resume_offset"])
     return json.dumps(out, sort_keys=True)
+
+
+CONSUMER_LAG_AT_COMMIT_SQL = """
+SELECT c.commit_id, c.topic, c.group_id, c.partition_id, c.commit_ts, max(r."offset") + 1 AS end_offset,
+       max(r."offset") + 1 - c."offset" AS lag
+FROM offset_commits c LEFT JOIN topic_records r
+  ON r.topic = c.topic AND r.partition_id = c.partition_id AND r.record_ts <= c.commit_ts
+GROUP BY c.commit_id, c.topic, c.group_id, c.partition_id, c.commit_ts, c."offset"
+"""
+
+
+def consumer_lag_at_commit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each consumer group was behind its topic partition at every offset commit.
+
+    Records and commits are put in one time order per topic partition, where a running maximum of the
+    record offsets gives the end of the partition at each commit; chunks of an hour are scanned in parallel."""
+    keys = ["topic", "partition_id"]
+    records = (load_table(spark, base_dir, "topic_records").groupBy(*keys, "record_ts")
+               .agg(F.max("offset").alias("end")).select(*keys, F.unix_micros("record_ts").alias("us"), F.lit(-1).cast("bigint").alias("seq"), "end"))
+    commits = load_table(spark, base_dir, "offset_commits")
+    marks = commits.select(*keys, F.unix_micros("commit_ts").alias("us"), F.col("commit_id").alias("seq"),
+                           F.lit(None).cast("bigint").alias("end"), F.lit(True).alias("is_commit"), "commit_id", "group_id", "commit_ts", "offset")
+    seen = running_aggregate(records.unionByName(marks, allowMissingColumns=True), keys, ["us", "is_commit", "seq"], "end", "last", "max",
+                             chunk_size=3_600_000_000)
+    return seen.where("is_commit").select("commit_id", "topic", "group_id", "partition_id", "commit_ts",
+                                          (F.col("last") + 1).alias("end_offset"), (F.col("last") + 1 - F.col("offset")).alias("lag"))

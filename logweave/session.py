@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from logweave.streaming.fs import make_folder
+
 # Settings every job relies on: UTC time semantics, AQE for runtime re-planning
 # (partition coalescing and skew-join splitting) and Arrow for pandas exchange.
 DEFAULT_CONF = {
@@ -83,6 +85,5 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    make_folder(spark, path)
     return path

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) where the path says: local disk, HDFS or object store."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Publish a finished folder under its final name (atomic on HDFS and local disks)."""
     fs, s = _fs(spark, src)

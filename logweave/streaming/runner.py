@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave.streaming.fs import make_folder
+
 # Event time of the end-of-input marker: 2100-01-01T00:00:00Z.
 END_MARKER_MS = 4_102_444_800_000
 
@@ -42,7 +44,7 @@ def data_filter(cond, ts_col: str):
 def marked_source(spark: SparkSession, data: DataFrame, run_dir: str) -> DataFrame:
     """The data stream united with an (initially empty) end-marker stream of the same schema."""
     marker_dir = os.path.join(run_dir, "end_marker")
-    os.makedirs(marker_dir, exist_ok=True)
+    make_folder(spark, marker_dir)
     marker = spark.readStream.schema(data.schema).parquet(marker_dir)
     return data.unionByName(marker)
 
@@ -66,30 +68,12 @@ def write_end_marker(spark: SparkSession, schema, run_dir: str, time_col: str, u
     row.coalesce(1).write.mode("append").parquet(os.path.join(run_dir, "end_marker"))
 
 
-def _start_with_state_partitions(start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start a query with the session's default parallelism as its shuffle (and state)
-    partition count. A streaming query fixes that count at its first start, and the
-    session default (often 200) is far off for most clusters and inputs; the session's
-    own setting is restored right after the start."""
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        return start()
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
-    try:
-        return start()
-    finally:
-        spark.conf.set(key, old)
-
-
-def run_available(start: Callable[[], StreamingQuery], timeout_s: int = 1800) -> StreamingQuery:
-    """Start a query built with an ``availableNow`` trigger and wait until it stops."""
-    q = _start_with_state_partitions(start)
-    finished = q.awaitTermination(timeout_s)
-    if not finished:
-        q.stop()
-        raise TimeoutError("streaming query did not finish its available input")
+def run_available(start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query built with an ``availableNow`` trigger and wait until it has read all its input,
+    however long that takes. State is partitioned by the session's ``spark.sql.shuffle.partitions``; a
+    stream keeps the number of its first start."""
+    q = start()
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return q

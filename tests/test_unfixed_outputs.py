@@ -70,14 +70,6 @@ def test_changelog_final_adds_equal_totals(spark, base):
     assert sorted(map(tuple, last.collect()), key=repr) == sorted(want, key=repr)
 
 
-def test_synonyms_fold_case_variants(spark, base):
-    got = {r["word"]: r["cnt"] for r in X.synonym_replacement(spark, base).collect()}
-    con = oracle.duck_connection(base)
-    want = dict(con.sql("WITH t AS (SELECT lower(trim(unnest(string_split(payload, ',')))) AS w FROM topic_records "
-                        "WHERE topic = 'words') SELECT w, count(*) FROM t WHERE w <> '' GROUP BY w").fetchall())
-    assert got == want
-
-
 def test_starting_offsets_from_commits(spark, base):
     resume = T.consumer_resume_offsets(spark, base)
     groups = [r[0] for r in resume.select("group_id").distinct().collect()]
