@@ -26,6 +26,8 @@ TARGET_WEIGHTS = {("article",): 5.0, ("note",): 2.0, ("report",): 3.0,
 LEVELS = ("form", "lang", "source")
 #: Documents of a leaf are ordered by hash; equal slices of the hash range are summed first.
 SLICES = 4096
+#: Most budgets (one a leaf and epoch) that are sent to all tasks; more are joined by a shuffle.
+MOST_SENT = 50_000
 
 
 def token_count(text: Column) -> Column:
@@ -105,10 +107,13 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], tokens: str, weight
             for path in supply for epoch in range(max_epochs) if budgets[path] > epoch * supply[path]]
     schema = ", ".join(f"{n} string" for n in names) + ", epoch int, _budget double"
     wanted = documents.sparkSession.createDataFrame(plan, schema)
+    if len(plan) <= MOST_SENT:
+        wanted = F.broadcast(wanted)
     # a row's place in an epoch: the slice of its hash, then the hash itself
     drawn = (rows.join(wanted, names).withColumn("_hash", F.xxhash64("doc_id", "epoch", F.lit(seed)))
              .withColumn("_slice", F.pmod(F.shiftright("_hash", 40), F.lit(SLICES))))
     key = [*names, "epoch"]
+    drawn = drawn.repartition(*key, "_slice")  # else all of a leaf could stay where the join put it
     sums = drawn.groupBy(*key, "_slice").agg(F.sum(tokens).alias("_sum"), F.first("_budget").alias("_limit"))
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
