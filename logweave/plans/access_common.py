@@ -16,3 +16,10 @@ def access_records(spark: SparkSession, base_dir: str) -> DataFrame:
     aggregation: copies collapse before the shuffle, even when one record is repeated
     very many times, and columns a job does not use are pruned from the scan."""
     return load_table(spark, base_dir, "access_log").dropDuplicates(["log_id"])
+
+
+def first_deliveries(stream: DataFrame, wait: str = "2 hours") -> DataFrame:
+    """The access stream without redelivered copies. Arrival times rise along the stream and a copy
+    repeats its record's, so whatever lies further back than ``wait`` is a copy: its state can
+    go, and a record counts however late its event time is."""
+    return stream.withWatermark("arrival_ts", wait).dropDuplicates(["log_id", "arrival_ts"])

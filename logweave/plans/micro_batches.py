@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from logweave.functions.columns import norm_key, tokens
 from logweave.session import new_run_dir
-from logweave.sources.tables import stream_table
-from logweave.streaming.runner import run_available
-from logweave.streaming.sinks import idempotent_append, read_batches
+from logweave.sources.tables import load_table
+from logweave.streaming.runner import run_daily
+from logweave.streaming.sinks import batch_folder, idempotent_append, read_batches
 
 # The per-batch statement of ``sql_per_batch``: traffic per normalised domain.
 DOMAIN_BATCH_SQL = """
@@ -34,11 +34,12 @@ def batch_word_counts(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 def batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts within each micro-batch of the words topic, not carried across batches."""
+    """Word counts within each micro-batch of the words topic, one per day of appended records, not
+    carried across batches."""
     run = new_run_dir(spark, "batch_counts")
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    stream = stream_table(spark, base_dir, "topic_records").where(F.col("topic") == "words")
-    run_available(lambda: _start(stream, idempotent_append(out, batch_word_counts), ck))
+    words = load_table(spark, base_dir, "topic_records").where(F.col("topic") == "words").select("record_ts", "payload")
+    run_daily(words, "record_ts", run, lambda s: _start(s, idempotent_append(out, batch_word_counts), ck))
     return read_batches(spark, out, "batch_id BIGINT, word STRING, cnt BIGINT")
 
 
@@ -53,26 +54,46 @@ def sql_on_batch(sql_template: str, view: str = "micro_batch"):
 
 
 def sql_per_batch(spark: SparkSession, base_dir: str, sql_template: str = DOMAIN_BATCH_SQL) -> DataFrame:
-    """Run a SQL aggregate on each micro-batch of the access stream; publish each result."""
+    """Run a SQL aggregate on each micro-batch of the access stream, one per day of arrival; publish
+    each result."""
     run = new_run_dir(spark, "sql_per_batch")
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    stream = stream_table(spark, base_dir, "access_log")
-    run_available(lambda: _start(stream, idempotent_append(out, sql_on_batch(sql_template)), ck))
+    access = load_table(spark, base_dir, "access_log")
+    run_daily(access, "arrival_ts", run, lambda s: _start(s, idempotent_append(out, sql_on_batch(sql_template)), ck))
     return read_batches(spark, out, "batch_id BIGINT, domain STRING, records BIGINT, traffic BIGINT")
 
 
+def changelog_writer(out_dir: str, key: str, value: str):
+    """``foreachBatch`` function that publishes how each micro-batch changes the sum of ``value`` per
+    ``key``: a 'retract' row of the old sum, if there was one, and an 'add' row of the new one. The batch
+    is summed first, so a hot key costs one row per task, and added to the sums stored by the
+    batch before. Keys whose sum stays the same give no rows."""
+    sums_schema = f"`{key}` STRING, old BIGINT, new BIGINT"
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sums = os.path.join(out_dir, "sums")
+        both = batch.groupBy(key).agg(F.lit(None).cast("bigint").alias("old"), F.sum(value).alias("more"))
+        if batch_id > 0:
+            before = spark.read.schema(sums_schema).parquet(batch_folder(sums, batch_id - 1))
+            both = both.unionByName(before.select(key, F.col("new").alias("old"), F.lit(None).cast("bigint").alias("more")))
+        (both.groupBy(key).agg(F.max("old").alias("old"), F.sum("more").alias("more"))
+         .select(key, "old", (F.coalesce("old", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("new"))
+         .write.mode("overwrite").parquet(batch_folder(sums, batch_id)))
+        changed = (spark.read.schema(sums_schema).parquet(batch_folder(sums, batch_id))
+                   .where(~F.col("old").eqNullSafe(F.col("new"))))
+        rows = F.explode(F.array(F.struct(F.lit("retract").alias("op"), F.col("old").alias("value")),
+                                 F.struct(F.lit("add").alias("op"), F.col("new").alias("value"))))
+        (changed.select(key, rows.alias("c")).where(F.col("c.value").isNotNull())
+         .select("c.op", key, "c.value", F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, "changes"), batch_id)))
+    return _write
+
+
 def aggregate_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Traffic sums per normalised domain as add and retract rows, micro-batch by
-    micro-batch. The last published total per domain lives in keyed state, so each batch
-    touches only the domains it changes."""
-    from logweave.streaming.state import changelog_stream
+    """Traffic sums per normalised domain as add and retract rows, one step per day of arrival."""
     run = new_run_dir(spark, "changelog")
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    stream = (stream_table(spark, base_dir, "access_log", max_files_per_trigger=1)
-              .select(norm_key("domain").alias("domain"), "traffic"))
-    changes = changelog_stream(stream, "domain", "traffic")
-
-    def tag(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    run_available(lambda: _start(changes, idempotent_append(out, tag), ck))
-    return read_batches(spark, out, "op STRING, domain STRING, value BIGINT, batch_id BIGINT")
+    access = load_table(spark, base_dir, "access_log").select("arrival_ts", norm_key("domain").alias("domain"), "traffic")
+    run_daily(access, "arrival_ts", run, lambda s: _start(s, changelog_writer(out, "domain", "traffic"), ck))
+    return read_batches(spark, os.path.join(out, "changes"), "op STRING, domain STRING, value BIGINT, batch_id BIGINT")

@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import norm_key, norm_upper
 from logweave.operators.scan import running_aggregate
 from logweave.operators.windows import window_start, with_sliding, with_tumbling
+from logweave.plans.access_common import first_deliveries
 from logweave.session import new_run_dir
 from logweave.sources.tables import stream_table
 from logweave.streaming.runner import run_available
 from logweave.streaming.sinks import read_batches
-from logweave.streaming.windows import ms_ts, run_windowed, s_ts, start_incremental
+from logweave.streaming.windows import run_windowed, s_ts, start_incremental
 
 
 def _incremental(spark: SparkSession, base_dir: str, table: str, label: str, partial, partial_schema: str,
-                 dedup_delay: str | None = None):
+                 dedup: bool = False):
     run = new_run_dir(spark, label)
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
     stream = stream_table(spark, base_dir, table)
-    if dedup_delay:
-        stream = (stream.withColumn("__ts", F.timestamp_millis("event_ms")).withWatermark("__ts", dedup_delay)
-                  .dropDuplicates(["log_id", "__ts"]).drop("__ts"))
+    if dedup:
+        stream = first_deliveries(stream)
     run_available(lambda: start_incremental(stream, partial, out, ck))
     return read_batches(spark, out, partial_schema)
 
@@ -53,13 +53,13 @@ DOMAIN_WINDOW_SCHEMA = "domain STRING, window_start_ms BIGINT, window_end_ms BIG
 def tumbling_traffic_sum(spark: SparkSession, base_dir: str, size_ms: int = 5000) -> DataFrame:
     """Traffic per domain and 5-second window over the access stream (late records too)."""
     parts = _incremental(spark, base_dir, "access_log", "tumbling", _domain_window_partials(size_ms),
-                         DOMAIN_WINDOW_SCHEMA, dedup_delay="2 hours")
+                         DOMAIN_WINDOW_SCHEMA, dedup=True)
     return _merge_domain_windows(parts)
 
 
 def sliding_traffic_sum(spark: SparkSession, base_dir: str, size_ms: int = 6000, slide_ms: int = 2000) -> DataFrame:
     parts = _incremental(spark, base_dir, "access_log", "sliding", _domain_window_partials(size_ms, slide_ms),
-                         DOMAIN_WINDOW_SCHEMA, dedup_delay="2 hours")
+                         DOMAIN_WINDOW_SCHEMA, dedup=True)
     return _merge_domain_windows(parts)
 
 
@@ -71,23 +71,22 @@ def province_sliding_views(spark: SparkSession, base_dir: str, size_ms: int = 3_
         return (with_sliding(r, "event_ms", size_ms, slide_ms).groupBy("window_end_ms", "province")
                 .agg(F.count(F.lit(1)).alias("cnt")))
     parts = _incremental(spark, base_dir, "access_log", "province_views", partial,
-                         "window_end_ms BIGINT, province STRING, cnt BIGINT", dedup_delay="2 hours")
+                         "window_end_ms BIGINT, province STRING, cnt BIGINT", dedup=True)
     return parts.groupBy("window_end_ms", "province").agg(F.sum("cnt").alias("cnt"))
 
 
+def hourly_visitors(batch: DataFrame, size_ms: int = 3_600_000) -> DataFrame:
+    """Each visitor once per window; a null visitor keeps windows of anonymous visits."""
+    return batch.select((window_start("event_ms", size_ms) + F.lit(size_ms)).alias("window_end_ms"), "user_id").distinct()
+
+
 def unique_visitors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact distinct visitors per hour window. State holds one row per (open window,
-    visitor) and is released when the window closes; the closed window's visitors then
-    arrive in one micro-batch, where they are counted."""
-    def finish(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.groupBy("window_end_ms").agg(F.count("user_id").alias("uv"))
-    return run_windowed(
-        spark, base_dir, "access_log", "unique_visitors", "window_end_ms BIGINT, uv BIGINT",
-        ts_col="event_ts", marker_col="event_ms", with_ts=ms_ts("event_ms"), delay="2 hours",
-        group_cols=[F.window("event_ts", "1 hour").alias("w"), "user_id"],
-        aggs=[F.count(F.lit(1)).alias("_n")],
-        select_cols=[F.unix_millis("w.end").alias("window_end_ms"), "user_id"],
-        finish=finish)
+    """Exact distinct visitors per hour window. Each micro-batch writes its distinct (window, visitor)
+    pairs, which are merged and counted when read: late visitors count, and the stream keeps no
+    visitor in state."""
+    pairs = _incremental(spark, base_dir, "access_log", "unique_visitors", hourly_visitors,
+                         "window_end_ms BIGINT, user_id STRING").distinct()
+    return pairs.groupBy("window_end_ms").agg(F.count("user_id").alias("uv"))
 
 
 # ---------------------------------------------------------------- sensor windows
@@ -176,10 +175,8 @@ def late_split_writer(out_dir: str, size_ms: int = 5000, chunk_ms: int = 1000):
     return _write
 
 
-def start_late_split(stream: DataFrame, out_dir: str, checkpoint: str, dedup_delay: str = "2 hours",
-                     available_now: bool = True):
-    unique = (stream.withWatermark("arrival_ts", dedup_delay).dropDuplicates(["log_id", "arrival_ts"]))
-    w = (unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(late_split_writer(out_dir)))
+def start_late_split(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    w = (first_deliveries(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(late_split_writer(out_dir)))
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
 
 

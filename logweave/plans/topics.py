@@ -228,13 +228,6 @@ def sales_cell_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_cells(valid_sales(spark, base_dir))
 
 
-def sales_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One JSON document per sale id from the latest record, for a search index."""
-    latest = latest_sales(valid_sales(spark, base_dir))
-    return latest.select(F.col("id").alias("doc_id"),
-                         F.to_json(F.struct("id", "name", "money")).alias("doc"))
-
-
 # ---------------------------------------------------------------- words
 
 def word_counts(records: DataFrame, lower: bool = False) -> DataFrame:

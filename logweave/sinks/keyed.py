@@ -1,32 +1,41 @@
 """Keyed tables on plain files, written from micro-batches: upserts (last value wins),
 counter increments and a hash-store mirror.
 
-Each micro-batch writes one folder named by its batch id, with overwrite. A batch that is
-replayed after a failure carries the same id and replaces its own folder, so nothing is
-applied twice. Readers merge the folders: for an upsert table, the newest batch's value per
-key wins (``max_by`` over the batch id, a partially aggregated hash aggregate); for
-counters, the per-batch increments are summed. Compaction into a single version is a
-plain batch job over the same folders.
+Each start of a query writes into a numbered run folder, and each micro-batch into a folder of its
+own below it. Readers take, per key, the value of the newest run and batch (``max_by``, a
+partially aggregated hash aggregate). A batch that is replayed after a failure writes the same
+values again, and a query that starts over with a new checkpoint replaces the values of earlier
+runs without touching their files. Compaction into a single version is a plain batch job over
+the same folders.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.streaming.fs import last_number
 from logweave.streaming.sinks import batch_folder
 
+RUN_COL = "__run"
 BATCH_COL = "__batch"
 
 
 def upsert_writer(out_dir: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
     """``foreachBatch`` function that upserts each batch's rows into the keyed table."""
+    run = None
+
     def _write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal run
+        if run is None:
+            last = last_number(batch.sparkSession, out_dir, "run=")
+            run = 0 if last is None else last + 1
         rows = transform(batch, batch_id) if transform else batch
-        (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(batch_folder(out_dir, batch_id)))
+        (rows.withColumn(RUN_COL, F.lit(run).cast("bigint")).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, f"run={run:06d}"), batch_id)))
     return _write
 
 
@@ -37,10 +46,10 @@ def read_upserted(spark: SparkSession, out_dir: str, keys: Sequence[str], schema
     whichever batch wrote it (for sources that may redeliver older records later)."""
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     if schema:
-        reader = reader.schema(f"{schema}, {BATCH_COL} BIGINT")
+        reader = reader.schema(f"{schema}, {RUN_COL} BIGINT, {BATCH_COL} BIGINT")
     raw = reader.parquet(out_dir)
-    values = [c for c in raw.columns if c not in keys and c != BATCH_COL]
-    rank = (F.struct(F.col(BATCH_COL), *[F.col(c) for c in order]) if by_batch
+    values = [c for c in raw.columns if c not in keys and c not in (RUN_COL, BATCH_COL)]
+    rank = (F.struct(RUN_COL, BATCH_COL, *[F.col(c) for c in order]) if by_batch
             else F.struct(*[F.col(c) for c in order]))
     cur = raw.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(v) for v in values]), rank).alias("__v"))
     return cur.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])

@@ -12,17 +12,23 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) where the path says: local disk, HDFS or object store."""
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
 
 
+def entries(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of a folder's entries that start with it, sorted."""
+    fs, p = _fs(spark, f"{folder}/{prefix}*")
+    return sorted(f.getPath().getName()[len(prefix):] for f in fs.globStatus(p) or [])
+
+
+def last_number(spark: SparkSession, folder: str, prefix: str) -> int | None:
+    """The largest number that follows ``prefix`` in an entry's name; None when there is none."""
+    return max((int(n) for n in entries(spark, folder, prefix) if n.isdigit()), default=None)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Publish a finished folder under its final name (atomic on HDFS and local disks)."""
     fs, s = _fs(spark, src)

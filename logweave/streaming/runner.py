@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweave.streaming.fs import make_folder
+from logweave.streaming.fs import entries, make_folder, rename
 
 # Event time of the end-of-input marker: 2100-01-01T00:00:00Z.
 END_MARKER_MS = 4_102_444_800_000
@@ -79,6 +79,20 @@ def run_available(start: Callable[[], StreamingQuery]) -> StreamingQuery:
     return q
 
 
+def run_daily(table: DataFrame, time_col: str, run_dir: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Replay a stored table as its source delivered it: one UTC day of ``time_col`` lands at a time and
+    the job, restarted from its checkpoint, reads it as one micro-batch. The table is written
+    once, split by day."""
+    spark = table.sparkSession
+    staged, landed = os.path.join(run_dir, "staged"), os.path.join(run_dir, "landed")
+    table.withColumn("__day", F.date_format(time_col, "yyyy-MM-dd")).write.partitionBy("__day").parquet(staged)
+    make_folder(spark, landed)
+    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(landed)
+    for day in entries(spark, staged, "__day="):
+        rename(spark, os.path.join(staged, f"__day={day}"), os.path.join(landed, day))
+        run_available(lambda: start(stream))
+
+
 def run_bounded(spark: SparkSession, start: Callable[[], StreamingQuery], schema, run_dir: str,
                 time_col: str, drain: bool = True, unit: str = "ms", marker_first: bool = False) -> None:
     """Run a job over all available input, then (``drain``) close its remaining windows.

@@ -91,32 +91,3 @@ def count_windows_stream(stream: DataFrame, n: int = 5) -> DataFrame:
     return (stream.groupBy("sensor_id")
             .applyInPandasWithState(count_window_summer(n, order), COUNT_WINDOW_OUTPUT, COUNT_WINDOW_STATE,
                                     "append", GroupStateTimeout.NoTimeout))
-
-
-CHANGELOG_STATE = "total LONG"
-
-
-def changelog_emitter(key_col: str, value_col: str):
-    """State function for a changelog of grouped sums: the state holds the key's last
-    published total; each micro-batch adds its increment and emits a 'retract' row of the
-    old total (when there was one) and an 'add' row of the new total."""
-    def _fn(key, pdfs, state: GroupState):
-        inc = sum(int(p[value_col].fillna(0).sum()) for p in pdfs)
-        rows = []
-        if state.exists:
-            (old,) = state.get
-            rows.append(("retract", key[0], old))
-            new = old + inc
-        else:
-            new = inc
-        rows.append(("add", key[0], new))
-        state.update((new,))
-        yield pd.DataFrame(rows, columns=["op", key_col, "value"])
-    return _fn
-
-
-def changelog_stream(stream: DataFrame, key_col: str, value_col: str) -> DataFrame:
-    out = f"op STRING, {key_col} STRING, value LONG"
-    return (stream.groupBy(key_col)
-            .applyInPandasWithState(changelog_emitter(key_col, value_col), out, CHANGELOG_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))

@@ -57,11 +57,6 @@ def run_windowed(spark: SparkSession, base_dir: str, table: str, label: str, out
     return read_batches(spark, out, out_schema)
 
 
-def ms_ts(col: str, out: str = "event_ts") -> Callable[[DataFrame], DataFrame]:
-    """Event time from an epoch-millisecond column."""
-    return lambda df: df.withColumn(out, F.timestamp_millis(col))
-
-
 def s_ts(col: str, out: str = "event_ts") -> Callable[[DataFrame], DataFrame]:
     """Event time from an epoch-second column."""
     return lambda df: df.withColumn(out, F.timestamp_seconds(col))

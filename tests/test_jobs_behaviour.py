@@ -14,6 +14,7 @@ from logweave.plans import catalog as C
 from logweave.plans import streams as S
 from logweave.plans import topics as T
 from logweave.schemas import TOPIC_RECORDS
+from logweave.sinks.commits import read_committed
 from logweave.sources.files import read_quoted_csv
 from logweave.streaming.runner import run_available
 
@@ -53,25 +54,28 @@ def test_sales_ingest_resumes_and_ignores_replays(spark, data_root, scratch):
     os.makedirs(src)
     half = t.num_rows // 2
     pq.write_table(t.slice(0, half), os.path.join(src, "part-0.parquet"))
-    run = os.path.join(scratch, "run")
+    out = os.path.join(scratch, "out")
+    checkpoints = iter(["first", "first", "second"])
 
     def start():
         stream = (spark.readStream.schema(TOPIC_RECORDS).option("maxFilesPerTrigger", 1).parquet(src)
                   .where(F.col("topic") == "sales"))
-        return S.start_sales_ingest(stream, run)
+        return S.start_sales_ingest(stream, out, os.path.join(scratch, next(checkpoints)))
 
     run_available(start)
     pq.write_table(t.slice(half), os.path.join(src, "part-1.parquet"))
     run_available(start)  # restart: resumes after the stored position
-    detail = S.read_sales_detail(spark, run)
+    detail = S.read_sales_detail(spark, out)
     con = oracle.duck_connection(sf)
     ok, msg = oracle.compare(detail, con, T.SALES_IDEMPOTENT_INGEST_SQL)
     assert ok, msg
-    # Deliver the first file's records again as a replay of batch 0: nothing changes.
-    replay = spark.read.schema(TOPIC_RECORDS).parquet(os.path.join(src, "part-0.parquet")).where("topic = 'sales'")
-    S.sales_ingest_writer(os.path.join(run, "detail"), os.path.join(run, "rejects"), os.path.join(run, "offsets"))(replay, 0)
-    ok, msg = oracle.compare(S.read_sales_detail(spark, run), con, T.SALES_IDEMPOTENT_INGEST_SQL)
+    # A new checkpoint reads the topic from its start; the stored offsets keep every record single.
+    rejects = read_committed(spark, out, "rejects", S.SALES_REJECTS_SCHEMA)
+    before = rejects.count()
+    run_available(start)
+    ok, msg = oracle.compare(S.read_sales_detail(spark, out), con, T.SALES_IDEMPOTENT_INGEST_SQL)
     assert ok, msg
+    assert read_committed(spark, out, "rejects", S.SALES_REJECTS_SCHEMA).count() == before > 0
 
 
 def test_quoted_csv_rejects(spark, scratch):

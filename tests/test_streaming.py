@@ -3,8 +3,10 @@ batches change nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +14,14 @@ from pyspark.sql import functions as F
 import oracle
 from logweave.plans import behaviors as B
 from logweave.plans import streams as S
-from logweave.schemas import BEHAVIORS, TOPIC_RECORDS
-from logweave.sinks.keyed import read_upserted
+from logweave.plans.micro_batches import changelog_writer
+from logweave.schemas import ACCESS_LOG, BEHAVIORS, TOPIC_RECORDS
+from logweave.sinks.commits import commit_writer, stored_offsets
+from logweave.sinks.keyed import read_upserted, upsert_writer
+from logweave.sources.tables import load_table, stream_table
 from logweave.streaming.runner import marked_source, run_available, run_bounded
 from logweave.streaming.sinks import read_batches
+from logweave.streaming.windows import start_incremental
 
 
 def _split_table(src: str, dest: str, parts: int) -> None:
@@ -77,18 +83,88 @@ def test_running_words_resume_after_restart(spark, sf, scratch):
     assert ok, msg
 
 
-def test_exactly_once_commit_skips_a_replayed_batch(spark, scratch):
-    # Made-up topic records: two deliveries of offset 0 and one record with blanks.
-    rows = [("words", 0, 0, "a,b,a"), ("words", 0, 1, " b ,,c,")]
-    batch = spark.createDataFrame(rows, "topic STRING, partition_id INT, offset BIGINT, payload STRING")
-    out = os.path.join(scratch, "eo")
-    write = S.exactly_once_writer(out, "g1")
-    write(batch, 0)
-    write(batch, 0)  # the same batch id delivered again
+@pytest.mark.parametrize("checkpoint", ["same", "new"])
+def test_exactly_once_words_after_a_failure(spark, scratch, checkpoint):
+    src = os.path.join(scratch, "in")
+
+    def deliver(name, rows):
+        spark.createDataFrame(rows, TOPIC_RECORDS).coalesce(1).write.parquet(os.path.join(src, name))
+    t = dt.datetime(2026, 3, 1)
+    # Made-up topic records; offset 0 is delivered twice.
+    deliver("a", [("words", 0, 0, t, None, "a,b,a"), ("words", 0, 1, t, None, " b ,,c,"), ("words", 0, 0, t, None, "a,b,a")])
+    out = os.path.join(scratch, "out")
+
+    def start(ck):
+        stream = spark.readStream.schema(TOPIC_RECORDS).option("recursiveFileLookup", "true").parquet(src)
+        return S.start_exactly_once_words(stream, out, os.path.join(scratch, ck))
+
+    def fail_after_publishing(batch, batch_id):
+        commit_writer(out, "word-totals", S.word_increments)(batch, batch_id)
+        raise RuntimeError("lost after publishing")
+    stream = spark.readStream.schema(TOPIC_RECORDS).option("recursiveFileLookup", "true").parquet(src)
+    q = (stream.writeStream.option("checkpointLocation", os.path.join(scratch, "same"))
+         .foreachBatch(fail_after_publishing).trigger(availableNow=True).start())
+    with pytest.raises(Exception, match="lost after publishing"):
+        q.awaitTermination()
+    deliver("b", [("words", 0, 1, t, None, " b ,,c,"), ("words", 0, 2, t, None, "d"), ("words", 1, 0, t, None, "a")])
+    run_available(lambda: start(checkpoint))
     totals = {r["word"]: r["cnt"] for r in S.read_word_totals(spark, out).collect()}
-    assert totals == {"a": 2, "b": 2, "c": 1}
-    offsets = S.read_stored_offsets(spark, out).collect()
-    assert [(r["partition_id"], r["next_offset"]) for r in offsets] == [(0, 2)]
+    assert totals == {"a": 3, "b": 2, "c": 1, "d": 1}
+    offsets = sorted((r["partition_id"], r["next_offset"]) for r in stored_offsets(spark, out).collect())
+    assert offsets == [(0, 3), (1, 1)]
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_access_streams_count_a_record_three_hours_late(spark, sf, scratch, parts):
+    from logweave.plans import access_enrich as AE
+    from logweave.plans import access_windows as AW
+    from logweave.plans import stream_windows as W
+    table = pq.read_table(os.path.join(sf, "access_log.parquet"))
+    late = table.slice(table.num_rows - 1).to_pylist()[0]
+    late |= {"log_id": -1, "event_ms": late["event_ms"] - 3 * 3_600_000, "user_id": "late visitor"}
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist([late], table.schema)]), os.path.join(src, "access_log.parquet"))
+    con = oracle.duck_connection(src)
+    con.sql(f"CREATE OR REPLACE VIEW ip_ranges AS SELECT * FROM '{sf}/ip_ranges.parquet'")
+    files = os.path.join(scratch, "files")
+    _split_table(os.path.join(src, "access_log.parquet"), files, parts)
+    stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(files)
+
+    def folder(name):
+        return os.path.join(scratch, name)
+    run_available(lambda: S.start_page_views(stream, folder("pv"), folder("pv-ck")))
+    run_available(lambda: start_incremental(stream, W.hourly_visitors, folder("uv"), folder("uv-ck")))
+    run_available(lambda: S.start_domain_counts(stream, folder("domains"), folder("domains-ck")))
+    ranges = load_table(spark, sf, "ip_ranges")
+    run_available(lambda: S.start_province_hits(stream, ranges, folder("hits"), folder("hash"), folder("hits-ck")))
+    visitors = read_batches(spark, folder("uv"), "window_end_ms BIGINT, user_id STRING").distinct()
+    results = [
+        (S.read_page_views(spark, folder("pv")), S.PAGE_VIEW_COUNTS_SQL),
+        (visitors.groupBy("window_end_ms").agg(F.count("user_id").alias("uv")), AW.UNIQUE_VISITORS_HOURLY_SQL),
+        (read_upserted(spark, folder("domains"), ["domain"], "domain STRING, cnt BIGINT"), S.RECOVERABLE_DOMAIN_COUNTS_SQL),
+        (read_upserted(spark, folder("hits"), ["hour_key", "province"], "hour_key STRING, province STRING, cnt BIGINT"),
+         AE.PROVINCE_HOURLY_HITS_SQL)]
+    for got, sql in results:
+        ok, msg = oracle.compare(got, con, sql)
+        assert ok, msg
+
+
+def test_routed_records_are_whole(spark, sf, scratch):
+    out = os.path.join(scratch, "out")
+    run_available(lambda: S.start_biz_routes(stream_table(spark, sf, "access_log"), out, os.path.join(scratch, "ck")))
+    want = load_table(spark, sf, "access_log").where("biz = 'a'").distinct()
+    got = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(out, "topica")).select(*want.columns)
+    assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_upserts_of_a_new_run_replace_earlier_ones(spark, scratch):
+    out = os.path.join(scratch, "out")
+    first, second = upsert_writer(out), upsert_writer(out)
+    for batch_id, cnt in enumerate([1, 2, 5]):
+        first(spark.createDataFrame([("a", cnt)], "word STRING, cnt BIGINT"), batch_id)
+    second(spark.createDataFrame([("a", 3)], "word STRING, cnt BIGINT"), 0)
+    assert [tuple(r) for r in read_upserted(spark, out, ["word"], "word STRING, cnt BIGINT").collect()] == [("a", 3)]
 
 
 def test_recoverable_run_restarts_after_a_failure():
@@ -114,7 +190,6 @@ def test_recoverable_run_restarts_after_a_failure():
 def test_late_split_over_batches_equals_batch(spark, sf, scratch):
     from logweave.plans import access_windows as AW
     from logweave.plans import stream_windows as W
-    from logweave.schemas import ACCESS_LOG
     src_dir = os.path.join(scratch, "access")
     _split_table(os.path.join(sf, "access_log.parquet"), src_dir, 4)
     stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(src_dir)
@@ -131,7 +206,6 @@ def test_late_split_over_batches_equals_batch(spark, sf, scratch):
 def test_incremental_window_sums_count_late_rows_across_batches(spark, sf, scratch):
     from logweave.plans import sensors as SN
     from logweave.schemas import SENSOR_READINGS
-    from logweave.streaming.windows import start_incremental
     src_dir = os.path.join(scratch, "sensors")
     _split_table(os.path.join(sf, "sensor_readings.parquet"), src_dir, 3)
     stream = spark.readStream.schema(SENSOR_READINGS).option("maxFilesPerTrigger", 1).parquet(src_dir)
@@ -148,26 +222,18 @@ def test_incremental_window_sums_count_late_rows_across_batches(spark, sf, scrat
 
 
 def test_changelog_adds_and_retracts(spark, scratch):
-    from logweave.streaming.state import changelog_stream
-    d = os.path.join(scratch, "in")
-    os.makedirs(d)
-    for i, rows in enumerate([[("a", 5), ("b", 1)], [("a", 2), ("a", None)]]):
-        spark.createDataFrame(rows, "domain STRING, traffic BIGINT").coalesce(1).write.parquet(os.path.join(d, f"f{i}"))
-    stream = (spark.readStream.schema("domain STRING, traffic BIGINT").option("maxFilesPerTrigger", 1)
-              .parquet(os.path.join(d, "f*")))
-    q = (changelog_stream(stream, "domain", "traffic").writeStream.format("memory").queryName("chg")
-         .outputMode("append").trigger(availableNow=True)
-         .option("checkpointLocation", os.path.join(scratch, "ck")).start())
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.sql("SELECT op, domain, value FROM chg").collect())
-    assert got == sorted([("add", "a", 5), ("add", "b", 1), ("retract", "a", 5), ("add", "a", 7)])
+    write = changelog_writer(scratch, "domain", "traffic")
+    batches = [[("a", 5), ("b", 1)], [("a", 2), ("a", None), ("b", None), (None, 4)]]
+    for batch_id in (0, 1, 1):  # the second batch is replayed
+        write(spark.createDataFrame(batches[batch_id], "domain STRING, traffic BIGINT"), batch_id)
+    changes = read_batches(spark, os.path.join(scratch, "changes"), "op STRING, domain STRING, value BIGINT, batch_id BIGINT")
+    assert sorted(map(tuple, changes.collect()), key=repr) == sorted([
+        ("add", "a", 5, 0), ("add", "b", 1, 0), ("retract", "a", 5, 1), ("add", "a", 7, 1), ("add", None, 4, 1)], key=repr)
 
 
 @pytest.mark.parametrize("as_of", [False, True])
 def test_owner_enrichment_on_a_stream(spark, sf, scratch, as_of):
     from logweave.plans import access_enrich as AE
-    from logweave.schemas import ACCESS_LOG
-    from logweave.sources.tables import load_table
     src_dir = os.path.join(scratch, "access")
     _split_table(os.path.join(sf, "access_log.parquet"), src_dir, 2)
     stream = (spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(src_dir)

@@ -13,6 +13,7 @@ import oracle
 from logweave.plans import access_reports as AR
 from logweave.plans import micro_batches as MB
 from logweave.plans import sensors as S
+from logweave.plans import streams as ST
 from logweave.plans import text as X
 from logweave.plans import topics as T
 
@@ -31,7 +32,7 @@ def test_approx_visitors_within_five_percent(spark, base):
 
 
 def test_sales_documents_match_latest_records(spark, base):
-    docs = {r["doc_id"]: json.loads(r["doc"]) for r in T.sales_documents(spark, base).collect()}
+    docs = {r["doc_id"]: json.loads(r["doc"]) for r in ST.sales_documents(spark, base).collect()}
     latest = oracle.duck_connection(base).sql(T.SALES_IDEMPOTENT_INGEST_SQL).fetchall()
     assert len(docs) == len(latest)
     for sid, name, money, _p, _o in latest:
@@ -49,7 +50,9 @@ def test_sample_rows_are_exact_and_repeatable(spark, base):
 
 
 def test_batch_counts_add_up_to_word_totals(spark, base):
-    per_batch = MB.batch_counts(spark, base).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    batches = MB.batch_counts(spark, base)
+    assert batches.select("batch_id").distinct().count() > 1
+    per_batch = batches.groupBy("word").agg(F.sum("cnt").alias("cnt"))
     words = T.word_counts(T.topic_stream(spark, base, "words"))
     assert per_batch.exceptAll(words).count() == 0 and words.exceptAll(per_batch).count() == 0
 
@@ -62,7 +65,9 @@ def test_sql_per_batch_adds_up(spark, base):
 
 
 def test_changelog_final_adds_equal_totals(spark, base):
-    log = MB.aggregate_changelog(spark, base)
+    log = MB.aggregate_changelog(spark, base).persist()
+    ops = {r["op"]: r["n"] for r in log.groupBy("op").agg(F.count("*").alias("n")).collect()}
+    assert ops["add"] > ops["retract"] > 0
     last = (log.where("op = 'add'").groupBy("domain").agg(F.max_by("value", "batch_id").alias("value")))
     con = oracle.duck_connection(base)
     want = con.sql("SELECT lower(trim(domain)) AS domain, coalesce(sum(traffic), 0) AS value "
