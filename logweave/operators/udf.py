@@ -66,7 +66,7 @@ class Accumulator:
     def create(self) -> dict:
         raise NotImplementedError
 
-    def add(self, state: dict, values: pd.Series) -> dict:
+    def add(self, state: dict, values: pd.Series | pd.DataFrame) -> dict:
         raise NotImplementedError
 
     def merge(self, a: dict, b: dict) -> dict:
@@ -95,8 +95,29 @@ class MeanAccumulator(Accumulator):
         return state["s"] / state["n"] if state["n"] else None
 
 
-def aggregate_custom(df: DataFrame, keys: Sequence[str], value: str, acc: Accumulator, out: str) -> DataFrame:
-    """Two-phase user aggregate: partial states per key inside each partition
+class WeightedMeanAccumulator(Accumulator):
+    """Mean of the first value column weighted by the second, with the total weight."""
+
+    state_schema = "s double, w double"
+    result_type = "struct<mean: double, weight: double>"
+
+    def create(self):
+        return {"s": 0.0, "w": 0.0}
+
+    def add(self, state, values):
+        v = values.dropna()
+        x, w = v.iloc[:, 0], v.iloc[:, 1]
+        return {"s": state["s"] + float((x * w).sum()), "w": state["w"] + float(w.sum())}
+
+    def merge(self, a, b):
+        return {"s": a["s"] + b["s"], "w": a["w"] + b["w"]}
+
+    def finish(self, state):
+        return {"mean": state["s"] / state["w"] if state["w"] else None, "weight": state["w"]}
+
+
+def aggregate_custom(df: DataFrame, keys: Sequence[str], value: str | list[str], acc: Accumulator, out: str) -> DataFrame:
+    """User aggregate of one column, or of several that ``add`` gets as a frame. Two phases: partial states per key inside each partition
     (``mapInPandas``), shuffled by key, merged and finished per key (``applyInPandas``).
     Like a built-in aggregate, a hot key is reduced map-side before the shuffle."""
     keys = list(keys)
@@ -120,7 +141,8 @@ def aggregate_custom(df: DataFrame, keys: Sequence[str], value: str, acc: Accumu
             state = acc.merge(state, rec)
         return pd.DataFrame([[*g.iloc[0][keys].tolist(), acc.finish(state)]], columns=[*keys, out])
 
-    partials = df.select(*keys, value).mapInPandas(_partial, partial_schema)
+    values = [value] if isinstance(value, str) else value
+    partials = df.select(*keys, *values).mapInPandas(_partial, partial_schema)
     return partials.groupBy(*keys).applyInPandas(_final, f"{key_ddl}, {out} {acc.result_type}")
 
 

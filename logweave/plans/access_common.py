@@ -10,12 +10,12 @@ from logweave.sources.tables import load_table
 ACCESS_RECORDS_SQL = "SELECT DISTINCT * FROM access_log"
 
 
-def access_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Access records with redelivered copies removed (copies share every column, so one
-    row per ``log_id``). The dedup is a hash aggregate on ``log_id`` with map-side partial
-    aggregation: copies collapse before the shuffle, even when one record is repeated
-    very many times, and columns a job does not use are pruned from the scan."""
-    return load_table(spark, base_dir, "access_log").dropDuplicates(["log_id"])
+def access_records(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Access records with redelivered copies removed: ``log_id`` and the named columns, or all of them.
+    Copies share every column, so they are equal rows: ``distinct`` is a hash aggregate that
+    collapses them before the shuffle, and only the named columns are read."""
+    logs = load_table(spark, base_dir, "access_log")
+    return (logs.select("log_id", *columns) if columns else logs).distinct()
 
 
 def first_deliveries(stream: DataFrame, wait: str = "2 hours") -> DataFrame:

@@ -128,7 +128,7 @@ def with_ip_region(records: DataFrame, ranges: DataFrame, default: str = "-") ->
 
 
 def _enriched(spark, base_dir) -> DataFrame:
-    r = access_records(spark, base_dir).select("log_id", "event_ms", "domain", "ip", "traffic")
+    r = access_records(spark, base_dir, "event_ms", "domain", "ip", "traffic")
     return with_ip_region(r, load_table(spark, base_dir, "ip_ranges"))
 
 
@@ -189,8 +189,8 @@ def current_owners(owners: DataFrame) -> DataFrame:
 
 
 def _owned(spark, base_dir) -> DataFrame:
-    r = access_records(spark, base_dir).select("log_id", "event_ms", "traffic", "user_id",
-                                               norm_key("domain").alias("domain"))
+    r = (access_records(spark, base_dir, "event_ms", "traffic", "user_id", "domain")
+         .withColumn("domain", norm_key("domain")))
     return lookup(r, current_owners(load_table(spark, base_dir, "domain_owners")), ["domain"],
                   {"owner_id": "-"})
 
@@ -212,7 +212,7 @@ def owner_daily_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
 def owner_asof_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each record with the owner in force at its event time (an as-of lookup); null before
     the first change of its domain; later changes never apply backwards."""
-    r = access_records(spark, base_dir).select("log_id", "event_ms", norm_key("domain").alias("domain"))
+    r = access_records(spark, base_dir, "event_ms", "domain").withColumn("domain", norm_key("domain"))
     owners = clean_owners(load_table(spark, base_dir, "domain_owners"))
     j = interval_lookup(r, owners, "domain", "event_ms", "updated_ms", "owner_id")
     return j.select("log_id", "event_ms", "domain", "owner_id")

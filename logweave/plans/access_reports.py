@@ -126,7 +126,7 @@ PROVINCE_NAMES = {"AN": "Anvale", "BO": "Borel", "CE": "Cestra"}
 
 def traffic_by_domain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record count and total traffic per normalised domain (partial + final aggregate)."""
-    r = access_records(spark, base_dir)
+    r = access_records(spark, base_dir, "domain", "traffic")
     return (r.groupBy(norm_key("domain").alias("domain"))
             .agg(F.count(F.lit(1)).alias("records"), F.sum("traffic").alias("traffic")))
 
@@ -139,7 +139,7 @@ def hits_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def url_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records and traffic per (site, path segment); each segment counts on its own."""
-    r = access_records(spark, base_dir)
+    r = access_records(spark, base_dir, "domain", "url", "traffic")
     path = F.substring_index("url", "?", 1)
     segs = F.filter(F.split(path, "/"), lambda s: s != F.lit(""))
     exploded = r.select(norm_key("domain").alias("site"), "traffic", F.explode(segs).alias("segment"))
@@ -154,7 +154,7 @@ def distinct_access_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_k_traffic(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` records with the largest traffic (ties to the smaller log id)."""
-    r = access_records(spark, base_dir).where(F.col("traffic").isNotNull())
+    r = access_records(spark, base_dir, "domain", "traffic").where(F.col("traffic").isNotNull())
     t = top_k(r.select("log_id", "domain", "traffic"),
               [F.col("traffic").desc(), F.col("log_id").asc()], k)
     return t.select(F.col("rnk").cast("int").alias("rnk"), "log_id", "domain", "traffic")
@@ -162,7 +162,7 @@ def top_k_traffic(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
 
 def first_arrivals(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` records received, by arrival time then log id."""
-    r = access_records(spark, base_dir).select("log_id", "arrival_ts", "domain")
+    r = access_records(spark, base_dir, "arrival_ts", "domain")
     t = top_k(r, [F.col("arrival_ts").asc(), F.col("log_id").asc()], n, out="pos")
     return t.select(F.col("pos").cast("int").alias("pos"), "log_id", "arrival_ts", "domain")
 
@@ -185,7 +185,7 @@ def domain_routed_lines(spark: SparkSession, base_dir: str, needle: str = "shop"
 
 def top_urls_per_site(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     """The ``n`` most visited URLs per site; ties go to the smaller URL."""
-    r = access_records(spark, base_dir)
+    r = access_records(spark, base_dir, "domain", "url")
     counts = (r.groupBy(norm_key("domain").alias("site"), "url")
               .agg(F.count(F.lit(1)).alias("cnt")))
     ranked = top_n_per_group(counts, ["site"], [F.col("cnt").desc(), F.col("url").asc()], n)
@@ -202,12 +202,12 @@ def approx_unique_visitors(spark: SparkSession, base_dir: str, rsd: float = 0.01
 
 def hot_domain_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of the busiest domain (most records; ties to the smaller domain)."""
-    r = access_records(spark, base_dir).withColumn("domain", norm_key("domain"))
-    top = (r.groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("domain").asc()).limit(1).select("domain"))
-    # The key table holds exactly one row, so broadcasting it is always safe.
-    hot = r.join(F.broadcast(top), "domain", "left_semi")
-    return hot.select("log_id", "domain", "event_ms", "user_id", "url", "traffic")
+    top = (access_records(spark, base_dir, "domain").groupBy(norm_key("domain").alias("domain"))
+           .agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), F.col("domain").asc()).limit(1).select("domain"))
+    lines = load_table(spark, base_dir, "access_log").select(
+        "log_id", norm_key("domain").alias("domain"), "event_ms", "user_id", "url", "traffic")
+    # The key table holds exactly one row, so broadcasting it is always safe. Other domains go before copies do.
+    return lines.join(F.broadcast(top), "domain", "left_semi").select(lines.columns).distinct()
 
 
 def _day_bounds_ms(day: str) -> tuple[int, int]:
@@ -238,13 +238,13 @@ def map_codes(df: DataFrame, col: str, mapping: dict[str, str], out: str, defaul
 
 def province_code_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Province codes of each record replaced by names from a fixed map; '-' otherwise."""
-    r = access_records(spark, base_dir).select("log_id", norm_upper("province").alias("code"))
+    r = access_records(spark, base_dir, "province").select("log_id", norm_upper("province").alias("code"))
     return map_codes(r, "code", PROVINCE_NAMES, "province_name")
 
 
 def ip_parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose IP cannot be used for region lookup, with the reason."""
-    r = access_records(spark, base_dir).select("log_id", "ip")
+    r = access_records(spark, base_dir, "ip")
     bad = r.where(~is_valid_ipv4("ip"))
     return bad.withColumn("reason", F.when(F.col("ip").isNull(), "null").otherwise("format"))
 
@@ -296,7 +296,7 @@ def biz_routes(records: DataFrame) -> DataFrame:
 
 
 def biz_route_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = biz_routes(access_records(spark, base_dir))
+    r = biz_routes(access_records(spark, base_dir, "event_ms", "biz"))
     return r.select("log_id", "route", "bucket")
 
 
@@ -320,7 +320,7 @@ FROM v JOIN f USING (user_id) GROUP BY v.day
 def status_mix_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day and normalised domain: requests, client (4xx) and server (5xx) errors and
     the error rate, for spotting failing sites day by day."""
-    r = access_records(spark, base_dir)
+    r = access_records(spark, base_dir, "event_ms", "domain", "status")
     s = F.col("status")
     return (r.groupBy(ms_to_date("event_ms").alias("day"), norm_key("domain").alias("domain"))
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -329,18 +329,21 @@ def status_mix_daily(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("error_rate", (F.col("client_errors") + F.col("server_errors")) / F.col("requests")))
 
 
-def new_visitors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per UTC day: distinct visitors, those seen for the first time that day, and returning
-    ones. (day, visitor) pairs are found by grouping, first days by a per-visitor minimum;
-    no visitor list is ever collected."""
+def visitor_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each visitor's days with the visitor's first day. A visitor is one row with the set of their days
+    on the way, so the log is shuffled once and not joined with itself."""
     logs = load_table(spark, base_dir, "access_log").where(F.col("user_id").isNotNull())
-    pairs = logs.groupBy(ms_to_date("event_ms").alias("day"), "user_id").agg(F.lit(1).alias("_"))
-    first = pairs.groupBy("user_id").agg(F.min("day").alias("first_day"))
-    j = pairs.join(first, "user_id")
-    return j.groupBy("day").agg(
-        F.count(F.lit(1)).alias("visitors"),
-        F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_visitors"),
-        F.count(F.when(F.col("day") > F.col("first_day"), 1)).alias("returning_visitors"))
+    visitors = (logs.select("user_id", ms_to_date("event_ms").alias("day")).groupBy("user_id")
+                .agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days")))
+    return visitors.select("user_id", "first_day", F.explode("days").alias("day"))
+
+
+def new_visitors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: distinct visitors, those seen for the first time that day, and returning ones."""
+    return (visitor_days(spark, base_dir).groupBy("day")
+            .agg(F.count(F.lit(1)).alias("visitors"),
+                 F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_visitors"),
+                 F.count(F.when(F.col("day") > F.col("first_day"), 1)).alias("returning_visitors")))
 
 
 PEAK_MINUTE_DAILY_SQL = f"""
@@ -359,7 +362,7 @@ def peak_minute_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     earlier minute) and its record count, for capacity planning. Counts per minute are
     partially aggregated; the top-1 per group keeps a partial group limit before its
     shuffle."""
-    r = access_records(spark, base_dir)
+    r = access_records(spark, base_dir, "event_ms", "domain")
     per_min = (r.groupBy(ms_to_date("event_ms").alias("day"), norm_key("domain").alias("domain"),
                          (F.floor(F.col("event_ms") / 60000) * 60000).cast("bigint").alias("minute_ms"))
                .agg(F.count(F.lit(1)).alias("records")))
@@ -379,12 +382,8 @@ SELECT *, visitors / max(visitors) OVER (PARTITION BY cohort_day) AS share FROM
 def visitor_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Of the visitors first seen on a day, how many came back one, two or more days later.
 
-    A visitor is one row with the set of their days, so the log is shuffled once; all visitors of a
-    cohort are there on its first day, which gives the size for the shares."""
-    logs = load_table(spark, base_dir, "access_log").where(F.col("user_id").isNotNull())
-    visitors = (logs.select("user_id", ms_to_date("event_ms").alias("day")).groupBy("user_id")
-                .agg(F.min("day").alias("cohort_day"), F.collect_set("day").alias("days")))
-    back = (visitors.select("cohort_day", F.explode("days").alias("day"))
+    All visitors of a cohort are there on its first day, which gives the size for the shares."""
+    back = (visitor_days(spark, base_dir).withColumnRenamed("first_day", "cohort_day")
             .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_after")).agg(F.count(F.lit(1)).alias("visitors")))
     size = F.max("visitors").over(Window.partitionBy("cohort_day"))
     return back.withColumn("share", F.col("visitors") / size)

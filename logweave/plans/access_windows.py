@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.columns import norm_key, norm_upper
@@ -127,7 +127,7 @@ RUNNING_THRESHOLD = 6000
 
 
 def _domain_records(spark, base_dir, *cols) -> DataFrame:
-    return access_records(spark, base_dir).select("log_id", "event_ms", norm_key("domain").alias("domain"), *cols)
+    return access_records(spark, base_dir, "event_ms", "domain", *cols).withColumn("domain", norm_key("domain"))
 
 
 def running_traffic(records: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
@@ -160,14 +160,57 @@ def running_max_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Visits per user: a new visit starts 30 minutes or more after the previous request."""
-    r = (access_records(spark, base_dir).where(F.col("user_id").isNotNull())
-         .select("user_id", "log_id", "event_ms", norm_key("domain").alias("domain")))
+    r = _domain_records(spark, base_dir, "user_id").where(F.col("user_id").isNotNull())
     s = session_starts(r, ["user_id"], ["event_ms", "log_id"], "event_ms", gap_ms, "session_start_ms")
     return (s.groupBy("user_id", "session_start_ms")
             .agg(F.max("event_ms").alias("session_end_ms"), F.count(F.lit(1)).alias("records"),
                  F.countDistinct("domain").alias("sites")))
 
 
+VISIT_PAGE_FLOW_SQL = f"""
+WITH n AS (
+  SELECT event_ms, coalesce(list_filter(string_split(split_part(url, '?', 1), '/'), lambda s: s <> '')[1], '/') AS section,
+         user_id, log_id
+  FROM {R} WHERE user_id IS NOT NULL
+), m AS (
+  SELECT section, event_ms, lead(event_ms) OVER w AS next_ms, lead(section) OVER w AS next_section
+  FROM n WINDOW w AS (PARTITION BY user_id ORDER BY event_ms, log_id)
+)
+SELECT section AS from_section, CASE WHEN next_ms - event_ms < 1800000 THEN next_section ELSE '' END AS to_section,
+       count(*) AS moves
+FROM m GROUP BY 1, 2
+"""
+
+
+def page_moves(records: DataFrame, gap_ms: int = 1_800_000, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Each record's move from its ``section`` to that of the visitor's next record, or to '' when that comes
+    ``gap_ms`` or more later or never.
+
+    Visitors are cut into chunks of time, so a very busy one is spread over many tasks. Only the
+    first and last record of a chunk are ordered once more, over all chunks of the visitor."""
+    page = F.struct("event_ms", "section")
+    inside = Window.partitionBy("user_id", F.floor(F.col("event_ms") / chunk_ms)).orderBy("event_ms", "log_id")
+    rows = (records.withColumn("next", F.lead(page).over(inside))
+            .withColumn("opens", F.lag("log_id").over(inside).isNull()))
+    edges = rows.where(F.col("opens") | F.col("next").isNull()).withColumn(
+        "after", F.lead(page).over(Window.partitionBy("user_id").orderBy("event_ms", "log_id")))
+    last = edges.where(F.col("next").isNull()).withColumn("next", F.col("after"))
+    both = rows.where(F.col("next").isNotNull()).select("event_ms", "section", "next").unionByName(
+        last.select("event_ms", "section", "next"))
+    same_visit = F.col("next.event_ms") - F.col("event_ms") < gap_ms
+    return both.select(F.col("section").alias("from_section"),
+                       F.when(same_visit, F.col("next.section")).otherwise("").alias("to_section"))
+
+
+def visit_page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where visitors go next: moves between site sections (first URL path segments) within a visit;
+    a visit's last page moves to ''."""
+    segments = F.filter(F.split(F.substring_index("url", "?", 1), "/"), lambda s: s != "")
+    records = (access_records(spark, base_dir, "user_id", "event_ms", "url").where(F.col("user_id").isNotNull())
+               .select("user_id", "log_id", "event_ms", F.coalesce(F.get(segments, F.lit(0)), F.lit("/")).alias("section")))
+    return page_moves(records).groupBy("from_section", "to_section").agg(F.count(F.lit(1)).alias("moves"))
+
+
 def late_flags(records: DataFrame, size_ms: int = 5000, chunk_ms: int = 1000) -> DataFrame:
     """Flag records whose event-time window had closed when they arrived: their window end
     is at most the largest event time among all records that arrived earlier (zero delay).
@@ -208,7 +251,7 @@ def sliding_traffic_sum(spark: SparkSession, base_dir: str, size_ms: int = 6000,
 def arrival_window_traffic(spark: SparkSession, base_dir: str, size_ms: int = 5000) -> DataFrame:
     """Traffic over 5-second windows of arrival time (in place of processing time, so the
     result is repeatable), over all domains together."""
-    r = access_records(spark, base_dir).select(F.unix_millis("arrival_ts").alias("arrival_ms"), "traffic")
+    r = access_records(spark, base_dir, "arrival_ts", "traffic").select(F.unix_millis("arrival_ts").alias("arrival_ms"), "traffic")
     return window_sum(r, "arrival_ms", [], "traffic", size_ms).select("window_end_ms", "records", "traffic")
 
 
@@ -227,7 +270,7 @@ def unique_visitors_hourly(spark: SparkSession, base_dir: str, size_ms: int = 3_
 
 def province_sliding_views(spark: SparkSession, base_dir: str, size_ms: int = 3_600_000,
                            slide_ms: int = 600_000) -> DataFrame:
-    r = (access_records(spark, base_dir).where(F.col("province").isNotNull())
+    r = (access_records(spark, base_dir, "event_ms", "province").where(F.col("province").isNotNull())
          .select("event_ms", norm_upper("province").alias("province")))
     w = with_sliding(r, "event_ms", size_ms, slide_ms)
     return w.groupBy("window_end_ms", "province").agg(F.count(F.lit(1)).alias("cnt"))
@@ -249,7 +292,7 @@ def expiring_counts(records: DataFrame, ttl_ms: int = 100_000) -> DataFrame:
 
 
 def expiring_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return expiring_counts(access_records(spark, base_dir).select("user_id", "log_id", "event_ms"))
+    return expiring_counts(access_records(spark, base_dir, "user_id", "event_ms"))
 
 
 def daily_access_partition(spark: SparkSession, base_dir: str, run_date: str = "2026-03-03",
@@ -261,9 +304,8 @@ def daily_access_partition(spark: SparkSession, base_dir: str, run_date: str = "
     hi = lo + 86_400_000
     logs = load_table(spark, base_dir, "access_log")
     day = (logs.where((F.col("event_ms") >= lo) & (F.col("event_ms") < hi))
-           .dropDuplicates(["log_id"])
            .select("log_id", "event_ms", "user_id", norm_upper("province").alias("province"),
-                   norm_key("domain").alias("domain"), "url", "traffic", F.lit(run_date).alias("dt")))
+                   norm_key("domain").alias("domain"), "url", "traffic", F.lit(run_date).alias("dt")).distinct())
     out = out_dir or os.path.join(new_run_dir(spark, "access_daily"), "access_detail")
     write_partitions(day, out, ["dt"])
     return (spark.read.parquet(out).where(F.col("dt").cast("string") == run_date)
@@ -288,7 +330,7 @@ def hour_series(spark: SparkSession, lo_ms: int, hi_ms: int, size_ms: int = 3_60
 def literal_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """A dense hourly series built with ``spark.range`` over the span of the access log, with
     the record count of each hour (0 for hours without records)."""
-    r = access_records(spark, base_dir)
+    r = access_records(spark, base_dir, "event_ms")
     bounds = load_table(spark, base_dir, "access_log").agg(F.min("event_ms"), F.max("event_ms")).first()
     series = hour_series(spark, bounds[0], bounds[1])
     counts = (r.groupBy(window_start("event_ms", 3_600_000).alias("hour_start_ms"))

@@ -74,13 +74,14 @@ FROM metric_snapshots WHERE NOT is_deleted AND create_time BETWEEN 1772496000 AN
 def flatten_metric_snapshots(snapshots: DataFrame, kind: str, fields) -> DataFrame:
     """Typed metrics from the first bean of each stored JSON response of one kind.
 
-    ``get_json_object`` returns a field's text whether it was written as a number or a
-    string; ``try_cast`` then gives the typed value, and a missing field, empty beans or
+    Each payload is parsed once, with all fields as text, whether they were written as numbers or
+    strings; ``try_cast`` then gives the typed value, and a missing field, empty beans or
     unparsable JSON all give null instead of failing the job.
     """
-    s = snapshots.where(F.col("kind") == kind)
-    cols = [F.expr(f"try_cast(get_json_object(payload, '$.beans[0].{f}') AS {t})").alias(snake_case(f))
-            for f, t in fields]
+    beans = f"beans ARRAY<STRUCT<{', '.join(f'{f}: STRING' for f, _t in fields)}>>"
+    s = (snapshots.where(F.col("kind") == kind)
+         .withColumn("bean", F.get(F.from_json("payload", beans)["beans"], F.lit(0))))
+    cols = [F.col(f"bean.{f}").try_cast(t).alias(snake_case(f)) for f, t in fields]
     return s.select("snapshot_id", "cluster", "create_time", "is_deleted", *cols)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.ranking import sample_n
 from logweave.operators.scan import running_count, session_starts
+from logweave.operators.udf import WeightedMeanAccumulator, aggregate_custom
 from logweave.operators.windows import with_tumbling
 from logweave.session import new_run_dir
 from logweave.sinks.files import create_delimited_table, write_delimited, write_routed
@@ -137,6 +138,32 @@ def sensor_count_windows(spark: SparkSession, base_dir: str, n: int = 5) -> Data
         "sensor_id", "group_no", "last_time_s", "temp_sum")
 
 
+SENSOR_TIME_WEIGHTED_AVERAGE_SQL = """
+WITH s AS (
+  SELECT sensor_id, CAST(make_timestamp(time_s * 1000000) AS DATE) AS day, time_s, avg(DISTINCT temperature) AS t
+  FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY ALL
+), h AS (
+  SELECT *, lead(time_s) OVER (PARTITION BY sensor_id, day ORDER BY time_s) - time_s AS held FROM s
+)
+SELECT sensor_id, day, CAST(sum(held) AS BIGINT) AS held_s, sum(t * held) / sum(held) AS avg_temp
+FROM h WHERE held IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def sensor_time_weighted_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean temperature per sensor and UTC day, each reading weighted by the seconds until the sensor's next
+    one of that day. Readings of one second count as one, so a sensor's day has at most 86,400."""
+    day = F.to_date(F.timestamp_seconds("time_s")).alias("day")
+    seconds = (readings(spark, base_dir).where(F.col("temperature").isNotNull())
+               .select("sensor_id", day, "time_s", "temperature").distinct()
+               .groupBy("sensor_id", "day", "time_s").agg(F.avg("temperature").alias("temperature")))
+    following = F.lead("time_s").over(Window.partitionBy("sensor_id", "day").orderBy("time_s"))
+    held = seconds.withColumn("held_s", following - F.col("time_s")).where(F.col("held_s").isNotNull())
+    means = aggregate_custom(held, ["sensor_id", "day"], ["temperature", "held_s"], WeightedMeanAccumulator(), "held")
+    return means.select("sensor_id", "day", F.col("held.weight").cast("bigint").alias("held_s"),
+                        F.col("held.mean").alias("avg_temp"))
+
+
 def sample_sensor_rows(spark: SparkSession, base_dir: str, n: int = 2, seed: int = 10) -> DataFrame:
     """Exactly ``n`` readings drawn without replacement, repeatable for ``seed``."""
     r = readings(spark, base_dir)

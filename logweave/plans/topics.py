@@ -100,15 +100,6 @@ FROM topic_records GROUP BY 1, 2
 """
 
 
-
-SALES_DOCUMENTS_SQL = f"""
-SELECT id AS doc_id, json_object('id', id, 'name', name, 'money', money)::VARCHAR AS doc
-FROM ({SALES_IDEMPOTENT_INGEST_SQL})
-"""
-
-POSITION_KEYS = ["topic", "partition_id", "offset"]
-
-
 # ---------------------------------------------------------------- sales parsing
 
 def topic_stream(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -117,8 +108,8 @@ def topic_stream(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): a redelivered record is the same record."""
-    return records.dropDuplicates(POSITION_KEYS)
+    """One row per (topic, partition, offset): a redelivered record repeats every column."""
+    return records.distinct()
 
 
 def check_sales(records: DataFrame) -> DataFrame:

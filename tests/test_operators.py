@@ -135,3 +135,26 @@ def test_snake_case_names():
     assert snake_case("AllocatedMB") == "allocated_mb"
     assert snake_case("MemHeapUsedM") == "mem_heap_used_m"
     assert snake_case("NonDfsUsedSpace") == "non_dfs_used_space"
+
+
+def test_page_moves_across_chunks_equal_a_plain_scan(spark):
+    from logweave.plans.access_windows import page_moves
+    # Made-up visits: times repeat, skip whole chunks and lie exactly one gap apart.
+    times = {"u": [0, 5, 5, 9, 10, 19, 39, 40, 61, 81, 82], "v": [3], "w": [9, 10]}
+    rows = [(u, i, t, f"s{(i * 7) % 3}") for u, ts in times.items() for i, t in enumerate(ts)]
+    want = []
+    for u in times:
+        own = [r for r in rows if r[0] == u]
+        for this, after in zip(own, [*own[1:], None]):
+            want.append((this[3], after[3] if after and after[2] - this[2] < 20 else ""))
+    df = spark.createDataFrame(rows, "user_id STRING, log_id LONG, event_ms LONG, section STRING")
+    got = [tuple(r) for r in page_moves(df, gap_ms=20, chunk_ms=10).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_copies_are_removed_by_a_hash_aggregate(spark, data_root):
+    import os
+
+    from logweave.plans.access_reports import traffic_by_domain
+    plan = traffic_by_domain(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
