@@ -18,8 +18,11 @@ def access_records(spark: SparkSession, base_dir: str, *columns: str) -> DataFra
     return (logs.select("log_id", *columns) if columns else logs).distinct()
 
 
-def first_deliveries(stream: DataFrame, wait: str = "2 hours") -> DataFrame:
-    """The access stream without redelivered copies. Arrival times rise along the stream and a copy
+def first_deliveries(stream: DataFrame, *columns: str, wait: str = "2 hours") -> DataFrame:
+    """The access stream without redelivered copies: ``log_id``, ``arrival_ts`` and the named columns, or
+    all of them. Name them where micro-batches follow, which always carry every column. Arrival times rise along the stream and a copy
     repeats its record's, so whatever lies further back than ``wait`` is a copy: its state can
     go, and a record counts however late its event time is."""
+    if columns:
+        stream = stream.select("log_id", "arrival_ts", *columns)
     return stream.withWatermark("arrival_ts", wait).dropDuplicates(["log_id", "arrival_ts"])

@@ -21,12 +21,11 @@ from logweave.streaming.windows import run_windowed, s_ts, start_incremental
 
 
 def _incremental(spark: SparkSession, base_dir: str, table: str, label: str, partial, partial_schema: str,
-                 dedup: bool = False):
+                 columns: list[str], dedup: bool = False):
     run = new_run_dir(spark, label)
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
     stream = stream_table(spark, base_dir, table)
-    if dedup:
-        stream = first_deliveries(stream)
+    stream = first_deliveries(stream, *columns) if dedup else stream.select(*columns)
     run_available(lambda: start_incremental(stream, partial, out, ck))
     return read_batches(spark, out, partial_schema)
 
@@ -53,13 +52,13 @@ DOMAIN_WINDOW_SCHEMA = "domain STRING, window_start_ms BIGINT, window_end_ms BIG
 def tumbling_traffic_sum(spark: SparkSession, base_dir: str, size_ms: int = 5000) -> DataFrame:
     """Traffic per domain and 5-second window over the access stream (late records too)."""
     parts = _incremental(spark, base_dir, "access_log", "tumbling", _domain_window_partials(size_ms),
-                         DOMAIN_WINDOW_SCHEMA, dedup=True)
+                         DOMAIN_WINDOW_SCHEMA, ["event_ms", "domain", "traffic"], dedup=True)
     return _merge_domain_windows(parts)
 
 
 def sliding_traffic_sum(spark: SparkSession, base_dir: str, size_ms: int = 6000, slide_ms: int = 2000) -> DataFrame:
     parts = _incremental(spark, base_dir, "access_log", "sliding", _domain_window_partials(size_ms, slide_ms),
-                         DOMAIN_WINDOW_SCHEMA, dedup=True)
+                         DOMAIN_WINDOW_SCHEMA, ["event_ms", "domain", "traffic"], dedup=True)
     return _merge_domain_windows(parts)
 
 
@@ -71,7 +70,7 @@ def province_sliding_views(spark: SparkSession, base_dir: str, size_ms: int = 3_
         return (with_sliding(r, "event_ms", size_ms, slide_ms).groupBy("window_end_ms", "province")
                 .agg(F.count(F.lit(1)).alias("cnt")))
     parts = _incremental(spark, base_dir, "access_log", "province_views", partial,
-                         "window_end_ms BIGINT, province STRING, cnt BIGINT", dedup=True)
+                         "window_end_ms BIGINT, province STRING, cnt BIGINT", ["event_ms", "province"], dedup=True)
     return parts.groupBy("window_end_ms", "province").agg(F.sum("cnt").alias("cnt"))
 
 
@@ -85,7 +84,7 @@ def unique_visitors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs, which are merged and counted when read: late visitors count, and the stream keeps no
     visitor in state."""
     pairs = _incremental(spark, base_dir, "access_log", "unique_visitors", hourly_visitors,
-                         "window_end_ms BIGINT, user_id STRING").distinct()
+                         "window_end_ms BIGINT, user_id STRING", ["event_ms", "user_id"]).distinct()
     return pairs.groupBy("window_end_ms").agg(F.count("user_id").alias("uv"))
 
 
@@ -100,7 +99,8 @@ def sensor_window_average(spark: SparkSession, base_dir: str, size_ms: int = 300
         return (with_tumbling(r, "t_ms", size_ms).groupBy("sensor_id", "window_start_ms", "window_end_ms")
                 .agg(F.sum("temperature").alias("s"), F.count("temperature").alias("n")))
     parts = _incremental(spark, base_dir, "sensor_readings", "sensor_avg", partial,
-                         "sensor_id STRING, window_start_ms BIGINT, window_end_ms BIGINT, s DOUBLE, n BIGINT")
+                         "sensor_id STRING, window_start_ms BIGINT, window_end_ms BIGINT, s DOUBLE, n BIGINT",
+                         ["sensor_id", "time_s", "temperature"])
     merged = parts.groupBy("sensor_id", "window_start_ms", "window_end_ms").agg(
         F.sum("s").alias("s"), F.sum("n").alias("readings"))
     return merged.select("sensor_id", "window_start_ms", "window_end_ms",
@@ -113,7 +113,7 @@ def window_max_temperature(spark: SparkSession, base_dir: str, size_ms: int = 50
         return (with_tumbling(r, "t_ms", size_ms).groupBy("window_start_ms", "window_end_ms")
                 .agg(F.max("temperature").alias("max_temp")))
     parts = _incremental(spark, base_dir, "sensor_readings", "sensor_max", partial,
-                         "window_start_ms BIGINT, window_end_ms BIGINT, max_temp DOUBLE")
+                         "window_start_ms BIGINT, window_end_ms BIGINT, max_temp DOUBLE", ["time_s", "temperature"])
     return parts.groupBy("window_start_ms", "window_end_ms").agg(F.max("max_temp").alias("max_temp"))
 
 
@@ -176,7 +176,7 @@ def late_split_writer(out_dir: str, size_ms: int = 5000, chunk_ms: int = 1000):
 
 
 def start_late_split(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    w = (first_deliveries(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(late_split_writer(out_dir)))
+    w = (first_deliveries(stream, "event_ms", "domain", "traffic").writeStream.option("checkpointLocation", checkpoint).foreachBatch(late_split_writer(out_dir)))
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
 
 
