@@ -26,6 +26,11 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^'">]*(
 NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 #: Elements whose content is never text of the page.
 SILENT = frozenset("script style noscript template title svg math iframe object canvas audio video select datalist textarea button".split())
+#: Silent elements whose content is no markup: only their own closing tag ends them, whatever stands before it.
+RAW = frozenset("script style noscript title iframe textarea".split())
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)", re.I) for tag in RAW}
+#: A script within a comment of a script has a closing tag of its own.
+SCRIPT_MARKS = re.compile(r"<!--(?!-?>)|-->|</?script(?=[\s/>]|\Z)", re.I)
 #: Elements that stay inside a line of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q
     rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -74,6 +79,26 @@ def _evidence(tag: str, attributes: str, inside_article: bool) -> tuple[float, b
     return value, False
 
 
+def raw_end(page: str, at: int, tag: str) -> int:
+    """Place after the closing tag of the raw element whose content starts at ``at``; the page's end if it has none."""
+    found = None
+    if tag == "script":
+        comment = inner = False
+        for found in SCRIPT_MARKS.finditer(page, at):
+            mark = found[0].lower()
+            if mark == "</script" and not inner:
+                break
+            if mark in ("<!--", "-->"):
+                comment, inner = mark == "<!--", inner and mark == "<!--"
+            else:
+                inner = comment and mark == "<script"
+        else:
+            found = None
+    else:
+        found = RAW_ENDS[tag].search(page, at)
+    return (page.find(">", found.end()) + 1 or len(page)) if found else len(page)
+
+
 def text_blocks(page: str) -> list[Block]:
     """Text blocks in page order. Unclosed, wrongly nested and cut-off tags are put up with."""
     blocks: list[Block] = []
@@ -89,23 +114,30 @@ def text_blocks(page: str) -> list[Block]:
         pieces.clear()
         state["links"] = state["size"] = 0
 
-    at, count, silent = 0, 0, ""
-    for found in MARKUP.finditer(page):
+    at, count, silent, scan = 0, 0, "", 0
+    while found := MARKUP.search(page, scan):
+        scan = found.end()
         closing, tag = found[1], (found[2] or "").lower()
         if silent:
             if closing and tag == silent:
-                silent, at = "", found.end()
+                silent, at = "", scan
+            elif tag in ("script", "style") and not closing and not found[0].endswith("/>"):
+                scan = raw_end(page, scan, tag)
             continue
         if found.start() > at and not (stack and stack[-1][3]):
             piece = page[at:found.start()]
             pieces.append(piece)
             state["size"] += len(piece)
             state["links"] += len(piece) * (state["anchor"] > 0)
-        at = found.end()
+        at = scan
         if not tag:
             continue
         if tag in SILENT:
-            silent = "" if closing or found[0].endswith("/>") else tag
+            if not closing and not found[0].endswith("/>"):
+                if tag in RAW:
+                    at = scan = raw_end(page, scan, tag)
+                else:
+                    silent = tag
             continue
         if tag in INLINE:
             if tag == "a":

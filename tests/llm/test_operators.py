@@ -186,6 +186,15 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p") == ""
 
 
+def test_script_code_hides_no_text():
+    story = "<article><p>The whole story is told here, from the first word on.</p></article>"
+    told = "The whole story is told here, from the first word on."
+    for code in ("<script>for(i=0;i<n;i++){f(i)}</script>", "<SCRIPT>if(a<b)c='</p>'</Script >", "<style>/* <b */</style>", "<title>a <b</title>",
+                 "<svg><script>i<n;</script></svg>", "<script><!-- w('<script>x</script>') --></script>", "<script><!-- i<n </script>"):
+        assert page_text.main_text(f"<body>{code}{story}<script>g(1)</script></body>") == told
+    assert page_text.main_text(f"{story}<script>i<n") == told
+
+
 def test_minimum_cut_equals_brute_force():
     draw = random.Random(5)
     for _ in range(60):
