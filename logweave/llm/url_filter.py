@@ -27,6 +27,8 @@ UNWANTED = frozenset("""ads adult bet bets betting bingo casino crypto escort ga
 TRAINING_ROWS = 20_000
 #: Added to every word count of the classifier. Small, as hosts are few and most words are rare.
 SMOOTHING = 0.05
+#: Longest word of the unigram model: a part of a host name has no more letters.
+LONGEST_WORD = 63
 LETTERS = re.compile(r"[^\W\d_]+")
 SCHEMA = "page_id long, host string, path string, rule string, verdict string, score double"
 
@@ -96,15 +98,28 @@ class UrlModel:
         return self.prior + sum(self.odds.get(w, 0.0) for w in self.tokens(host, path))
 
 
+def separate_words(host: str, path: str) -> set[str]:
+    """Words that stand by themselves in an address: those of the path, of host labels with several words, and the
+    top-level domain. Any other label may be words joined without a break, so it is no evidence of a word, also where
+    the path repeats it."""
+    *labels, top = host.split(".")
+    words = {*LETTERS.findall(path.lower())}.union(*(parts for label in labels if len(parts := LETTERS.findall(label)) > 1))
+    if labels or "-" in top:
+        words.update(LETTERS.findall(top))
+    return {w for w in words if len(w) <= LONGEST_WORD} - {*labels}
+
+
 def fit_urls(addresses: Iterable[tuple[str, str]], unwanted: frozenset[str] = UNWANTED) -> UrlModel:
     """Fit the word model and the classifier on different ``(host, path)`` pairs.
 
     Word counts are numbers of different hosts, so a busy site weighs as much as a quiet one.
     """
     by_host: dict[str, set[str]] = {}
+    separate: set[tuple[str, str]] = set()
     for host, path in addresses:
         by_host.setdefault(host, set()).update(LETTERS.findall(path.lower()))
-    counts = Counter(w for host, words in by_host.items() for w in {*LETTERS.findall(host), *words})
+        separate.update((host, w) for w in separate_words(host, path))
+    counts = Counter(w for _, w in separate)
     for word in unwanted:
         counts[word] += 1
     total = sum(counts.values())
@@ -115,7 +130,7 @@ def fit_urls(addresses: Iterable[tuple[str, str]], unwanted: frozenset[str] = UN
         label = int(bool(found & unwanted))
         hosts[label] += 1
         classes[label].update(found)
-    known = counts.keys() | classes[0].keys() | classes[1].keys()
+    known = unwanted | classes[0].keys() | classes[1].keys()
     totals = [sum(c.values()) + SMOOTHING * len(known) for c in classes]
     odds = {w: math.log((classes[1][w] + SMOOTHING) / totals[1]) - math.log((classes[0][w] + SMOOTHING) / totals[0])
             for w in known}

@@ -105,6 +105,13 @@ def test_joined_host_names_are_split():
     assert model.score("gardencheappills.com", "") > model.score("flights.com", "")
 
 
+def test_names_joined_in_fitted_hosts_are_split():
+    plain = [(f"{a}-{b}.com", "") for a in ("cheap", "old", "garden") for b in ("pills", "flights", "town")]
+    model = url_filter.fit_urls([*plain, ("cheappills.net", "/cheappills/a"), ("oldtown.net", "/a")])
+    assert model.split("cheappills") == ("cheap", "pills")
+    assert model.score("cheappills.net", "/cheappills/a") > 0 > model.score("oldtown.net", "/a")
+
+
 # contamination
 
 
