@@ -1,7 +1,8 @@
 """URL filter: rules first, then a naive Bayes score of segmented host and path words.
 
 Host names often join words without a break. A unigram model of words splits them by the
-likeliest segmentation (Viterbi); multinomial naive Bayes then scores the words.
+likeliest segmentation (Viterbi); multinomial naive Bayes then scores the words. The unigram
+model counts the words of all addresses; only the classifier is fitted on a sample of them.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "b
 #: Words that mark a host as unwanted; hosts with one of them are the model's first examples.
 UNWANTED = frozenset("""ads adult bet bets betting bingo casino crypto escort gambling jackpot loans lottery pills poker porn sex
     slots spam viagra warez xxx""".split())
-#: Most different (host, path) pairs that the model is fitted on.
+#: Most different (host, path) pairs that the classifier is fitted on.
 TRAINING_ROWS = 20_000
 #: Added to every word count of the classifier. Small, as hosts are few and most words are rare.
 SMOOTHING = 0.05
@@ -109,8 +110,21 @@ def separate_words(host: str, path: str) -> set[str]:
     return {w for w in words if len(w) <= LONGEST_WORD} - {*labels}
 
 
-def fit_urls(addresses: Iterable[tuple[str, str]], unwanted: frozenset[str] = UNWANTED) -> UrlModel:
-    """Fit the word model and the classifier on different ``(host, path)`` pairs.
+def count_words(pages: DataFrame) -> dict[str, int]:
+    """Number of different hosts for each separate word in all addresses of ``pages``."""
+    def cut(hosts, paths):
+        pairs = {(h, w) for h, p in zip(hosts, paths) for w in separate_words(h, p)}
+        return [h for h, _ in pairs], [w for _, w in pairs]
+
+    parts = pages.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    found = map_columns(parts, cut, "host string, word string")
+    counts = found.distinct().groupBy("word").count().toPandas()
+    return dict(zip(counts["word"], counts["count"].tolist()))
+
+
+def fit_urls(addresses: Iterable[tuple[str, str]], word_counts: Mapping[str, int] | None = None,
+             unwanted: frozenset[str] = UNWANTED) -> UrlModel:
+    """Fit the classifier on different ``(host, path)`` pairs, and the word model on ``word_counts`` or else on the same pairs.
 
     Word counts are numbers of different hosts, so a busy site weighs as much as a quiet one.
     """
@@ -118,8 +132,9 @@ def fit_urls(addresses: Iterable[tuple[str, str]], unwanted: frozenset[str] = UN
     separate: set[tuple[str, str]] = set()
     for host, path in addresses:
         by_host.setdefault(host, set()).update(LETTERS.findall(path.lower()))
-        separate.update((host, w) for w in separate_words(host, path))
-    counts = Counter(w for _, w in separate)
+        if word_counts is None:
+            separate.update((host, w) for w in separate_words(host, path))
+    counts = Counter(w for _, w in separate) if word_counts is None else Counter(word_counts)
     for word in unwanted:
         counts[word] += 1
     total = sum(counts.values())
@@ -158,8 +173,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[tuple[str, str
 
 
 def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdict on the address of every stored page, by a model fitted on the stored addresses."""
+    """Verdict on the address of every stored page, by word counts of all stored addresses and a classifier fitted on a sample."""
     pages = read_columns(spark, base_dir, "pages", "page_id", "url")
     pairs = (pages.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")).distinct()
              .orderBy(F.xxhash64("host", "path"), "host", "path").limit(TRAINING_ROWS))
-    return judge_urls(pages, fit_urls((r.host, r.path) for r in pairs.collect()))
+    return judge_urls(pages, fit_urls(((r.host, r.path) for r in pairs.collect()), count_words(pages)))

@@ -112,6 +112,15 @@ def test_names_joined_in_fitted_hosts_are_split():
     assert model.score("cheappills.net", "/cheappills/a") > 0 > model.score("oldtown.net", "/a")
 
 
+def test_words_of_all_addresses_are_known(spark, scratch, monkeypatch):
+    names = [(prose(i, 1) + "qu", prose(i + 50, 1) + "zz") for i in range(30)]
+    spark.createDataFrame([(i, f"http://{a}-{b}.com/") for i, (a, b) in enumerate(names)], "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 2)
+    monkeypatch.setattr(url_filter, "judge_urls", lambda pages, model: model)
+    model = url_filter.page_url_verdicts(spark, scratch)
+    assert [model.split(a + b) for a, b in names] == names
+
+
 # contamination
 
 
