@@ -1,6 +1,7 @@
 """Near-duplicate documents by weighted MinHash with darts.
 
-Every document is a weighted set of word shingles. Random darts fall on the plane of weight
+Every document is a set of word shingles, each of weight 1 however often it occurs, as documents
+are compared by their sets. Random darts fall on the plane of weight
 and rank of each shingle; where they fall depends on the shingle alone. A document keeps the
 darts below its weights, deals them over the coordinates of its signature and keeps the
 earliest of each. Documents that agree in a band of coordinates are compared exactly.
@@ -86,10 +87,10 @@ def signature_bands(texts: Sequence[str | None]) -> list[list[int]]:
     """One hash for each band of each text's signature; texts without words have none."""
     out: list[list[int]] = []
     for run in text_runs(texts):
-        owner, elements, counts = shingles(texts[run], SHINGLE_WORDS)
+        owner, elements, _ = shingles(texts[run], SHINGLE_WORDS)
         worded, owner = np.unique(owner, return_inverse=True)
         made: list[list[int]] = [[] for _ in texts[run]]
-        signatures = dart_signatures(owner, elements, 1 + np.log(counts), BANDS * BAND_SIZE)
+        signatures = dart_signatures(owner, elements, np.ones(len(elements)), BANDS * BAND_SIZE)
         bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(worded), BANDS))
         for column in np.moveaxis(signatures.reshape(-1, BANDS, BAND_SIZE), 2, 0):
             bands = mix(bands + column)

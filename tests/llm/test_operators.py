@@ -274,6 +274,12 @@ def test_duplicate_classes_equal_brute_force(table):
     assert not near_duplicates.duplicate_classes(data.limit(0)).collect()
 
 
+def test_repeats_within_a_text_keep_it_a_candidate():
+    for i in range(40):
+        once, often = near_duplicates.signature_bands([prose(i, 200), " ".join([prose(i, 200)] * 10)])
+        assert set(once) & set(often)
+
+
 def test_signatures_agree_like_weighted_similarity():
     elements, ones = np.random.default_rng(1).integers(0, 2**63, 400, dtype=np.uint64), np.ones(400)
     heavy = np.where(np.arange(400) < 100, 3.0, 1.0)
