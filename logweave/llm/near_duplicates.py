@@ -198,6 +198,10 @@ def document_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with only the document of the smallest id of each class, and all columns."""
+    """``documents`` with only the document of the smallest id of each class, and all columns.
+
+    Rows with the same id are one document and give one row; rows without an id are told apart by their text.
+    """
     others = duplicate_classes(documents).where("doc_id != class_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+    kept = documents.join(others, "doc_id", "left_anti").withColumn("text_without_id", F.when(F.col("doc_id").isNull(), F.md5("text")))
+    return kept.dropDuplicates(["doc_id", "text_without_id"]).select(*documents.columns)

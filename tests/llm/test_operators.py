@@ -270,7 +270,7 @@ def test_duplicate_classes_equal_brute_force(table):
             root = {i: low if r == high else r for i, r in root.items()}
     data = table([*docs.items(), (5, docs[5])])
     assert dict(rows(near_duplicates.duplicate_classes(data))) == root
-    assert {r.doc_id for r in near_duplicates.without_near_duplicates(data).collect()} == set(root.values())
+    assert sorted(r.doc_id for r in near_duplicates.without_near_duplicates(data).collect()) == sorted(set(root.values()))
     assert not near_duplicates.duplicate_classes(data.limit(0)).collect()
 
 
