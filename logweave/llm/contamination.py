@@ -2,12 +2,14 @@
 
 Words that a question can be re-asked with are replaced by typed placeholders: numbers, units
 after a number, and capitalised words within a sentence. Windows of five such tokens are joined
-by hash. Where windows match, the words behind the placeholders must fit together: each
+by hash, and so are windows with the names left in as lower-case words: a copy with other line breaks
+or letter case marks other words as names. Where windows match, the words behind the placeholders must fit together: each
 value of the item stands for one value of the document throughout, and the other way round.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -33,6 +35,9 @@ _GAP = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _POINT = np.array([chr(b) in ".," for b in range(256)])
 _STOP = np.array([chr(b) in ".!?:;|\n\"()" for b in range(256)])  # a capital after one of these marks no name
 
+#: Capitals beyond ASCII whose small letter has as many bytes, so that words keep their places.
+_CAPITALS = re.compile("[%s]" % "".join(c for c in map(chr, range(128, 0x10000)) if c != c.lower() and len(c.encode()) == len(c.lower().encode())))
+
 
 def _spans_hash(words: Sequence[str]) -> np.ndarray:
     raw = np.frombuffer(" ".join(words).encode(), dtype=np.uint8)
@@ -47,13 +52,15 @@ def template_tokens(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray
     """Number of its text, token hash and replaced value (0: the word itself stands) for each word."""
     coded = [(t or "").encode("utf-8", "replace") for t in texts]
     joined = b"\n".join(coded)
+    small = joined.lower() if joined.isascii() else b"\n".join(
+        c.lower() if c.isascii() else _CAPITALS.sub(lambda m: m[0].lower(), c.decode()).encode().lower() for c in coded)
     raw = np.frombuffer(joined, dtype=np.uint8)
     digit = _DIGIT[raw]
     inner = np.zeros(len(raw), dtype=bool)  # a point or comma within a number
     inner[1:-1] = _POINT[raw[1:-1]] & digit[:-2] & digit[2:]
     edge = np.flatnonzero(np.diff(np.concatenate([[True], _GAP[raw] & ~inner, [True]]).astype(np.int8)))
     start, end = edge[::2], edge[1::2]
-    words = span_hash(prefix_hash(np.frombuffer(joined.lower(), dtype=np.uint8)), start, end)
+    words = span_hash(prefix_hash(np.frombuffer(small, dtype=np.uint8)), start, end)
     owner = np.searchsorted(np.cumsum([len(c) + 1 for c in coded]), start, "right")
     stops = np.concatenate([[0], np.cumsum(_STOP[raw])])
     before = np.concatenate([[0], end[:-1]]) if len(start) else end
@@ -65,13 +72,15 @@ def template_tokens(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray
 
 
 def _windows(frame: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """``(id, at, window, slots)`` for the template windows of each text, if ``known`` is given only those in it."""
+    """``(id, at, window, slots)`` for the windows of each text, with and without placeholders for names, if ``known`` is given only those in it."""
     def cut(ids, texts):
         out: tuple[list, ...] = ([], [], [], [])
         for run in text_runs(texts):
             owner, tokens, values = template_tokens(texts[run])
             places, hashes = window_hashes(owner, tokens, WINDOW_WORDS)
-            hashes = hashes.view(np.int64)
+            _, named = window_hashes(owner, np.where(tokens == _NAME, values, tokens), WINDOW_WORDS)
+            other = named != hashes
+            places, hashes = np.concatenate([places, places[other]]), np.concatenate([hashes, named[other]]).view(np.int64)
             if known is not None and len(places):
                 hit = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
                 places, hashes = places[hit], hashes[hit]
@@ -106,7 +115,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         keys = np.zeros(1, dtype=np.int64)
     known = np.sort(keys) if len(keys) <= MOST_SENT else None
     found = _windows(documents.select("doc_id", "text"), known).withColumnsRenamed({"id": "doc_id", "at": "doc_at", "slots": "doc_slots"})
-    pairs = F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"] != 0)
+    # where only the item marks a name, the windows match by the word itself
+    pairs = F.transform(F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"] != 0), lambda s: F.struct(
+        s["slots"].alias("slots"), F.when(s["doc_slots"] == 0, s["slots"]).otherwise(s["doc_slots"]).alias("doc_slots")))
     # windows of one occurrence of an item are as far apart in the document as in the item
     occurrences = (found.join(items, "window")
                    .groupBy("doc_id", F.col("id").alias("item_id"), (F.col("doc_at") - F.col("at")).alias("shift"))

@@ -137,6 +137,14 @@ def test_changed_numbers_and_names_are_found(table, spark):
     assert not contamination.benchmark_leaks(docs.limit(0), items).collect()
 
 
+def test_copies_with_other_breaks_or_case_are_found(table, spark):
+    item = "On the way to Norwick a boy called Émile buys seven apples from Anna and eats two"
+    copies = [item, item.replace(" Norwick", "\nNorwick").replace(" Anna", "\nAnna"), item.lower(), item.upper()]
+    docs = table([(i, f"{prose(i)} {copy} {prose(i + 10)}") for i, copy in enumerate(copies)] + [(9, item.lower().replace("anna", "emma").replace("norwick", "sulm"))])
+    leaks = contamination.benchmark_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(d, s, v) for d, _, s, v in rows(leaks)] == [(i, 1.0, True) for i in range(4)]
+
+
 def test_many_benchmark_windows_give_the_same_leaks(table, spark, monkeypatch):
     docs, items = table([(i, prose(i)) for i in range(20)]), spark.createDataFrame([(1, prose(3, 40)), (2, prose(77))], "item_id long, text string")
     few = rows(contamination.benchmark_leaks(docs, items))
