@@ -210,6 +210,30 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p") == ""
 
 
+STORY = "The river rose in the night and the town woke up to water. " * 4
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="overflow-hidden">{}</div>', '<div class="has-sidebar">{}</div>', '<div class="no-sidebar">{}</div>',
+    '<div class="header-image">{}</div>', '<div class="search-result">{}</div>', '<div class="side-by-side">{}</div>',
+    '<article title="The hidden city">{}</article>', '<div data-hidden="false">{}</div>', '<div data-id="menu-7">{}</div>',
+    '<form action="/page" method="post"><nav><a href="/">Home</a></nav>{}<footer>All rights reserved.</footer></form>',
+    "<p data-x=it's>{}</p><p>It's over.</p>", '<div id="sidebar-content-wrap"><h1>Flood</h1>{}</div>', "<p a=1/b = '>' c>{}</p>"])
+def test_names_around_a_text_do_not_condemn_it(around):
+    text = page_text.main_text(f"<body><nav><a href=a>News</a></nav>{around.format(f'<p>{STORY}</p>')}<footer>Imprint</footer></body>")
+    assert STORY.strip() in text and "News" not in text and "Imprint" not in text and "Home" not in text
+
+
+@pytest.mark.parametrize("beside", [
+    '<div class="site-footer">{}</div>', '<div id="comments"><article class="comment-body">{}</article></div>', "<form>{}</form>",
+    '<section class="commentList">{}</section>', '<div class="ad-container wide">{}</div>', '<div id=menu-7>{}</div>',
+    '<div hidden>{}</div>', '<div class=hidden>{}</div>', '<div role="complementary">{}</div>', "<p style='color: red; display: none'>{}</p>"])
+def test_boilerplate_beside_the_text_goes(beside):
+    """Also where it is longer than the text itself."""
+    other = "I think that this was a very good thing to read today. " * 9
+    assert page_text.main_text(f"<article><h1>Flood</h1><p>{STORY}</p></article>{beside.format(f'<p>{other}</p>')}") == f"Flood\n{STORY.strip()}"
+
+
 def test_script_code_hides_no_text():
     story = "<article><p>The whole story is told here, from the first word on.</p></article>"
     told = "The whole story is told here, from the first word on."
