@@ -52,6 +52,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``frame`` has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(frame: DataFrame) -> DataFrame:
     """Write ``frame`` once to the shared checkpoint folder and go on from the files, so that
     later steps neither repeat its work nor depend on what single executors hold."""

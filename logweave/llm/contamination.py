@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.common import map_columns, read_columns, saved
-from logweave.llm.hashing import prefix_hash, span_hash, text_runs, window_hashes
+from logweave.llm.hashing import mix, prefix_hash, span_hash, text_runs, window_hashes
 
 WINDOW_WORDS = 5
 #: Share of an item's windows that a document must hold.
@@ -71,36 +71,51 @@ def template_tokens(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray
     return owner, np.where(kinds > 0, kinds, words), np.where(kinds > 0, words, np.uint64(0))
 
 
-def _windows(frame: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """``(id, at, window, slots)`` for the windows of each text, with and without placeholders for names, if ``known`` is given only those in it."""
+def _windows(frame: DataFrame, known: np.ndarray | None, short: Sequence[int] | None = None) -> DataFrame:
+    """``(id, at, window, slots, size)`` for the windows of each text, with and without placeholders for names.
+
+    Only windows in ``known`` are returned, if it is given. Exact words are also hashed in windows of each of the ``short`` sizes, or,
+    if that is None, in one window for each text that is itself so short; ``size`` is 0 for all other windows.
+    """
     def cut(ids, texts):
-        out: tuple[list, ...] = ([], [], [], [])
+        out: tuple[list, ...] = ([], [], [], [], [])
         for run in text_runs(texts):
             owner, tokens, values = template_tokens(texts[run])
+            exact = np.where(values > 0, values, tokens)
             places, hashes = window_hashes(owner, tokens, WINDOW_WORDS)
             _, named = window_hashes(owner, np.where(tokens == _NAME, values, tokens), WINDOW_WORDS)
             other = named != hashes
-            places, hashes = np.concatenate([places, places[other]]), np.concatenate([hashes, named[other]]).view(np.int64)
+            found = [(places, hashes, 0), (places[other], named[other], 0)]
+            words = np.bincount(owner)[owner] if len(owner) else owner
+            for size in range(1, WINDOW_WORDS) if short is None else short:
+                places, hashes = window_hashes(owner, exact, size)
+                whole = words[places] == size if short is None else words[places] >= size
+                found.append((places[whole], mix(hashes[whole] + np.uint64(size)), size))
+            sizes = np.concatenate([np.full(len(p), size) for p, _, size in found])
+            places = np.concatenate([p for p, _, _ in found])
+            hashes = np.concatenate([h for _, h, _ in found]).view(np.int64)
             if known is not None and len(places):
                 hit = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-                places, hashes = places[hit], hashes[hit]
+                places, hashes, sizes = places[hit], hashes[hit], sizes[hit]
             firsts = np.searchsorted(owner, owner[places])
-            padded = np.concatenate([values, np.zeros(WINDOW_WORDS, np.uint64)]).view(np.int64)
+            slot = np.minimum(places[:, None] + np.arange(WINDOW_WORDS), max(len(owner) - 1, 0))
+            same = (places[:, None] + np.arange(WINDOW_WORDS) == slot) & (owner[slot] == owner[places][:, None]) & (sizes == 0)[:, None]
             out[0].extend(ids[run][i] for i in owner[places].tolist())
             out[1].extend((places - firsts).tolist())
             out[2].extend(hashes.tolist())
-            out[3].extend(padded[places[:, None] + np.arange(WINDOW_WORDS)].tolist())
+            out[3].extend(np.where(same, values[slot].view(np.int64), 0).tolist())
+            out[4].extend(sizes.tolist())
         return out
 
-    return map_columns(frame, cut, "id long, at int, window long, slots array<long>")
+    return map_columns(frame, cut, "id long, at int, window long, slots array<long>, size int")
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, share, verbatim)`` for every document that holds a benchmark item.
 
     ``share`` is the part of the item's windows found in the document, 0.8 or more; ``verbatim`` is
-    false where values were changed. Items of fewer than five words are only found in texts that
-    consist of them. Null and empty texts match nothing; repeated rows change nothing; other columns
+    false where values were changed. Items of fewer than five words are found wherever their exact words stand,
+    and with changed values only in texts that consist of them. Null and empty texts match nothing; repeated rows change nothing; other columns
     are ignored; an empty table on either side gives an empty result.
 
     Benchmark windows up to a fixed number are sent to all tasks as a filter; beyond it all
@@ -114,7 +129,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not len(keys):
         keys = np.zeros(1, dtype=np.int64)
     known = np.sort(keys) if len(keys) <= MOST_SENT else None
-    found = _windows(documents.select("doc_id", "text"), known).withColumnsRenamed({"id": "doc_id", "at": "doc_at", "slots": "doc_slots"})
+    short = [r["size"] for r in items.select("size").distinct().collect() if r["size"]]
+    found = (_windows(documents.select("doc_id", "text"), known, short).drop("size")
+             .withColumnsRenamed({"id": "doc_id", "at": "doc_at", "slots": "doc_slots"}))
     # where only the item marks a name, the windows match by the word itself
     pairs = F.transform(F.filter(F.arrays_zip("slots", "doc_slots"), lambda s: s["slots"] != 0), lambda s: F.struct(
         s["slots"].alias("slots"), F.when(s["doc_slots"] == 0, s["slots"]).otherwise(s["doc_slots"]).alias("doc_slots")))

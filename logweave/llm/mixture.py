@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.common import read_columns, saved
+from logweave.llm.common import read_columns, saved, unused_name
 
 #: Passes over a leaf's documents at most.
 MAX_EPOCHS = 3
@@ -136,6 +136,11 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The mixture with all columns of ``documents`` and the ``epoch`` that takes each row."""
-    chosen = mix_sources(_measured(documents), LEVELS, "n_tokens", TARGET_WEIGHTS).select("doc_id", "epoch").distinct()
-    return documents.drop("epoch").join(chosen, "doc_id").select(*documents.drop("epoch").columns, "epoch")
+    """The mixture with all columns of ``documents`` and the ``epoch`` that takes each row. Rows without an id are told apart by
+    their text; an ``epoch`` that ``documents`` has already is replaced."""
+    documents = documents.drop("epoch")
+    key = unused_name(documents, "row_key")
+    keyed = documents.withColumn(key, F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.md5("text")).alias("text_key")))
+    chosen = (mix_sources(_measured(keyed.withColumn("doc_id", F.col(key))), LEVELS, "n_tokens", TARGET_WEIGHTS)
+              .select(F.col("doc_id").alias(key), "epoch").distinct())
+    return keyed.join(chosen, key).select(*documents.columns, "epoch")

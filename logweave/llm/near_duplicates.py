@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.common import map_columns, read_columns, saved
+from logweave.llm.common import map_columns, read_columns, saved, unused_name
 from logweave.llm.components import connected_components
 from logweave.llm.hashing import BASE, mix, shingles, text_runs
 
@@ -203,5 +203,6 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     Rows with the same id are one document and give one row; rows without an id are told apart by their text.
     """
     others = duplicate_classes(documents).where("doc_id != class_id").select("doc_id")
-    kept = documents.join(others, "doc_id", "left_anti").withColumn("text_without_id", F.when(F.col("doc_id").isNull(), F.md5("text")))
-    return kept.dropDuplicates(["doc_id", "text_without_id"]).select(*documents.columns)
+    text_key = unused_name(documents, "text_key")
+    kept = documents.join(others, "doc_id", "left_anti").withColumn(text_key, F.when(F.col("doc_id").isNull(), F.md5("text")))
+    return kept.dropDuplicates(["doc_id", text_key]).select(*documents.columns)

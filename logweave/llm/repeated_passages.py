@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logweave.llm.common import read_columns
+from logweave.llm.common import read_columns, unused_name
 from logweave.llm.hashing import mix, powers, prefix_hash, span_hash, text_runs
 
 MATCH_BYTES = 100
@@ -41,8 +41,6 @@ SHARD_TEXT_BYTES, LEAST_SHARDS = 8_000_000, 64
 #: Text of one slice of documents.
 SLICE_TEXT_BYTES, LEAST_SLICES = 4_000_000, 64
 BATCH_SUFFIXES = 16_384
-#: Column with the number of a document's slice.
-SLICE = "_slice"
 
 
 def anchored_runs(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -137,7 +135,7 @@ def _slice_heads(documents: pa.Table, shards: int) -> pa.Table:
     if not documents.num_rows:
         return HEADS.empty_table()
     heads, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(r.head for r in slice_runs(documents))]), return_counts=True)
-    number = documents[SLICE][0].as_py()
+    number = documents.column(documents.num_columns - 1)[0].as_py()
     return _table([(shard, number, heads[part][counts[part] == 1].tobytes(), heads[part][counts[part] > 1].tobytes())
                    for shard, part in _by_shard(heads, shards)], HEADS)
 
@@ -161,7 +159,7 @@ def _slice_suffixes(documents: pa.Table, shared: pa.Table, shards: int) -> pa.Ta
     for runs in slice_runs(documents) if documents.num_rows else ():
         ids, ranges = runs.repeats
         if len(ids):
-            rows.append((-1 - documents[SLICE][0].as_py() % shards, 0, ids.tobytes(), ranges.tobytes(), b""))
+            rows.append((-1 - documents.column(documents.num_columns - 1)[0].as_py() % shards, 0, ids.tobytes(), ranges.tobytes(), b""))
         wanted = np.flatnonzero(np.isin(runs.head, known))
         padded = np.concatenate([np.zeros(REACH - 1, np.uint8), runs.raw, np.zeros(MATCH_BYTES, np.uint8)])
         views = np.lib.stride_tricks.sliding_window_view(padded, RECORD_BYTES)
@@ -262,20 +260,21 @@ def rewrite_documents(documents: DataFrame, rewrite: Callable[[pa.Table, list],
     total = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = max(LEAST_SHARDS, -(-total // SHARD_TEXT_BYTES))
     number = F.pmod(F.xxhash64("doc_id"), F.lit(max(LEAST_SLICES, -(-total // SLICE_TEXT_BYTES)))).cast("int")
-    sliced = documents.withColumn(SLICE, number)
-    heads = sliced.groupBy(SLICE).applyInArrow(lambda t: _slice_heads(t, shards), from_arrow_schema(HEADS))
+    slice_ = unused_name(documents, "slice")  # stays the last column
+    sliced = documents.withColumn(slice_, number)
+    heads = sliced.groupBy(slice_).applyInArrow(lambda t: _slice_heads(t, shards), from_arrow_schema(HEADS))
     shared = heads.groupBy("shard").applyInArrow(_shared_heads, from_arrow_schema(SHARED))
-    parts = (sliced.groupBy(SLICE).cogroup(shared.groupBy("slice"))
+    parts = (sliced.groupBy(slice_).cogroup(shared.groupBy("slice"))
              .applyInArrow(lambda t, known: _slice_suffixes(t, known, shards), from_arrow_schema(PARTS)))
-    ranges = parts.groupBy("shard").applyInPandas(_shard_repeats, "doc_id long, start long, end long").withColumn(SLICE, number)
+    ranges = parts.groupBy("shard").applyInPandas(_shard_repeats, "doc_id long, start long, end long").withColumn("slice", number)
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         by_id: dict[int, list] = {}
         for i, start, end in zip(*(found[c].to_pylist() for c in ("doc_id", "start", "end"))):
             by_id.setdefault(i, []).append((start, end))
-        return rewrite(table.drop_columns([SLICE]), [removed_runs(by_id.get(i, ())) for i in table["doc_id"].to_pylist()])
+        return rewrite(table.drop_columns([slice_]), [removed_runs(by_id.get(i, ())) for i in table["doc_id"].to_pylist()])
 
-    return sliced.groupBy(SLICE).cogroup(ranges.groupBy(SLICE)).applyInArrow(cut, schema)
+    return sliced.groupBy(slice_).cogroup(ranges.groupBy("slice")).applyInArrow(cut, schema)
 
 
 def removed_runs(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

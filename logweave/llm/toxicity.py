@@ -121,7 +121,9 @@ def grade_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """
     def grade(ids, texts):
         exceed = [model.exceedance(t) for t in texts]
-        return (ids, [float(e.sum()) for e in exceed], [int((e >= 0.5).sum()) for e in exceed],
+        # the probability of a grade is what is exceeded below it and not above it
+        grades = [int(np.argmax(-np.diff(e, prepend=1.0, append=0.0))) for e in exceed]
+        return (ids, [float(e.sum()) for e in exceed], grades,
                 [float(e[0]) for e in exceed], [bool(e[0] >= 0.5) for e in exceed])
 
     return map_columns(documents.select("doc_id", "text"), grade, SCHEMA)

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from logweave.llm.common import read_columns, saved
 
-#: Vectors of a shard, and queries that search it at once. Smaller tables are still cut into LEAST_SHARDS.
-SHARD_VECTORS, QUERY_BLOCK, LEAST_SHARDS = 8192, 8192, 32
+#: Components of all vectors of a shard, and of all queries that search it at once (64 MB). Few and large shards keep the
+#: copies of queries few.
+SHARD_COMPONENTS = 8_000_000
+#: Smaller tables are still cut into so many shards, as long as each has vectors for a tree of several levels.
+LEAST_SHARDS, LEAST_VECTORS = 32, 1024
 LEAF_VECTORS = 256
 NEIGHBOURS = 20
 #: Every 20th vector is searched for.
@@ -93,6 +96,11 @@ class VantageTree:
         return rows, best
 
 
+def shard_count(vectors: int, width: int) -> int:
+    """Shards for so many vectors of ``width`` components."""
+    return max(1, math.ceil(vectors * width / SHARD_COMPONENTS), min(LEAST_SHARDS, vectors // LEAST_VECTORS))
+
+
 def _usable(vector: Column) -> Column:
     """Neither null nor zero, and every component a finite number."""
     finite = lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))
@@ -110,9 +118,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, f
     """
     rows = saved(vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks"))
                  .where(F.col("vec_id").isNotNull() & _usable(F.col("vector"))).dropDuplicates(["vec_id"]))
-    count = rows.agg(F.count("*").alias("all"), F.coalesce(F.sum(F.col("asks").cast("int")), F.lit(0)).alias("asked")).first()
-    shards = max(LEAST_SHARDS, math.ceil(count["all"] / SHARD_VECTORS))
-    blocks = max(1, math.ceil(count["asked"] / QUERY_BLOCK))
+    count = rows.agg(F.count("*").alias("all"), F.coalesce(F.sum(F.col("asks").cast("int")), F.lit(0)).alias("asked"),
+                     F.max(F.size("vector")).alias("width")).first()
+    shards, blocks = shard_count(count["all"], count["width"] or 1), math.ceil(max(count["asked"], 1) * (count["width"] or 1) / SHARD_COMPONENTS)
     size = F.size("vector").alias("size")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     place = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")

@@ -84,6 +84,22 @@ def test_a_smaller_factor_leaves_out_branches():
     assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(exact, rough)]) >= 0.5
 
 
+def test_stored_vectors_are_searched_in_trees_with_inner_nodes(spark, data_root, monkeypatch):
+    from logweave.llm.common import read_columns
+    table = read_columns(spark, f"{data_root}/sf0.1", "embeddings", "vec_id", "embedding").where("embedding is not null").toPandas()
+    ids, data = table["vec_id"].to_numpy(), np.stack(table["embedding"]).astype(float)
+    shards = vector_search.shard_count(len(ids), data.shape[1])
+    for part in np.array_split(np.arange(len(ids)), shards):
+        assert isinstance(vector_search.VantageTree(ids[part], data[part]).root, tuple)
+    found = vector_search.nearest_embeddings(spark, f"{data_root}/sf0.1").orderBy("query_id", "rank").toPandas()
+    asked = np.flatnonzero(ids % 20 == 0)
+    score = data[asked] @ data.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    best = {ids[q]: ids[np.lexsort((ids, -np.round(s, 10)))[:20]].tolist() for q, s in zip(asked, score)}
+    assert found.groupby("query_id")["vec_id"].apply(list).to_dict() == best
+    assert vector_search.shard_count(10**9, 64) == 8000 and vector_search.shard_count(10, 64) == 1
+
+
 # addresses
 
 
@@ -152,6 +168,31 @@ def test_many_benchmark_windows_give_the_same_leaks(table, spark, monkeypatch):
     assert few == rows(contamination.benchmark_leaks(docs, items)) and [r[:2] for r in few] == [(3, 1)]
 
 
+def test_short_items_are_found_by_their_exact_words(table, spark):
+    docs = table([(1, f"{prose(1)}. Who wrote Faust? {prose(2)}"), (2, "who wrote\nFAUST"), (3, "Who wrote Hamlet? " + prose(3)), (4, "faust"),
+                  (5, f"{prose(4)} add 12 and 30 {prose(5)}"), (6, f"{prose(6)} add 13 and 30"), (7, None), (8, "who wrote")])
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "Add 12 and 30"), (3, prose(9, 20))], "item_id long, text string")
+    assert rows(contamination.benchmark_leaks(docs, items)) == [(1, 1, 1.0, True), (2, 1, 1.0, True), (5, 2, 1.0, True)]
+
+
+# clashing names
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    names = ["slice", "_slice", "text_key", "Row_Key", "label", "size", "bands", "epoch_", "window", "n_tokens", "form", "_0", "_hash"]
+    text = prose(1)
+    data = [(i, t, "en", "s", *range(len(names))) for i, t in [(1, text), (2, text), (3, prose(3)), (None, prose(4)), (None, prose(4)), (None, prose(5))]]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} int" for n in names))
+    unique = near_duplicates.without_near_duplicates(docs)
+    assert unique.columns == docs.columns and unique.count() == 4
+    cut = repeated_passages.without_repeated_passages(unique)
+    assert cut.columns == docs.columns and rows(cut) == rows(unique)
+    mixed = mixture.mixed_documents(cut)
+    assert mixed.columns == [*docs.columns, "epoch"] and {tuple(r)[4:-1] for r in mixed.collect()} == {tuple(range(len(names)))}
+    everything = mixture.mix_sources(mixture._measured(cut), ["lang"], "n_tokens", {}, budget_share=1.0)
+    assert everything.count() == 4
+
+
 # repeated passages
 
 
@@ -188,7 +229,7 @@ def test_levels_of_the_index_merge_and_find_all(monkeypatch):
     import pandas as pd
     import pyarrow as pa
     docs = {i: prose(i % 7, 60) for i in range(12)}
-    slices = [pa.table({"doc_id": [i], "text": [t], repeated_passages.SLICE: [i]}) for i, t in docs.items()]
+    slices = [pa.table({"doc_id": [i], "text": [t], "slice": [i]}) for i, t in docs.items()]
     heads = np.unique(np.concatenate([r.head for s in slices for r in repeated_passages.slice_runs(s)]))
     known = pa.table({"heads": [heads.tobytes()]})
     parts = pd.concat([repeated_passages._slice_suffixes(s, known, 1).to_pandas() for s in slices])
@@ -227,7 +268,7 @@ def test_names_around_a_text_do_not_condemn_it(around):
 @pytest.mark.parametrize("beside", [
     '<div class="site-footer">{}</div>', '<div id="comments"><article class="comment-body">{}</article></div>', "<form>{}</form>",
     '<section class="commentList">{}</section>', '<div class="ad-container wide">{}</div>', '<div id=menu-7>{}</div>',
-    '<div hidden>{}</div>', '<div class=hidden>{}</div>', '<div role="complementary">{}</div>', "<p style='color: red; display: none'>{}</p>"])
+    '<div hidden>{}</div>', '<div class=hidden>{}</div>', '<div role="complementary">{}</div>', "<div style='color: red; display: none'>{}</div>"])
 def test_boilerplate_beside_the_text_goes(beside):
     """Also where it is longer than the text itself."""
     other = "I think that this was a very good thing to read today. " * 9
@@ -278,6 +319,8 @@ def test_severity_rises_with_marker_words(table, spark):
     got = {r.doc_id: r for r in toxicity.grade_toxicity(docs, model).collect()}
     assert [got[i].toxic for i in range(1, 6)] == [False, True, True, False, False]
     assert got[1].severity < got[2].severity < got[3].severity and list(model.thresholds) == sorted(model.thresholds)
+    model = toxicity.SeverityModel({}, -np.log([0.52 / 0.48, 0.42 / 0.58, 0.375 / 0.625]))  # grades have 0.48, 0.1, 0.045 and 0.375
+    assert toxicity.grade_toxicity(docs, model).first().grade == 0
     empty = toxicity.fit_from_labels(spark.createDataFrame([], "text string, label int"))
     assert not toxicity.grade_toxicity(docs, empty).where("toxic").count()
 
