@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logweave.sources.tables import load_table
+from logweave.sources.tables import files_per_batch, load_table, stream_table
+from logweave.streaming.ordered import replay_delay
 
 # SQL form of the same view, shared by the statements beside the access queries.
 ACCESS_RECORDS_SQL = "SELECT DISTINCT * FROM access_log"
@@ -18,7 +20,18 @@ def access_records(spark: SparkSession, base_dir: str, *columns: str) -> DataFra
     return (logs.select("log_id", *columns) if columns else logs).distinct()
 
 
-def first_deliveries(stream: DataFrame, *columns: str, wait: str = "2 hours") -> DataFrame:
+#: How long a redelivered copy may follow its record on a live stream.
+COPY_WAIT = "2 hours"
+
+
+def access_replay(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
+    """The stored log as a stream, and how long copies have to be waited for: longer where its files aren't in arrival order."""
+    logs = load_table(spark, base_dir, "access_log")
+    wait = replay_delay(logs, F.unix_millis("arrival_ts"), least_ms=7_200_000)
+    return stream_table(spark, base_dir, "access_log", files_per_batch(logs)), wait
+
+
+def first_deliveries(stream: DataFrame, *columns: str, wait: str = COPY_WAIT) -> DataFrame:
     """The access stream without redelivered copies: ``log_id``, ``arrival_ts`` and the named columns, or
     all of them. Name them where micro-batches follow, which always carry every column. Arrival times rise along the stream and a copy
     repeats its record's, so whatever lies further back than ``wait`` is a copy: its state can

@@ -13,9 +13,11 @@ from logweave.operators.ranking import top_n_per_group
 from logweave.operators.windows import window_start, with_sliding
 from logweave.operators.cells import apply_cell_mutations
 from logweave.session import new_run_dir
-from logweave.sources.tables import load_table, stream_table
-from logweave.streaming.runner import before_end_marker, data_filter, marked_source, run_bounded
-from logweave.streaming.sinks import idempotent_append, read_batches
+from logweave.sources.tables import files_per_batch, load_table, stream_table
+from logweave.streaming.fs import make_folder
+from logweave.streaming.ordered import replay_delay
+from logweave.streaming.runner import marked_source, run_bounded
+from logweave.streaming.sinks import batch_folder, read_batches
 
 HOT_WINDOW_MS = 10 * 60 * 1000
 HOT_SLIDE_MS = 60 * 1000
@@ -99,32 +101,59 @@ def hot_items_batch(behaviors: DataFrame, n: int = HOT_TOP_N) -> DataFrame:
 
 # ---------------------------------------------------------------- hot items (stream job)
 
-def hot_items_stream_counts(stream: DataFrame, delay: str = "30 minutes",
-                            size: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
-    """Windowed counts of a behaviour stream; a window is emitted once, when it closes.
-
-    Two chained event-time aggregations: counts per slide-sized window first (each row
-    updates one state entry, and a hot product collapses to one row per minute), then
-    sliding sums over those counts, placed by ``window_time`` of the minute window."""
-    live = (stream.withWatermark("event_ts", delay)
-            .where(data_filter(F.col("behavior").isNotNull(), "event_ts"))
-            .where(before_end_marker("event_ts")))
-    per_slide = (live.groupBy(F.window("event_ts", slide).alias("m"), norm_key("behavior").alias("behavior"),
-                              "product_id")
-                 .agg(F.count(F.lit(1)).alias("n")))
-    return (per_slide.groupBy(F.window(F.window_time("m"), size, slide).alias("w"), "behavior", "product_id")
-            .agg(F.sum("n").alias("cnt"))
-            .select(ts_to_ms("w.end").alias("window_end_ms"), "behavior", "product_id", "cnt"))
+MINUTES_SCHEMA = "minute_ms BIGINT, behavior STRING, product_id STRING, n BIGINT"
+CLOCK_SCHEMA = "high_ms BIGINT, open ARRAY<STRUCT<batch_id: BIGINT, first: BIGINT, last: BIGINT>>"
+
+
+def hot_items_writer(out_dir: str, n: int = HOT_TOP_N, delay_ms: int = 1_800_000, size_ms: int = 600_000, slide_ms: int = 60_000):
+    """``foreachBatch`` function that ranks each sliding window once, when the stream is ``delay_ms`` past its end.
+
+    A micro-batch adds its counts per minute, and a clock: the latest event time so far, and which batches hold minutes of windows that are
+    still open. Windows that the clock has passed since the last batch are then summed from those minutes. Actions whose last window
+    is closed already go to the side output ``late``. All of it is stored by batch id, so a replayed batch rewrites its own files.
+    """
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"batch={batch_id:012d}"
+        high, held = 0, []
+        if batch_id:
+            high, held = spark.read.schema(CLOCK_SCHEMA).parquet(batch_folder(os.path.join(out_dir, "clock"), batch_id - 1)).first()
+        closed = high - delay_ms
+        minute = F.floor(ts_to_ms("event_ts") / slide_ms).cast("bigint") * slide_ms
+        own = batch_folder(os.path.join(out_dir, "minutes"), batch_id)
+        # rows without a behaviour aren't counted, but they move the clock
+        (batch.where("event_ts is not null").groupBy(minute.alias("minute_ms"), norm_key("behavior").alias("behavior"), "product_id")
+         .agg(F.count("*").alias("n"), F.max(ts_to_ms("event_ts")).alias("high_ms")).write.mode("overwrite").parquet(own))
+        live, late = F.col("behavior").isNotNull(), F.col("minute_ms") + size_ms <= closed
+        found = spark.read.schema(f"{MINUTES_SCHEMA}, high_ms BIGINT").parquet(own).agg(
+            F.coalesce(F.max("high_ms"), F.lit(0)).alias("high"), F.count_if(live & late).alias("late"),
+            F.min(F.when(live & ~late, F.col("minute_ms"))).alias("first"), F.max(F.when(live & ~late, F.col("minute_ms"))).alias("last")).first()
+        if found["late"]:
+            batch.where(live & (minute + size_ms <= closed)).write.mode("overwrite").parquet(os.path.join(out_dir, "late", folder))
+        high = max(high, found["high"])
+        held = [tuple(h) for h in held] + ([(batch_id, found["first"], found["last"])] if found["last"] is not None else [])
+        still_open = [h for h in held if h[2] + size_ms > high - delay_ms]
+        spark.createDataFrame([(high, still_open)], CLOCK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "clock", folder))
+
+        touched = [batch_folder(os.path.join(out_dir, "minutes"), h[0]) for h in held if h[1] < high - delay_ms]
+        if not touched:
+            return
+        minutes = spark.read.schema(MINUTES_SCHEMA).parquet(*touched).where(
+            live & (F.col("minute_ms") + size_ms > closed) & (F.col("minute_ms") < high - delay_ms))
+        ends = F.explode(F.sequence(F.col("minute_ms") + slide_ms, F.col("minute_ms") + size_ms, F.lit(slide_ms)))
+        windows = (minutes.groupBy("minute_ms", "behavior", "product_id").agg(F.sum("n").alias("n"))
+                   .withColumn("window_end_ms", ends).where((F.col("window_end_ms") > closed) & (F.col("window_end_ms") <= high - delay_ms))
+                   .groupBy("window_end_ms", "behavior", "product_id").agg(F.sum("n").alias("cnt")))
+        rank_hot_items(windows, n).write.mode("overwrite").parquet(os.path.join(out_dir, "ranked", folder))
+    return _write
 
 
 def start_hot_items_stream(stream: DataFrame, out_dir: str, checkpoint: str, n: int = HOT_TOP_N,
-                           available_now: bool = True, delay: str = "30 minutes"):
-    """Rank each closed window inside ``foreachBatch``: all counts of a window close in the
-    same micro-batch, so ranking needs no state, and a replayed batch overwrites itself."""
-    counts = hot_items_stream_counts(stream, delay)
-    writer = (counts.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(idempotent_append(out_dir, lambda b, _id: rank_hot_items(b, n))))
+                           available_now: bool = True, delay_ms: int = 1_800_000):
+    """Top products of every sliding window of a behaviour stream, and a side output of actions later than ``delay_ms``."""
+    for output in ("ranked", "late"):
+        make_folder(stream.sparkSession, os.path.join(out_dir, output))
+    writer = (stream.select("event_ts", "behavior", "product_id", "user_id", "category_id").writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(hot_items_writer(out_dir, n, delay_ms)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
@@ -137,10 +166,12 @@ def hot_items_top3(spark: SparkSession, base_dir: str) -> DataFrame:
     minutes of event time, computed by the streaming job over the behaviours table."""
     run = new_run_dir(spark, "hot_items")
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    src = marked_source(spark, stream_table(spark, base_dir, "behaviors"), run)
-    run_bounded(spark, lambda: start_hot_items_stream(src, out, ck), src.schema, run, "event_ts",
-                marker_first=True)
-    return read_batches(spark, out, HOT_ITEMS_SCHEMA)
+    stored = load_table(spark, base_dir, "behaviors")
+    files, delay = files_per_batch(stored), replay_delay(stored, ts_to_ms("event_ts"), 1_800_000)
+    src = marked_source(spark, stream_table(spark, base_dir, "behaviors", files), run)
+    run_bounded(spark, lambda: start_hot_items_stream(src, out, ck, delay_ms=int(delay.split()[0])), src.schema, run, "event_ts",
+                marker_first=files is None)
+    return read_batches(spark, os.path.join(out, "ranked"), HOT_ITEMS_SCHEMA)
 
 
 def hot_items_report(spark: SparkSession, base_dir: str) -> DataFrame:

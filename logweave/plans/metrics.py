@@ -71,6 +71,17 @@ FROM metric_snapshots WHERE NOT is_deleted AND create_time BETWEEN 1772496000 AN
 """
 
 
+def first_bean(fields):
+    """The first bean of a stored response, each of ``fields`` as text."""
+    beans = f"beans ARRAY<STRUCT<{', '.join(f'{f}: STRING' for f, _t in fields)}>>"
+    return F.get(F.from_json("payload", beans)["beans"], F.lit(0))
+
+
+def bean_figures(fields) -> list:
+    """Typed columns of ``fields`` from the column ``bean``."""
+    return [F.col(f"bean.{f}").try_cast(t).alias(snake_case(f)) for f, t in fields]
+
+
 def flatten_metric_snapshots(snapshots: DataFrame, kind: str, fields) -> DataFrame:
     """Typed metrics from the first bean of each stored JSON response of one kind.
 
@@ -78,11 +89,8 @@ def flatten_metric_snapshots(snapshots: DataFrame, kind: str, fields) -> DataFra
     strings; ``try_cast`` then gives the typed value, and a missing field, empty beans or
     unparsable JSON all give null instead of failing the job.
     """
-    beans = f"beans ARRAY<STRUCT<{', '.join(f'{f}: STRING' for f, _t in fields)}>>"
-    s = (snapshots.where(F.col("kind") == kind)
-         .withColumn("bean", F.get(F.from_json("payload", beans)["beans"], F.lit(0))))
-    cols = [F.col(f"bean.{f}").try_cast(t).alias(snake_case(f)) for f, t in fields]
-    return s.select("snapshot_id", "cluster", "create_time", "is_deleted", *cols)
+    s = snapshots.where(F.col("kind") == kind).withColumn("bean", first_bean(fields))
+    return s.select("snapshot_id", "cluster", "create_time", "is_deleted", *bean_figures(fields))
 
 
 def _store(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:

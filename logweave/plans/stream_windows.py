@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import norm_key, norm_upper
 from logweave.operators.scan import running_aggregate
 from logweave.operators.windows import window_start, with_sliding, with_tumbling
-from logweave.plans.access_common import first_deliveries
+from logweave.plans.access_common import COPY_WAIT, access_replay, first_deliveries
 from logweave.session import new_run_dir
-from logweave.sources.tables import stream_table
+from logweave.sources.tables import files_per_batch, load_table, stream_table
 from logweave.streaming.runner import run_available
 from logweave.streaming.sinks import read_batches
 from logweave.streaming.windows import run_windowed, s_ts, start_incremental
@@ -24,8 +24,11 @@ def _incremental(spark: SparkSession, base_dir: str, table: str, label: str, par
                  columns: list[str], dedup: bool = False):
     run = new_run_dir(spark, label)
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    stream = stream_table(spark, base_dir, table)
-    stream = first_deliveries(stream, *columns) if dedup else stream.select(*columns)
+    if dedup:
+        stream, wait = access_replay(spark, base_dir)
+        stream = first_deliveries(stream, *columns, wait=wait)
+    else:
+        stream = stream_table(spark, base_dir, table, files_per_batch(load_table(spark, base_dir, table))).select(*columns)
     run_available(lambda: start_incremental(stream, partial, out, ck))
     return read_batches(spark, out, partial_schema)
 
@@ -155,6 +158,7 @@ def late_split_writer(out_dir: str, size_ms: int = 5000, chunk_ms: int = 1000):
         r = (batch.select("log_id", "event_ms", "arrival_ts", "traffic", norm_key("domain").alias("domain"))
              .withColumn("arrival_us", F.unix_micros("arrival_ts"))
              .withColumn("window_end_ms", window_start("event_ms", size_ms) + F.lit(size_ms)))
+        r = r.persist()  # the scan below reads the batch several times
         seen = running_aggregate(r, [], ["arrival_us", "log_id"], "event_ms", "seen", "max", chunk_ms * 1000,
                                  inclusive=False)
         flagged = (seen.withColumn("seen", F.greatest("seen", prior))
@@ -172,18 +176,21 @@ def late_split_writer(out_dir: str, size_ms: int = 5000, chunk_ms: int = 1000):
              .write.mode("overwrite").parquet(os.path.join(out_dir, "hwm", folder)))
         finally:
             flagged.unpersist()
+            r.unpersist()
     return _write
 
 
-def start_late_split(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    w = (first_deliveries(stream, "event_ms", "domain", "traffic").writeStream.option("checkpointLocation", checkpoint).foreachBatch(late_split_writer(out_dir)))
+def start_late_split(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, wait: str = COPY_WAIT):
+    w = (first_deliveries(stream, "event_ms", "domain", "traffic", wait=wait).writeStream
+         .option("checkpointLocation", checkpoint).foreachBatch(late_split_writer(out_dir)))
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
 
 
 def _late_run(spark: SparkSession, base_dir: str) -> str:
     run = new_run_dir(spark, "late_split")
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    run_available(lambda: start_late_split(stream_table(spark, base_dir, "access_log"), out, ck))
+    stream, wait = access_replay(spark, base_dir)
+    run_available(lambda: start_late_split(stream, out, ck, wait=wait))
     return out
 
 

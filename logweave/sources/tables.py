@@ -35,6 +35,15 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+#: Files of a stored table that a replay reads in one micro-batch.
+REPLAY_FILES = 64
+
+
+def files_per_batch(table: DataFrame) -> int | None:
+    """Rate limit for replaying a stored table; None where all its files fit in one micro-batch."""
+    return REPLAY_FILES if len(table.inputFiles()) > REPLAY_FILES else None
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as an unbounded file stream.

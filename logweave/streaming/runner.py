@@ -13,7 +13,7 @@ so the optimizer keeps it above the watermark).
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,19 +93,23 @@ def run_daily(table: DataFrame, time_col: str, run_dir: str, start: Callable[[Da
         run_available(lambda: start(stream))
 
 
-def run_bounded(spark: SparkSession, start: Callable[[], StreamingQuery], schema, run_dir: str,
+def run_bounded(spark: SparkSession, start: Callable[[], StreamingQuery], schema, run_dir: str | Sequence[str],
                 time_col: str, drain: bool = True, unit: str = "ms", marker_first: bool = False) -> None:
     """Run a job over all available input, then (``drain``) close its remaining windows.
 
     With ``marker_first`` the end marker is published before the run. That is only right
     when the data source has no rate limit, so all data and the marker are read in the
     first micro-batch (the watermark moves only after it); the job then runs once. A
-    rate-limited source needs the default: data first, then the marker in a second run."""
+    rate-limited source needs the default: data first, then the marker in a second run.
+    ``run_dir`` is the folder of the marked source, or one for each of several sources."""
+    folders = [run_dir] if isinstance(run_dir, str) else run_dir
     if drain and marker_first:
-        write_end_marker(spark, schema, run_dir, time_col, unit)
+        for folder in folders:
+            write_end_marker(spark, schema, folder, time_col, unit)
         run_available(start)
         return
     run_available(start)
     if drain:
-        write_end_marker(spark, schema, run_dir, time_col, unit)
+        for folder in folders:
+            write_end_marker(spark, schema, folder, time_col, unit)
         run_available(start)

@@ -2,63 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from logweave.streaming.ordered import in_event_order
+
 EXPIRING_OUTPUT = "user_id STRING, cnt LONG, last_ms LONG, live BOOLEAN"
-EXPIRING_STATE = "cnt LONG, last_ms LONG, last_id LONG"
 
 
-def expiring_counter(ttl_ms: int):
-    """State function: a running count per key that restarts after a gap of more than
-    ``ttl_ms`` and is removed once the event-time watermark passes ``last + ttl_ms``.
+def expiring_counts_stream(stream: DataFrame, ttl_ms: int = 100_000) -> DataFrame:
+    """Running count per ``user_id`` that restarts after a gap of more than ``ttl_ms``, over a stream with an ``event_ts`` watermark.
 
-    Rows of a key can arrive in several chunks and out of order within a batch; they are
-    gathered and sorted by (event_ms, log_id) before the count is advanced (vectorised:
-    the count restarts at the last gap larger than ``ttl_ms``). Each call emits the key's
-    current count (``live`` true) or, on timeout, its removal (``live`` false).
+    Records are counted in the order of (``event_ms``, ``log_id``), copies once. Each micro-batch returns the current count of the users it
+    touches, ``live`` being true. A user is removed from the state when the watermark is more than ``ttl_ms`` past the last record, with
+    a last row whose ``live`` is false.
     """
-    import numpy as np
-
-    def _fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.hasTimedOut:
-            cnt, last_ms, _ = state.get
-            state.remove()
-            yield pd.DataFrame({"user_id": [user], "cnt": [cnt], "last_ms": [last_ms], "live": [False]})
-            return
-        frames = list(pdfs)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames)
-        t = rows["event_ms"].to_numpy(dtype="int64")
-        lid = rows["log_id"].to_numpy(dtype="int64")
-        order = np.lexsort((lid, t))
-        t, lid = t[order], lid[order]
-        if state.exists:
-            cnt, last_ms, last_id = state.get
-            keep = ~((t == last_ms) & (lid == last_id))
-            t = t[keep]
-            prev = np.concatenate(([last_ms], t[:-1]))
-        else:
-            cnt, last_ms = 0, None
-            prev = np.concatenate(([t[0] - ttl_ms - 1], t[:-1])) if len(t) else t
-        if len(t):
-            resets = np.nonzero(t - prev > ttl_ms)[0]
-            cnt = len(t) - resets[-1] if len(resets) else cnt + len(t)
-            last_ms, last_id = int(t[-1]), int(lid[keep][-1] if state.exists else lid[-1])
-            state.update((int(cnt), last_ms, last_id))
-        state.setTimeoutTimestamp(last_ms + ttl_ms)
-        yield pd.DataFrame({"user_id": [user], "cnt": [int(cnt)], "last_ms": [last_ms], "live": [True]})
-    return _fn
-
-
-def expiring_counts_stream(stream: DataFrame, ttl_ms: int = 100_000) -> DataFrame:
-    """Per-user expiring counts over a stream with an ``event_ts`` watermark."""
-    return (stream.groupBy("user_id")
-            .applyInPandasWithState(expiring_counter(ttl_ms), EXPIRING_OUTPUT, EXPIRING_STATE, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+    def advance(key: tuple, known: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+        t = rows["event_ms"].to_numpy()
+        last, cnt = known or (int(t[0]) - ttl_ms - 1, 0)
+        resets = np.flatnonzero(np.diff(t, prepend=last) > ttl_ms)
+        memory = (int(t[-1]), int(len(t) - resets[-1] if len(resets) else cnt + len(t)))
+        return memory, current(key, memory, True)
+
+    def current(key: tuple, known: tuple, live: bool = False) -> pd.DataFrame:
+        return pd.DataFrame({"user_id": [key[0]], "cnt": [known[1]], "last_ms": [known[0]], "live": [live]})
+
+    return in_event_order(stream.select("user_id", "event_ts", "event_ms", "log_id"), ["user_id"], "event_ms", ["log_id"], advance,
+                          "last_ms LONG, cnt LONG", EXPIRING_OUTPUT, preview=True, idle_ms=ttl_ms, forget=current)
 
 
 COUNT_WINDOW_OUTPUT = "sensor_id STRING, group_no LONG, last_time_s LONG, temp_sum DOUBLE"

@@ -12,11 +12,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.session import new_run_dir
-from logweave.sources.tables import stream_table
+from logweave.sources.tables import files_per_batch, load_table, stream_table
+from logweave.streaming.ordered import replay_delay
 from logweave.streaming.runner import before_end_marker, data_filter, marked_source, run_bounded
 from logweave.streaming.sinks import idempotent_append, read_batches
 
@@ -41,6 +43,11 @@ def start_windowed(stream: DataFrame, ts_col: str, delay: str, group_cols: Seque
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
 
 
+def to_ms(delay: str) -> float:
+    """Milliseconds of a watermark delay such as ``30 minutes``."""
+    return pd.Timedelta(delay).total_seconds() * 1000
+
+
 def run_windowed(spark: SparkSession, base_dir: str, table: str, label: str, out_schema: str,
                  ts_col: str, marker_col: str, with_ts: Callable[[DataFrame], DataFrame], unit: str = "ms",
                  **job) -> DataFrame:
@@ -50,10 +57,14 @@ def run_windowed(spark: SparkSession, base_dir: str, table: str, label: str, out
     column that carries the end-of-input marker's time."""
     run = new_run_dir(spark, label)
     out, ck = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    src = marked_source(spark, stream_table(spark, base_dir, table), run)
+    stored = load_table(spark, base_dir, table)
+    files = files_per_batch(stored)
+    if files is not None:  # state must wait for rows that lie far behind in the order of the files
+        job["delay"] = replay_delay(stored, F.unix_millis(with_ts(stored)[ts_col]), int(to_ms(job["delay"])))
+    src = marked_source(spark, stream_table(spark, base_dir, table, files), run)
     stream = with_ts(src)
     run_bounded(spark, lambda: start_windowed(stream, ts_col, out_dir=out, checkpoint=ck, **job),
-                src.schema, run, marker_col, unit=unit, marker_first=True)
+                src.schema, run, marker_col, unit=unit, marker_first=files is None)
     return read_batches(spark, out, out_schema)
 
 

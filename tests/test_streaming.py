@@ -51,7 +51,8 @@ def test_hot_items_stream_equals_batch_over_three_batches(spark, sf, scratch):
         return B.start_hot_items_stream(src, out, ck)
 
     run_bounded(spark, start, src.schema, run, "event_ts")
-    got = read_batches(spark, out, B.HOT_ITEMS_SCHEMA)
+    ranked = os.path.join(out, "ranked")
+    got = read_batches(spark, ranked, B.HOT_ITEMS_SCHEMA)
     batches = {r[0] for r in got.select(F.input_file_name()).collect()}
     assert len({b.split("batch=")[1][:12] for b in batches}) >= 2
     con = oracle.duck_connection(sf)
@@ -59,7 +60,25 @@ def test_hot_items_stream_equals_batch_over_three_batches(spark, sf, scratch):
     assert ok, msg
     before = got.count()
     run_available(start)  # restart from the checkpoint: nothing is published twice
-    assert read_batches(spark, out, B.HOT_ITEMS_SCHEMA).count() == before
+    assert read_batches(spark, ranked, B.HOT_ITEMS_SCHEMA).count() == before
+
+
+def test_actions_of_closed_windows_go_to_the_side_output(spark, scratch):
+    day = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    at = lambda minutes: day + dt.timedelta(minutes=minutes)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+
+    def deliver(*rows):
+        spark.createDataFrame([(u, p, None, b, t) for u, p, b, t in rows], BEHAVIORS).coalesce(1).write.mode("append").parquet(src)
+        run_available(lambda: B.start_hot_items_stream(spark.readStream.schema(BEHAVIORS).parquet(src), out, os.path.join(scratch, "ck")))
+
+    deliver(("u", "p1", "pv", at(0)), ("v", "p2", "pv", at(125)))
+    deliver(("w", "p3", "PV ", at(5)), ("w", "p4", "pv", at(100)), ("w", "p5", None, at(1)))  # two hours late, and 25 minutes late
+    deliver(("x", "p6", "pv", at(600)))
+    late = read_batches(spark, os.path.join(out, "late"), BEHAVIORS)
+    assert [r.product_id for r in late.collect()] == ["p3"]
+    ranked = read_batches(spark, os.path.join(out, "ranked"), B.HOT_ITEMS_SCHEMA).groupBy("product_id").count()
+    assert {tuple(r) for r in ranked.collect()} == {("p1", 10), ("p2", 10), ("p4", 10)}
 
 
 def test_running_words_resume_after_restart(spark, sf, scratch):
@@ -167,24 +186,56 @@ def test_upserts_of_a_new_run_replace_earlier_ones(spark, scratch):
     assert [tuple(r) for r in read_upserted(spark, out, ["word"], "word STRING, cnt BIGINT").collect()] == [("a", 3)]
 
 
-def test_recoverable_run_restarts_after_a_failure():
-    calls = []
+def test_counts_survive_failures_of_a_running_stream(spark, sf, scratch, monkeypatch):
+    """The second batch fails twice, once before and once after its rows were written."""
+    src_dir = os.path.join(scratch, "access")
+    _split_table(os.path.join(sf, "access_log.parquet"), src_dir, 4)
+    stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(src_dir)
+    failures = []
 
-    class _Done:
-        def awaitTermination(self, timeout=None):
-            return True
+    def failing_writer(out_dir):
+        write = upsert_writer(out_dir)
 
-        def exception(self):
-            return None
+        def _write(batch, batch_id):
+            if batch_id == 1 and len(failures) < 2:
+                failures.append(batch_id)
+                if len(failures) == 2:
+                    write(batch, batch_id)
+                raise RuntimeError("executor lost")
+            write(batch, batch_id)
+        return _write
+
+    monkeypatch.setattr(S, "upsert_writer", failing_writer)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    S.run_recoverable(lambda: S.start_domain_counts(stream, out, ck), retries=2, delay_s=0)
+    assert len(failures) == 2
+    ok, msg = oracle.compare(read_upserted(spark, out, ["domain"], "domain STRING, cnt BIGINT"), oracle.duck_connection(sf),
+                             S.RECOVERABLE_DOMAIN_COUNTS_SQL)
+    assert ok, msg
+    failures.clear()
+    with pytest.raises(Exception, match="executor lost"):
+        S.run_recoverable(lambda: S.start_domain_counts(stream, out + "2", ck + "2"), retries=1, delay_s=0)
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_expiring_counts_of_five_files_equal_those_of_one(spark, sf, scratch, monkeypatch, shuffled):
+    from logweave.plans import access_windows as AW
+    logs = load_table(spark, sf, "access_log")
+    logs = logs.repartition(5) if shuffled else logs.repartitionByRange(5, "arrival_ts")
+    logs.write.parquet(os.path.join(scratch, "access_log.parquet"))
+    monkeypatch.setattr("logweave.sources.tables.REPLAY_FILES", 1)
+    ok, msg = oracle.compare(S.expiring_user_counts(spark, scratch), oracle.duck_connection(sf), AW.EXPIRING_USER_COUNTS_SQL)
+    assert ok, msg
 
-    def start():
-        calls.append(1)
-        if len(calls) == 1:
-            raise RuntimeError("executor lost")
-        return _Done()
 
-    S.run_recoverable(start, retries=2, delay_s=0)
-    assert len(calls) == 2
+def test_idle_visitors_leave_the_state(spark, scratch):
+    src, out, ck = (os.path.join(scratch, n) for n in ("src", "out", "ck"))
+    for number, rows in enumerate([[(1, 1000, "a"), (2, 50_000, "a"), (3, 1000, "b")], [(4, 400_000, "c")], [(5, 500_000, "a")]]):
+        spark.createDataFrame(rows, "log_id long, event_ms long, user_id string").coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema("log_id long, event_ms long, user_id string").parquet(src)
+        query = run_available(lambda: S.start_expiring_counts(stream, out, ck, delay="10 seconds"))
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == [2, 1, 2][number]
+    assert {tuple(r) for r in S.read_live_counts(spark, out, 500_000).collect()} == {("a", 1, 500_000), ("c", 1, 400_000)}
 
 
 def test_late_split_over_batches_equals_batch(spark, sf, scratch):
