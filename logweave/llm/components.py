@@ -21,10 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        # saved, as a join can be split at a hot node only where neither side is an aggregate by node
+        low = saved(both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low")))
         large = (both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .where("a != b").distinct())
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = saved(large)
+        low = saved(large.groupBy("a").agg(F.min("b").alias("low")))
         small = large.join(low, "a")
         edges = saved(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                       .union(small.select("a", F.col("low").alias("b"))).where("a != b").distinct())
