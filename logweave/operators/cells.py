@@ -18,21 +18,14 @@ def to_cells(df: DataFrame, row_key: str, family: str, columns: Sequence[str], v
         "row_key", "family", "c.qualifier", "c.value", "version")
 
 
-def apply_cell_mutations(cells: DataFrame, mutations: DataFrame, row_keys: DataFrame | None = None) -> DataFrame:
-    """Newest cell values after puts and row deletes.
+def standing_cells(mutations: DataFrame, row: Sequence[str] = ("row_key",)) -> DataFrame:
+    """Cells that stand after all puts and row deletes, in whatever order and however often they come.
 
-    ``cells`` and ``mutations`` both carry (row_key, family, qualifier, value, version,
-    op) with op 'put' or 'delete' (a delete removes the whole row at its version). A cell
-    survives when its newest put is newer than the row's last delete. ``row_keys``
-    restricts the result to some rows (a get), as a semi join.
+    ``mutations`` has the row's key columns ``row``, ``family``, ``qualifier``, ``value``, ``version`` and ``op``: a 'put' of a cell, or a
+    'delete' of all cells of its row up to its version. Of puts with one version the largest value stays.
     """
-    allm = cells.unionByName(mutations, allowMissingColumns=True)
-    puts = allm.where(F.col("op") == "put")
-    latest = (puts.groupBy("row_key", "family", "qualifier")
-              .agg(F.max_by("value", "version").alias("value"), F.max("version").alias("version")))
-    deletes = allm.where(F.col("op") == "delete").groupBy("row_key").agg(F.max("version").alias("__del"))
-    alive = (latest.join(deletes, "row_key", "left")
-             .where(F.col("__del").isNull() | (F.col("version") > F.col("__del"))).drop("__del"))
-    if row_keys is not None:
-        alive = alive.join(row_keys.select("row_key").distinct(), "row_key", "left_semi")
-    return alive
+    puts = mutations.where("op = 'put'").groupBy(*row, "family", "qualifier").agg(F.max(F.struct("version", "value")).alias("cell"))
+    deletes = mutations.where("op = 'delete'").groupBy(*row).agg(F.max("version").alias("deleted"))
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"d.{c}")) for c in row]
+    return (puts.alias("p").join(deletes.alias("d"), same, "left").where("deleted is null or cell.version > deleted")
+            .select(*[f"p.{c}" for c in row], "family", "qualifier", "cell.value", "cell.version"))

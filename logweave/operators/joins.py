@@ -3,7 +3,8 @@
 Dimension tables are reduced to one row per key before they are joined, so a lookup never
 multiplies fact rows. No join here forces a broadcast of a table whose size is unknown:
 the planner compares the (reduced) dimension with ``spark.sql.autoBroadcastJoinThreshold``
-and falls back to a sort-merge join beyond it, and AQE splits skewed join partitions.
+and falls back to a sort-merge join beyond it. Reduced dimensions are saved before a large table is joined
+to them, as adaptive execution splits a hot key only where both sides are plain shuffles.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.columns import col_
+from logweave.session import saved
 
 
 def latest_per_key(dim: DataFrame, keys: Sequence[str], order: Sequence, values: Sequence[str]) -> DataFrame:
@@ -30,11 +32,11 @@ def latest_per_key(dim: DataFrame, keys: Sequence[str], order: Sequence, values:
 
 def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str], values: dict[str, object],
            how: str = "left") -> DataFrame:
-    """Left join of a fact table to a dimension already unique on ``on``.
+    """Left join of a fact table to a dimension already unique on ``on``, which is saved first.
 
     ``values`` maps dimension columns to the default used when there is no match.
     """
-    joined = fact.join(dim, on=list(on), how=how)
+    joined = fact.join(saved(dim), on=list(on), how=how)
     for name, default in values.items():
         if default is not None:
             joined = joined.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
@@ -82,6 +84,7 @@ def interval_lookup(fact: DataFrame, dim: DataFrame, key: str, fact_time: str,
                  .withColumn("__to", F.lead(dim_time).over(w))
                  .select(F.col(key).alias("__k"), F.col(dim_time).alias("__from"), "__to",
                          F.col(value).alias("__val")))
+    intervals = saved(intervals)
     cond = ((fact[key] == intervals["__k"]) & (fact[fact_time] >= intervals["__from"])
             & (intervals["__to"].isNull() | (fact[fact_time] < intervals["__to"])))
     return (fact.join(intervals, cond, "left")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import norm_key, ts_to_ms
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.windows import window_start, with_sliding
-from logweave.operators.cells import apply_cell_mutations
 from logweave.session import new_run_dir
+from logweave.sinks.cells import mutation_writer, read_cells
 from logweave.sources.tables import files_per_batch, load_table, stream_table
 from logweave.streaming.fs import make_folder
 from logweave.streaming.ordered import replay_delay
@@ -275,18 +275,25 @@ def products_viewed_together(spark: SparkSession, base_dir: str, n: int = 3) ->
     return top_n_per_group(counts, ["product_id"], [F.desc("together"), "other_id"], n).select("product_id", "rnk", "other_id", "together")
 
 
-def visitor_interest_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Carted and favourited products per visitor, as cells of a store that a purchase empties.
+INTEREST_ROW = "user_id STRING, product_id STRING"
+
 
-    Every action is a mutation: a put of a cell, or a delete of the row (visitor, product). The standing
-    cells are written as a table with one row per cell, which a second run over the same actions
-    replaces by the same rows, and read back from there."""
+def interest_mutations(behaviors: DataFrame) -> DataFrame:
+    """Actions as changes of the cell store: carted and favourited products are put, a purchase deletes the row."""
     kind = F.lower(F.trim("behavior"))
-    actions = load_table(spark, base_dir, "behaviors").where(kind.isin("cart", "fav", "buy"))
-    row = F.struct("user_id", "product_id")
-    mutations = actions.select(row.alias("row_key"), F.lit("interest").alias("family"), kind.alias("qualifier"), F.lit("1").alias("value"),
-                               F.col("event_ts").alias("version"), F.when(kind == "buy", "delete").otherwise("put").alias("op"))
-    cells = apply_cell_mutations(mutations.limit(0), mutations)
+    return behaviors.where(kind.isin("cart", "fav", "buy")).select(
+        "user_id", "product_id", F.lit("interest").alias("family"), kind.alias("qualifier"), F.lit("1").alias("value"),
+        F.col("event_ts").alias("version"), F.when(kind == "buy", "delete").otherwise("put").alias("op"))
+
+
+def read_interests(spark: SparkSession, table_dir: str, rows: DataFrame | None = None) -> DataFrame:
+    """Standing interests, of all visitors or of the pairs (``user_id``, ``product_id``) in ``rows``."""
+    cells = read_cells(spark, table_dir, INTEREST_ROW, rows=rows)
+    return cells.select("user_id", "product_id", F.col("qualifier").alias("cell"), F.col("version").alias("put_ts"))
+
+
+def visitor_interest_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carted and favourited products per visitor, read back from the cell store that all actions were applied to."""
     out = os.path.join(new_run_dir(spark, "interest_cells"), "cells")
-    cells.select("row_key.*", F.col("qualifier").alias("cell"), F.col("version").alias("put_ts")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    mutation_writer(out, ["user_id", "product_id"])(interest_mutations(load_table(spark, base_dir, "behaviors")), 0)
+    return read_interests(spark, out)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logweave.streaming.fs import make_folder
 
@@ -79,6 +79,15 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def saved(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` once to the shared checkpoint folder and go on from the files.
+
+    Also lets Spark split a hot key of a join with it: that works only where both sides are plain
+    shuffles, not on top of an aggregate by the same key."""
+    work_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the work root for one run of a job."""
     root = work_root(spark)

@@ -29,6 +29,15 @@ def last_number(spark: SparkSession, folder: str, prefix: str) -> int | None:
     return max((int(n) for n in entries(spark, folder, prefix) if n.isdigit()), default=None)
 
 
+def size_of(spark: SparkSession, folders: list[str]) -> int:
+    """Bytes of all files below ``folders``."""
+    total = 0
+    for folder in folders:
+        fs, p = _fs(spark, folder)
+        total += fs.getContentSummary(p).getLength()
+    return total
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Publish a finished folder under its final name (atomic on HDFS and local disks)."""
     fs, s = _fs(spark, src)

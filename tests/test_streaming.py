@@ -193,8 +193,8 @@ def test_counts_survive_failures_of_a_running_stream(spark, sf, scratch, monkeyp
     stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(src_dir)
     failures = []
 
-    def failing_writer(out_dir):
-        write = upsert_writer(out_dir)
+    def failing_writer(*args, **kwargs):
+        write = upsert_writer(*args, **kwargs)
 
         def _write(batch, batch_id):
             if batch_id == 1 and len(failures) < 2:

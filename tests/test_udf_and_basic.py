@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from logweave.operators.basic import connect, intersect, lookup_key, path_engagement, union_all
-from logweave.operators.cells import apply_cell_mutations
+from logweave.operators.cells import standing_cells
 from logweave.operators.udf import (MeanAccumulator, aggregate_custom, flat_map_rows, lookup_with_client,
                                     map_rows, partition_profile, process_window)
 
@@ -79,7 +79,7 @@ def test_cell_mutations(spark):
         "row_key STRING, family STRING, qualifier STRING, value STRING, version LONG, op STRING")
     muts = spark.createDataFrame([("r2", None, None, None, 2, "delete"), ("r1", "info", "money", "5", 4, "put")],
                                  "row_key STRING, family STRING, qualifier STRING, value STRING, version LONG, op STRING")
-    got = {(r["row_key"], r["qualifier"]): r["value"] for r in apply_cell_mutations(cells, muts).collect()}
+    got = {(r["row_key"], r["qualifier"]): r["value"] for r in standing_cells(cells.unionByName(muts)).collect()}
     assert got == {("r1", "name"): "y", ("r1", "money"): "5"}
 
 
@@ -191,7 +191,7 @@ def test_join_plans(spark, data_root):
         plan = copartitioned_join(spark, base)._jdf.queryExecution().executedPlan().toString()
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_bc)
         shuffles = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln and "ReusedExchange" not in ln]
-        assert len(shuffles) == 2, plan  # one per input, none added for the join
+        assert not shuffles, plan  # both tables are stored in buckets of the join key
         lookup = customer_nation_lookup(spark, base)._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in lookup  # the reduced nation table is under the size threshold
     finally:
