@@ -22,7 +22,7 @@ from logweave.llm.common import read_columns, saved
 #: copies of queries few.
 SHARD_COMPONENTS = 8_000_000
 #: Smaller tables are still cut into so many shards, as long as each has vectors for a tree of several levels.
-LEAST_SHARDS, LEAST_VECTORS = 32, 1024
+LEAST_SHARDS, LEAST_VECTORS = 8, 1024
 LEAF_VECTORS = 256
 NEIGHBOURS = 20
 #: Every 20th vector is searched for.
