@@ -47,7 +47,7 @@ def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((prefix[end] - prefix[start]) * powers(len(prefix))[1][start])
 
 
-def text_runs(texts: Sequence[str | None], most: int = 2_000_000) -> Iterator[slice]:
+def text_runs(texts: Sequence[str | None], most: int = 1_000_000) -> Iterator[slice]:
     """Cut a list of texts into runs of about ``most`` characters, or single longer texts, and 1,000 texts."""
     start = size = 0
     for i, text in enumerate(texts):
