@@ -18,16 +18,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     taken before rows meet, and the joins can be split where one node has very many neighbours.
     """
     edges = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+    def below(rows: DataFrame, low: DataFrame) -> DataFrame:
+        # a hot node's rows can be split only if both sides are shuffled for this join; the inverted node makes sure of that
+        node = F.bitwise_not("a").alias("node")
+        return rows.select("*", node).join(low.select(node, "low"), "node").drop("node")
+
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        # saved, as a join can be split at a hot node only where neither side is an aggregate by node
-        low = saved(both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low")))
-        large = (both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        large = (below(both, low).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .where("a != b").distinct())
-        large = saved(large)
-        low = saved(large.groupBy("a").agg(F.min("b").alias("low")))
-        small = large.join(low, "a")
+        small = below(large, large.groupBy("a").agg(F.min("b").alias("low")))
         edges = saved(small.select(F.col("b").alias("a"), F.col("low").alias("b"))
                       .union(small.select("a", F.col("low").alias("b"))).where("a != b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
