@@ -14,5 +14,6 @@ its SQL statement (for DuckDB over the same tables) beside it as a ``*_SQL`` con
 * ``metrics``        typed cluster metric snapshots, daily figures, as-of and range lookups
 * ``catalog``        partition retention and inventory, reporting months, lookups, data dictionary
 * ``micro_batches``  per-batch counts, SQL per batch, add/retract changelog
+* ``live_joins``     joins of live streams on shared keyed state
 * ``text``, ``orders``, ``engine_logs``  synonyms and segmentation; co-partitioned join; event-log metrics
 """
