@@ -3,8 +3,11 @@ rather than row-at-a-time, and each keeps Spark in charge of partitioning and sh
 
 from __future__ import annotations
 
+import asyncio
+import contextlib
+import inspect
+import threading
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,35 +28,72 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
     return df.mapInPandas(_run, schema)
 
 
+async def _ask(resolve: Callable, client: object, key: str):
+    """Await an asynchronous ``resolve``, or run a blocking one in a thread of its own, which is left behind if the call is given up."""
+    if inspect.iscoroutinefunction(resolve):
+        return await resolve(client, key)
+    loop = asyncio.get_running_loop()
+    answer = loop.create_future()
+
+    def settle(value, error):
+        if not answer.done():
+            answer.set_exception(error) if error else answer.set_result(value)
+
+    def work():
+        value = error = None
+        try:
+            value = resolve(client, key)
+        except Exception as e:
+            error = e
+        with contextlib.suppress(RuntimeError):  # the task has ended and closed the loop
+            loop.call_soon_threadsafe(settle, value, error)
+
+    threading.Thread(target=work, daemon=True).start()
+    return await answer
+
+
 def lookup_with_client(df: DataFrame, key: str, open_client: Callable[[], object],
                        resolve: Callable[[object, str], object], value_schema: str,
-                       max_workers: int = 20, timeout_s: float = 1.0) -> DataFrame:
+                       max_workers: int = 20, timeout_s: float = 1.0, outcome: str | None = None,
+                       close_client: Callable[[object], None] | None = None) -> DataFrame:
     """Enrich rows from an external service with one client per partition.
 
-    Only the distinct keys are sent: they are resolved inside ``mapInPandas`` with a
-    bounded thread pool (``max_workers`` concurrent calls, ``timeout_s`` each; a failed or
-    slow call yields null), then joined back to the rows. The service sees each key once
-    per run, not once per row."""
+    Only the distinct keys are sent, ``max_workers`` at once, and the answers are joined back to the rows: the service sees each key
+    once per run, not once per row. ``resolve`` may be an ``async`` function or a blocking one. A call without an answer after
+    ``timeout_s`` is cancelled and gives nulls, as a failed one does, and the task goes on even if the call never returns. ``outcome`` names a column
+    that tells 'answered', 'timeout' and 'failed' apart; it is null for null keys. ``close_client`` is called when a partition is done."""
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    out_schema = f"{key} string, {value_schema}"
     value_cols = [c.strip().split(" ")[0] for c in value_schema.split(",")]
+    result = "__outcome" if outcome is None else outcome
+
+    async def _resolve_all(client: object, wanted: list[str]) -> list[tuple]:
+        free = asyncio.Semaphore(max_workers)
+
+        async def one(k: str) -> tuple:
+            async with free:
+                try:
+                    value, said = await asyncio.wait_for(_ask(resolve, client, k), timeout_s), "answered"
+                except TimeoutError:
+                    value, said = None, "timeout"
+                except Exception:
+                    value, said = None, "failed"
+            values = value if isinstance(value, (tuple, list)) else (value,)
+            return (k, *([None] * len(value_cols) if value is None else values), said)
+
+        return await asyncio.gather(*(one(k) for k in wanted))
 
     def _run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = open_client()
-        with ThreadPoolExecutor(max_workers=max_workers) as pool:
-            for b in batches:
-                futures = [pool.submit(resolve, client, k) for k in b[key]]
-                rows = []
-                for k, fut in zip(b[key], futures):
-                    try:
-                        v = fut.result(timeout=timeout_s)
-                    except Exception:
-                        v = None
-                    vals = v if isinstance(v, (tuple, list)) else (v,)
-                    rows.append((k, *([None] * len(value_cols) if v is None else vals)))
-                yield pd.DataFrame(rows, columns=[key, *value_cols])
-    resolved = keys.mapInPandas(_run, out_schema)
-    return df.join(resolved, key, "left")
+        try:
+            with asyncio.Runner() as runner:
+                for b in batches:
+                    yield pd.DataFrame(runner.run(_resolve_all(client, b[key].tolist())), columns=[key, *value_cols, result])
+        finally:
+            if close_client:
+                close_client(client)
+
+    resolved = keys.mapInPandas(_run, f"{key} string, {value_schema}, {result} string")
+    return df.join(resolved if outcome else resolved.drop(result), key, "left")
 
 
 class Accumulator:

@@ -12,6 +12,7 @@ from logweave.functions.columns import hour_key, ipv4_to_long, ms_to_date, norm_
 from logweave.operators.joins import exclude_keys, interval_lookup, lookup, range_lookup
 from logweave.plans.access_common import ACCESS_RECORDS_SQL, access_records
 from logweave.plans.access_reports import VALID_IP_SQL
+from logweave.operators.udf import lookup_with_client
 from logweave.session import new_run_dir
 from logweave.sinks.files import write_partitions, write_routed
 from logweave.sources.tables import load_table
@@ -127,6 +128,18 @@ def with_ip_region(records: DataFrame, ranges: DataFrame, default: str = "-") ->
             .drop("__ipn", "__prov", "__city"))
 
 
+def service_regions(records: DataFrame, open_client, ask, close_client=None, timeout_s: float = 1.0) -> DataFrame:
+    """``log_id``, ``province``, ``city`` and ``outcome`` of each record, by a service that takes one IP address per call.
+
+    Only valid addresses are asked for, each once. ``outcome`` is 'answered', 'timeout' (the call was given up), 'failed' or
+    'invalid'; province and city are '-' where there is no answer. ``ask`` gets the client that ``open_client`` made and an address."""
+    asked = records.select("log_id", F.when(ipv4_to_long("ip").isNotNull(), F.trim("ip")).alias("ip"))
+    found = lookup_with_client(asked, "ip", open_client, ask, "province string, city string", timeout_s=timeout_s,
+                               outcome="outcome", close_client=close_client)
+    return found.select("log_id", F.coalesce("province", F.lit("-")).alias("province"), F.coalesce("city", F.lit("-")).alias("city"),
+                        F.coalesce("outcome", F.lit("invalid")).alias("outcome"))
+
+
 def _enriched(spark, base_dir) -> DataFrame:
     r = access_records(spark, base_dir, "event_ms", "domain", "ip", "traffic")
     return with_ip_region(r, load_table(spark, base_dir, "ip_ranges"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators.basic import connect, intersect, lookup_key, path_engagement, union_all
@@ -54,6 +57,36 @@ def test_lookup_with_client_resolves_each_key(spark):
     assert len(got) == df.count()
 
 
+@pytest.mark.parametrize("blocking", [True, False])
+def test_calls_that_never_return_are_given_up(spark, scratch, blocking):
+    """A third of the calls hang; more of them than there are calls at once."""
+    import asyncio
+    import threading
+    import time
+    df = spark.createDataFrame([(str(i % 90),) for i in range(300)] + [(None,)], "k string").repartition(2)
+
+    def ask_blocking(client, k):
+        if int(k) % 3 == 0:
+            threading.Event().wait()
+        if int(k) % 3 == 1:
+            raise KeyError(k)
+        return "v" + k
+
+    async def ask(client, k):
+        return await asyncio.Event().wait() if int(k) % 3 == 0 else ask_blocking(client, k)
+
+    def close(client):
+        open(f"{scratch}/closed-{time.monotonic_ns()}", "w").close()
+
+    started = time.monotonic()
+    got = lookup_with_client(df, "k", dict, ask_blocking if blocking else ask, "name string", max_workers=5, timeout_s=0.3, outcome="said",
+                             close_client=close).collect()
+    assert time.monotonic() - started < 20 and len(got) == 301 and os.listdir(scratch)
+    for r in got:
+        expected = (None, None) if r.k is None else [(None, "timeout"), (None, "failed"), ("v" + r.k, "answered")][int(r.k) % 3]
+        assert (r["name"], r.said) == expected
+
+
 def test_set_ops_and_lookup(spark):
     df = _df(spark)
     assert union_all(df, df).count() == 2 * df.count()
