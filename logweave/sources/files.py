@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from logweave.sources.csv_records import BLOCK_BYTES, csv_records
+
 CORRUPT_COL = "_corrupt_record"
 
 
@@ -23,27 +25,22 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True,
-                    multiline: bool = True) -> tuple[DataFrame, DataFrame]:
+                    block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame]:
     """Headed CSV with quoted fields, embedded separators and newlines, and blanks around
     fields. Returns (rows, rejects): rows that do not parse into the schema are kept apart
-    with their raw text instead of failing the job or turning silently into nulls."""
+    with their ``raw`` text instead of failing the job or turning silently into nulls. A large
+    file is read by one task for each ``block_bytes``."""
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT_COL, StringType(), True)])
     # An empty unquoted field is null and a quoted "" is the empty string: the parser
     # reports the former as ``nullValue`` (a character that never occurs in text) and the
     # latter as ``emptyValue``.
-    df = (spark.read.schema(with_corrupt)
-          .option("nullValue", "\u0000").option("emptyValue", "")
-          .option("header", str(header).lower()).option("multiLine", str(multiline).lower())
-          .option("quote", '"').option("escape", '"')
-          .option("ignoreLeadingWhiteSpace", "true").option("ignoreTrailingWhiteSpace", "true")
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COL)
-          .csv(path))
-    # Materialise the corrupt column's decision once per row before splitting the outputs.
-    tagged = df.withColumn("__bad", F.col(CORRUPT_COL).isNotNull())
-    rows = tagged.where(~F.col("__bad")).drop("__bad", CORRUPT_COL)
-    # Rejects keep the parsed columns next to the raw text: Spark refuses scans of raw
-    # CSV that read only the corrupt-record column, so write or collect the whole rows.
-    rejects = tagged.where(F.col("__bad")).select(F.col(CORRUPT_COL).alias("raw"), *[f.name for f in schema.fields])
+    options = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
+               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL}
+    parsed = (csv_records(spark, path, header, block_bytes)
+              .select(F.from_csv("record", with_corrupt.toDDL(), options).alias("row")).select("row.*"))
+    rows = parsed.where(F.col(CORRUPT_COL).isNull()).drop(CORRUPT_COL)
+    rejects = parsed.where(F.col(CORRUPT_COL).isNotNull()).select(F.col(CORRUPT_COL).alias("raw"), *[f.name for f in schema.fields])
     return rows, rejects
 
 
