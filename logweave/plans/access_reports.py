@@ -387,3 +387,42 @@ def visitor_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_after")).agg(F.count(F.lit(1)).alias("visitors")))
     size = F.max("visitors").over(Window.partitionBy("cohort_day"))
     return back.withColumn("share", F.col("visitors") / size)
+
+
+SITE_HOURLY_BASELINE_SQL = f"""
+WITH r AS (SELECT lower(trim(domain)) AS site, event_ms // 86400000 AS day, event_ms // 3600000 % 24 AS hour FROM {R}),
+g AS (SELECT site, hour, day FROM (SELECT DISTINCT site, hour FROM r), (SELECT DISTINCT day FROM r)),
+c AS (SELECT site, hour, day, count(r.site) AS records FROM g LEFT JOIN r USING (site, hour, day) GROUP BY 1, 2, 3)
+SELECT a.site, make_timestamptz((a.day * 24 + a.hour) * 3600000000) AS hour_start, a.records, median(b.records) AS usual,
+       a.records - median(b.records) AS excess
+FROM c a LEFT JOIN c b ON a.site = b.site AND a.hour = b.hour AND a.day <> b.day GROUP BY 1, 2, 3
+"""
+
+
+def site_hourly_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests of each site and hour beside the median of the same hour on all other days; days without requests count as 0.
+
+    A site's hour of day becomes one row with a count for each day. In the sorted counts, leaving out a day only shifts the
+    middle, so no day is compared with every other.
+    """
+    hourly = (access_records(spark, base_dir, "domain", "event_ms")
+              .groupBy(norm_key("domain").alias("site"), F.floor(F.col("event_ms") / 3_600_000).alias("at")).agg(F.count(F.lit(1)).alias("records"))
+              .select("site", F.floor(F.col("at") / 24).alias("day"), F.pmod("at", F.lit(24)).alias("hour"), "records"))
+    days = sorted(r.day for r in hourly.select("day").distinct().collect())  # a few hundred a year
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "records")))
+    counts = F.transform(F.array(*map(F.lit, days)).cast("array<bigint>"), lambda d: F.coalesce(F.col("by_day")[d], F.lit(0)))
+    rows = (hourly.groupBy("site", "hour").agg(by_day.alias("by_day")).withColumn("counts", counts)
+            .select("site", "hour", F.array_sort("counts").alias("ranked"),
+                    F.explode(F.arrays_zip(F.array(*map(F.lit, days)).cast("array<bigint>").alias("day"), F.col("counts").alias("records"))).alias("d"))
+            .select("site", "hour", "ranked", "d.day", "d.records"))
+    own = F.array_position("ranked", F.col("records")) - 1
+
+    def other(place: int):
+        """The count at ``place`` among the other days."""
+        return F.get("ranked", F.when(own <= place, place + 1).otherwise(place).cast("int"))
+
+    others = len(days) - 1
+    usual = (other((others - 1) // 2) + other(others // 2)) / 2 if others > 0 else F.lit(None).cast("double")
+    return (rows.withColumn("usual", usual)
+            .select("site", F.timestamp_seconds((F.col("day") * 24 + F.col("hour")) * 3600).alias("hour_start"), "records", "usual",
+                    (F.col("records") - F.col("usual")).alias("excess")))

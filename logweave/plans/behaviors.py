@@ -263,14 +263,24 @@ WHERE op IN ('cart', 'fav') AND (gone IS NULL OR event_ts > gone) GROUP BY 1, 2,
 """
 
 
+def pairs_in_group(rows: DataFrame, group: list[str], item: str, other: str, block_rows: int = 1_000) -> DataFrame:
+    """Ordered pairs of different ``item`` values of a group. A large group is cut into blocks of about ``block_rows`` items, and each
+    block meets each block under a key of its own, so the pairs of one group are made by many tasks."""
+    sizes = rows.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks")).where("blocks > 1")
+    cut = (rows.join(sizes, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+           .withColumn("own", F.pmod(F.xxhash64(item), "blocks")).withColumn("met", F.explode(F.expr("sequence(0L, blocks - 1)"))))
+    left = cut.select(*group, item, F.col("own").alias("block"), F.col("met").alias("with_block"))
+    right = cut.select(*group, F.col(item).alias(other), F.col("met").alias("block"), F.col("own").alias("with_block"))
+    return left.join(right, [*group, "block", "with_block"]).where(F.col(item) != F.col(other)).select(*group, item, other)
+
+
 def products_viewed_together(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """For each product, the ``n`` others most often viewed by the same visitor on the same day. Products
     meet within one visitor's day only, and their counts are summed before the shuffle."""
     kind = F.lower(F.trim("behavior"))
     views = (load_table(spark, base_dir, "behaviors").where(kind == "pv")
              .select("user_id", F.to_date("event_ts").alias("day"), "product_id").distinct())
-    pairs = (views.join(views.withColumnRenamed("product_id", "other_id"), ["user_id", "day"])
-             .where(F.col("product_id") != F.col("other_id")))
+    pairs = pairs_in_group(views, ["user_id", "day"], "product_id", "other_id")
     counts = pairs.groupBy("product_id", "other_id").agg(F.count(F.lit(1)).alias("together"))
     return top_n_per_group(counts, ["product_id"], [F.desc("together"), "other_id"], n).select("product_id", "rnk", "other_id", "together")
 

@@ -6,8 +6,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.operators.scan import previous_value, running_aggregate
 from logweave.sources.tables import load_table
 
+APPLICATION_UTILIZATION_SQL = """
+WITH e AS (SELECT file_name AS app_id, CASE WHEN json_valid(line) THEN line END AS e FROM file_lines WHERE folder = 'event_logs'),
+t AS (SELECT app_id, CAST(json_extract_string(e, '$."Task Info"."Launch Time"') AS BIGINT) AS a,
+             CAST(json_extract_string(e, '$."Task Info"."Finish Time"') AS BIGINT) AS b
+      FROM e WHERE json_extract_string(e, '$.Event') LIKE '%TaskEnd'),
+k AS (SELECT *, max(b) OVER (PARTITION BY app_id ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM t WHERE b > a),
+c AS (SELECT app_id, moment, sum(sum(d)) OVER (PARTITION BY app_id ORDER BY moment) AS running
+      FROM (SELECT app_id, a AS moment, 1 AS d FROM k UNION ALL SELECT app_id, b, -1 FROM k) GROUP BY 1, 2)
+SELECT app_id, count(*) AS tasks, min(a) AS started_ms, max(b) AS ended_ms,
+       sum(greatest(0, b - greatest(a, coalesce(reached, a)))) AS busy_ms, sum(b - a) AS task_ms,
+       (SELECT max(running) FROM c WHERE c.app_id = k.app_id) AS peak_tasks
+FROM k GROUP BY app_id
+"""
+
 # The event-log fields the summary needs (Spark's JSON listener format).
 TASK_END_SCHEMA = """
 `Event` STRING, `Stage ID` INT, `Stage Attempt ID` INT,
@@ -55,3 +70,29 @@ def task_metrics_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Figures per stage of all stored job runs."""
     logs = load_table(spark, base_dir, "file_lines").where(F.col("folder") == "event_logs")
     return summarize_tasks(logs.select(F.col("file_name").alias("app"), "line"))
+
+
+def utilization(lines: DataFrame) -> DataFrame:
+    """Per application (``app``): its tasks, when the first began and the last ended, the time with any task running, the summed time of
+    all tasks, and most tasks at once. ``lines`` is as for :func:`summarize_tasks`; tasks without a positive running time are left out.
+
+    Launches and finishes are summed per millisecond and then scanned in order, in chunks of a minute, so a long run is no single task.
+    """
+    info = F.col("e.`Task Info`")
+    tasks = (lines.where(F.col("line").contains("TaskEnd")).select("app", F.from_json("line", TASK_END_SCHEMA).alias("e"))
+             .where(F.col("e.Event").endswith("TaskEnd"))
+             .select("app", info["Launch Time"].alias("launch"), info["Finish Time"].alias("finish")).where("finish > launch"))
+    moments = (tasks.selectExpr("app", "inline(array(struct(launch AS at, 1L AS change, 1L AS tasks, finish - launch AS ms),"
+                                       " struct(finish AS at, -1L AS change, 0L AS tasks, 0L AS ms)))")
+               .groupBy("app", "at").agg(*[F.sum(c).alias(c) for c in ("change", "tasks", "ms")]))
+    scanned = running_aggregate(previous_value(moments, ["app"], ["at"], "at", "before"), ["app"], ["at"], "change", "running")
+    busy = F.when(F.col("running") - F.col("change") > 0, F.col("at") - F.col("before")).otherwise(0)
+    return scanned.groupBy("app").agg(
+        F.sum("tasks").alias("tasks"), F.min("at").alias("started_ms"), F.max("at").alias("ended_ms"),
+        F.sum(busy).alias("busy_ms"), F.sum("ms").alias("task_ms"), F.max("running").alias("peak_tasks"))
+
+
+def application_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each stored application run used its cluster."""
+    logs = load_table(spark, base_dir, "file_lines").where(F.col("folder") == "event_logs")
+    return utilization(logs.select(F.col("file_name").alias("app"), "line")).withColumnRenamed("app", "app_id")

@@ -51,6 +51,14 @@ SELECT cluster, CAST(to_timestamp(create_time) AS DATE) AS day, count(*) AS snap
 FROM ({HDFS_SNAPSHOT_FLATTEN_SQL}) WHERE NOT is_deleted GROUP BY 1, 2
 """
 
+STORAGE_FULL_FORECAST_SQL = f"""
+WITH s AS (SELECT * FROM ({HDFS_SNAPSHOT_FLATTEN_SQL}) WHERE NOT is_deleted AND dfs_used IS NOT NULL AND free IS NOT NULL),
+g AS (SELECT cluster, count(*) AS snapshots, regr_slope(dfs_used, create_time) * 86400 AS growth_per_day,
+             arg_max(free, (create_time, snapshot_id)) AS free
+      FROM s GROUP BY 1 HAVING count(DISTINCT create_time) > 1)
+SELECT *, CASE WHEN growth_per_day >= 1 THEN free / growth_per_day END AS days_left FROM g
+"""
+
 SNAPSHOT_AS_OF_HOURS_SQL = """
 WITH s AS (SELECT * FROM metric_snapshots WHERE NOT is_deleted),
 b AS (SELECT cluster, kind, min(create_time) AS lo, max(create_time) AS hi FROM s GROUP BY 1, 2),
@@ -118,6 +126,17 @@ def cluster_storage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.max("missing_blocks").alias("max_missing_blocks")))
 
 
+def storage_full_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days until each cluster's storage is full, by the straight line that fits its used bytes best. Null where use doesn't grow."""
+    flat = flatten_metric_snapshots(load_table(spark, base_dir, "metric_snapshots"), "hdfs", HDFS_FIELDS)
+    growth = (flat.where("NOT is_deleted AND dfs_used IS NOT NULL AND free IS NOT NULL").groupBy("cluster")
+              .agg(F.count(F.lit(1)).alias("snapshots"), (F.regr_slope("dfs_used", "create_time") * 86_400).alias("growth_per_day"),
+                   F.max_by("free", F.struct("create_time", "snapshot_id")).alias("free"),
+                   (F.min("create_time") < F.max("create_time")).alias("spans_time"))
+              .where("spans_time").drop("spans_time"))
+    return growth.withColumn("days_left", F.when(F.col("growth_per_day") >= 1, F.col("free") / F.col("growth_per_day")))
+
+
 def snapshot_as_of(snapshots: DataFrame, probes: DataFrame, keys, time_col: str = "create_time",
                    probe_col: str = "probe_time", bucket_s: int = 3600) -> DataFrame:
     """Newest snapshot at or before each probe time, per key (an as-of join).
