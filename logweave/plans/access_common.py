@@ -31,6 +31,11 @@ def access_replay(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
     return stream_table(spark, base_dir, "access_log", files_per_batch(logs)), wait
 
 
+def arrival_disorder_ms(spark: SparkSession, base_dir: str) -> int:
+    """How far a file of the stored log may lie behind an earlier one in arrival time; 0 where its files are in order."""
+    return int(replay_delay(load_table(spark, base_dir, "access_log"), F.unix_millis("arrival_ts")).split()[0])
+
+
 def first_deliveries(stream: DataFrame, *columns: str, wait: str = COPY_WAIT) -> DataFrame:
     """The access stream without redelivered copies: ``log_id``, ``arrival_ts`` and the named columns, or
     all of them. Name them where micro-batches follow, which always carry every column. Arrival times rise along the stream and a copy

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.columns import norm_key
-from logweave.plans.access_common import COPY_WAIT, access_replay, first_deliveries
+from logweave.plans.access_common import COPY_WAIT, access_replay, arrival_disorder_ms, first_deliveries
 from logweave.session import new_run_dir
 from logweave.sinks.archive import Rolling, archive_writer, finish_archive, read_manifest
-from logweave.sources.tables import load_table
-from logweave.streaming.ordered import replay_delay
 from logweave.streaming.runner import run_available
 
 
@@ -36,7 +34,7 @@ def access_archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "access_archive")
     out = os.path.join(run, "out")
     stream, wait = access_replay(spark, base_dir)
-    behind = replay_delay(load_table(spark, base_dir, "access_log"), F.unix_millis("arrival_ts"))
-    run_available(lambda: start_access_archive(stream, out, os.path.join(run, "checkpoint"), wait=wait, delay_ms=int(behind.split()[0])))
+    behind = arrival_disorder_ms(spark, base_dir)
+    run_available(lambda: start_access_archive(stream, out, os.path.join(run, "checkpoint"), wait=wait, delay_ms=behind))
     finish_archive(spark, out)
     return read_manifest(spark, out).withColumnRenamed("route", "biz")

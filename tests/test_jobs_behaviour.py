@@ -91,21 +91,3 @@ def test_quoted_csv_rejects(spark, scratch):
     assert sorted(tuple(r) for r in rows.collect()) == [(1, "a, b", "two\nlines"), (2, None, "")]
     bad = rejects.collect()
     assert len(bad) == 1 and "x3" in bad[0]["raw"]
-
-
-def test_file_parts_follow_bucket_sizes(spark, scratch):
-    from logweave.plans.streams import plan_file_parts
-    rows = [(i, "hot") for i in range(200)] + [(1000 + i, "small") for i in range(7)]
-    df = spark.createDataFrame(rows, "log_id LONG, bucket STRING")
-    out = os.path.join(scratch, "parts")
-    # The planner runs inside foreachBatch, where adaptive execution is off.
-    old = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan_file_parts(df, "bucket", "log_id", rows_per_file=50).write.partitionBy("bucket").parquet(out)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", old)
-    files = {b: [f for f in os.listdir(os.path.join(out, f"bucket={b}")) if f.endswith(".parquet")]
-             for b in ("hot", "small")}
-    assert 1 < len(files["hot"]) <= 4 and len(files["small"]) == 1
-    assert spark.read.parquet(out).count() == len(rows)

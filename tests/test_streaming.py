@@ -17,6 +17,7 @@ from logweave.plans import streams as S
 from logweave.plans.micro_batches import changelog_writer
 from logweave.schemas import ACCESS_LOG, BEHAVIORS, TOPIC_RECORDS
 from logweave.sinks.commits import commit_writer, stored_offsets
+from logweave.sinks.archive import finish_archive, read_json_archive, read_manifest
 from logweave.sinks.keyed import read_upserted, upsert_writer
 from logweave.sources.tables import load_table, stream_table
 from logweave.streaming.runner import marked_source, run_available, run_bounded
@@ -177,6 +178,21 @@ def test_routed_records_are_whole(spark, sf, scratch):
     assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_routed_files_hold_each_record_once_after_a_restart(spark, scratch):
+    rows = [(i, 1_772_323_200_000 + i * 200_000, "c" if i % 3 else None) for i in range(30)]
+    batch = (spark.createDataFrame(rows, "log_id LONG, event_ms LONG, biz STRING")
+             .withColumn("arrival_ts", F.timestamp_millis("event_ms")))
+    write = S.biz_route_writer(scratch)
+    for number, part in enumerate([batch.where("log_id < 12"), batch.where("log_id >= 12")]):
+        write(part, number)
+        write(part, number)
+    files = os.path.join(scratch, "files")
+    finish_archive(spark, files)
+    got = read_json_archive(spark, files, "log_id LONG, event_ms LONG, biz STRING")
+    assert sorted(map(tuple, got.collect())) == rows
+    assert read_manifest(spark, files).count() == len({ms // 900_000 for _, ms, _ in rows})
+
+
 def test_upserts_of_a_new_run_replace_earlier_ones(spark, scratch):
     out = os.path.join(scratch, "out")
     first, second = upsert_writer(out), upsert_writer(out)
