@@ -6,6 +6,7 @@ from __future__ import annotations
 import asyncio
 import contextlib
 import inspect
+import itertools
 import threading
 from collections.abc import Callable, Iterator, Sequence
 
@@ -52,6 +53,10 @@ async def _ask(resolve: Callable, client: object, key: str):
     return await answer
 
 
+#: Keys that a partition sends before it hands on their answers. Only at their end does it wait for calls without others to make meanwhile.
+KEYS_PER_RUN = 100_000
+
+
 def lookup_with_client(df: DataFrame, key: str, open_client: Callable[[], object],
                        resolve: Callable[[object, str], object], value_schema: str,
                        max_workers: int = 20, timeout_s: float = 1.0, outcome: str | None = None,
@@ -67,27 +72,31 @@ def lookup_with_client(df: DataFrame, key: str, open_client: Callable[[], object
     result = "__outcome" if outcome is None else outcome
 
     async def _resolve_all(client: object, wanted: list[str]) -> list[tuple]:
-        free = asyncio.Semaphore(max_workers)
+        rows, left = [], iter(wanted)
 
-        async def one(k: str) -> tuple:
-            async with free:
+        async def work() -> None:
+            for k in left:  # the workers share what is left, so a call that hangs holds up only its own worker
                 try:
-                    value, said = await asyncio.wait_for(_ask(resolve, client, k), timeout_s), "answered"
+                    async with asyncio.timeout(timeout_s):
+                        value, said = await _ask(resolve, client, k), "answered"
                 except TimeoutError:
                     value, said = None, "timeout"
                 except Exception:
                     value, said = None, "failed"
-            values = value if isinstance(value, (tuple, list)) else (value,)
-            return (k, *([None] * len(value_cols) if value is None else values), said)
+                values = value if isinstance(value, (tuple, list)) else (value,)
+                rows.append((k, *([None] * len(value_cols) if value is None else values), said))
+                await asyncio.sleep(0)  # answers that came at once must not keep the other workers from theirs
 
-        return await asyncio.gather(*(one(k) for k in wanted))
+        await asyncio.gather(*(work() for _ in range(min(max_workers, len(wanted)))))
+        return rows
 
     def _run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = open_client()
+        sent = itertools.chain.from_iterable(b[key].tolist() for b in batches)
         try:
             with asyncio.Runner() as runner:
-                for b in batches:
-                    yield pd.DataFrame(runner.run(_resolve_all(client, b[key].tolist())), columns=[key, *value_cols, result])
+                while wanted := list(itertools.islice(sent, KEYS_PER_RUN)):
+                    yield pd.DataFrame(runner.run(_resolve_all(client, wanted)), columns=[key, *value_cols, result])
         finally:
             if close_client:
                 close_client(client)

@@ -87,6 +87,27 @@ def test_calls_that_never_return_are_given_up(spark, scratch, blocking):
         assert (r["name"], r.said) == expected
 
 
+def test_calls_that_hang_are_waited_for_together(spark):
+    """One call in ten hangs. Rows come in batches of ten, but calls of several batches run at once."""
+    import asyncio
+    import time
+    df = spark.createDataFrame([(str(i),) for i in range(200)], "k string").repartition(1)
+
+    async def ask(_client, k):
+        return await asyncio.Event().wait() if int(k) % 10 == 0 else "v" + k
+
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 10)
+    try:
+        started = time.monotonic()
+        got = lookup_with_client(df.coalesce(1), "k", dict, ask, "name string").collect()
+        assert time.monotonic() - started < 8
+    finally:
+        spark.conf.set(size, before)
+    assert {r.k: r["name"] for r in got} == {str(i): None if i % 10 == 0 else f"v{i}" for i in range(200)}
+
+
 def test_set_ops_and_lookup(spark):
     df = _df(spark)
     assert union_all(df, df).count() == 2 * df.count()
