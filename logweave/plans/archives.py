@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.columns import norm_key
-from logweave.plans.access_common import COPY_WAIT, access_replay, arrival_disorder_ms, first_deliveries
+from logweave.plans.access_common import COPY_WAIT, WHOLE_RECORD_BYTES, access_replay, arrival_disorder_ms, first_deliveries
 from logweave.session import new_run_dir
 from logweave.sinks.archive import Rolling, archive_writer, finish_archive, read_manifest
 from logweave.streaming.runner import run_available
@@ -33,7 +33,7 @@ def access_archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive the stored access log and list the files: number per business line, first and last arrival, records and bytes."""
     run = new_run_dir(spark, "access_archive")
     out = os.path.join(run, "out")
-    stream, wait = access_replay(spark, base_dir)
+    stream, wait = access_replay(spark, base_dir, WHOLE_RECORD_BYTES)
     behind = arrival_disorder_ms(spark, base_dir)
     run_available(lambda: start_access_archive(stream, out, os.path.join(run, "checkpoint"), wait=wait, delay_ms=behind))
     finish_archive(spark, out)

@@ -193,6 +193,24 @@ def test_routed_files_hold_each_record_once_after_a_restart(spark, scratch):
     assert read_manifest(spark, files).count() == len({ms // 900_000 for _, ms, _ in rows})
 
 
+def test_whole_records_are_replayed_in_batches_of_limited_size(spark, sf, scratch, monkeypatch):
+    from logweave.plans import access_reports as AR
+    from logweave.sources.tables import files_per_batch
+    logs = load_table(spark, sf, "access_log")
+    path = os.path.join(scratch, "a b", "access_log.parquet")
+    logs.repartitionByRange(6, "arrival_ts").write.parquet(path)
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if not f.startswith("."))
+    size += 6  # a rest of the division must not cost a file
+    stored = load_table(spark, os.path.dirname(path), "access_log")
+    assert [files_per_batch(stored, limit) for limit in (None, 2 * size, size // 3, 1)] == [None, None, 2, 1]
+    monkeypatch.setattr(S, "WHOLE_RECORD_BYTES", size // 3)
+    runs = []
+    monkeypatch.setattr(S, "new_run_dir", lambda *_: runs.append(os.path.join(scratch, "run")) or runs[-1])
+    ok, msg = oracle.compare(S.biz_route_split(spark, os.path.dirname(path)), oracle.duck_connection(sf), AR.BIZ_ROUTE_SPLIT_SQL)
+    assert ok, msg
+    assert len([f for f in os.listdir(os.path.join(runs[0], "out", "topica")) if f.startswith("batch=")]) >= 3
+
+
 def test_upserts_of_a_new_run_replace_earlier_ones(spark, scratch):
     out = os.path.join(scratch, "out")
     first, second = upsert_writer(out), upsert_writer(out)
